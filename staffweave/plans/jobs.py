@@ -534,3 +534,16 @@ def lookback_windows(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, d
 
 def active_staff(employees: DataFrame) -> DataFrame:
     return employees.where(is_active_loose("status"))
+
+
+# -- incremental streams ----------------------------------------------------------
+
+
+def payslip_stream_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the payslip fetch in force after streaming every fetch in."""
+    from staffweave.streaming.payslips import run_payslip_stream
+
+    wh = _wh(spark, folder)
+    return run_payslip_stream(
+        spark, wh.feed("payslip_records"), wh.feed("payslip_lines"), wh.store.root + "/stream_payslips"
+    )
