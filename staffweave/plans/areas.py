@@ -48,5 +48,11 @@ def area_sync(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RU
     return merged.drop("_action")
 
 
+def area_sync_df(units: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The areas table loaded from an organisation-unit feed DataFrame."""
+    merged, _ = sync_areas(units, run_ts=run_ts)
+    return merged.drop("_action")
+
+
 def known_area_ids(areas: DataFrame) -> DataFrame:
     return areas.select(F.col("id").alias("_area_known")).distinct()

@@ -547,3 +547,27 @@ def payslip_stream_replace(spark: SparkSession, folder: str) -> DataFrame:
     return run_payslip_stream(
         spark, wh.feed("payslip_records"), wh.feed("payslip_lines"), wh.store.root + "/stream_payslips"
     )
+
+
+# -- whole runs ----------------------------------------------------------------------
+
+
+def daily_hr_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The weekday run over ``folder``: one row per written table with its row count."""
+    from staffweave.plans.daily import daily_hr_run as run
+
+    return run(spark, _wh(spark, folder), as_of)
+
+
+def scan_api_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Records of the landed API page envelopes under ``path``."""
+    from staffweave.sources.pages import scan_api_pages as scan
+
+    return scan(spark, path)
+
+
+def ensure_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Create or evolve the stored tables at ``location`` and list their columns."""
+    from staffweave.plans.tables import ensure_tables as ensure
+
+    return ensure(spark, location)

@@ -27,9 +27,17 @@ def midnight(d: dt.date) -> dt.datetime:
 # -- vacations ---------------------------------------------------------------
 
 VACATION_COLUMNS = schemas.names(schemas.VACATIONS)
-VACATION_RAW = T.StructType.fromDDL(
-    "id bigint, employee_id bigint, working_days string, workday_stage string, type string, "
-    "status string, start_date string, end_date string, extracted_at timestamp, page int, position int"
+VACATION_RAW = T.StructType(
+    [T.StructField(c, T.LongType()) for c in ("id", "employee_id")]
+    + [
+        T.StructField(c, T.StringType())
+        for c in ("working_days", "workday_stage", "type", "status", "start_date", "end_date")
+    ]
+    + [
+        T.StructField("extracted_at", T.TimestampType()),
+        T.StructField("page", T.IntegerType()),
+        T.StructField("position", T.IntegerType()),
+    ]
 )
 
 
