@@ -88,19 +88,6 @@ def flatten_employees(staff: DataFrame) -> DataFrame:
     )
 
 
-def type_employees(flat: DataFrame) -> DataFrame:
-    """Typed employee values: lenient wage, read dates and flag; text as sent.
-
-    The raw date text stays alongside as ``_raw_<name>`` so column rules can tell
-    an unreadable date from a blank one.
-    """
-    raw = {f"_raw_{c}": F.col(c) for c in EMPLOYEE_DATE_FIELDS}
-    typed = {c: C.clean_date(c) for c in EMPLOYEE_DATE_FIELDS}
-    typed["base_wage"] = C.lenient_int("base_wage")
-    typed["retired"] = C.flag_any_case("retired")
-    return flat.withColumns(raw).withColumns(typed)
-
-
 def flatten_areas(units: DataFrame, *keep: str) -> DataFrame:
     """The ten area columns, from active and inactive units alike."""
     return units.select(
@@ -125,43 +112,29 @@ def normalize_incidents(absences: DataFrame) -> DataFrame:
     takes the first non-empty of the type columns.  A sent day count wins, even
     0; otherwise the inclusive length of the interval is used.
     """
-    feed = F.col("feed")
-    other_type = C.first_non_empty(
-        "type_permission", "permission_type_code", "licence_type", "absence_type_code"
-    )
+    other_type = C.first_non_empty_sql("type_permission", "permission_type_code", "licence_type", "absence_type_code")
     type_permission = (
-        F.when(feed == "permissions", F.col("permission_type_code"))
-        .when(feed == "licences", F.col("licence_type"))
-        .when(feed == "absences", F.col("absence_type_code"))
-        .otherwise(other_type)
+        "CASE feed WHEN 'permissions' THEN permission_type_code WHEN 'licences' THEN licence_type "
+        f"WHEN 'absences' THEN absence_type_code ELSE {other_type} END"
     )
-    start = C.clean_date("start_date")
-    end = C.clean_date("end_date")
-    sent_days = C.lenient_int("days_count")
-    return (
-        absences.where(
-            F.col("id").isNotNull()
-            & (F.col("id") != 0)
-            & F.col("employee_id").isNotNull()
-            & (F.col("employee_id") != 0)
-        )
-        .select(
-            "id",
-            "employee_id",
-            "feed",
-            F.coalesce(sent_days, C.inclusive_days(start, end)).alias("days_count"),
-            F.substring("day_percent", 1, 5).alias("day_percent"),
-            F.substring(type_permission, 1, 100).alias("type_permission"),
-            F.substring("status", 1, 50).alias("status"),
-            start.alias("start_date"),
-            end.alias("end_date"),
-            C.clean_timestamp(C.first_non_empty("created_at", "requested_at", "approved_at")).alias(
-                "created_at"
-            ),
-            "extracted_at",
-            "page",
-            "position",
-        )
+    start = C.clean_date_sql("start_date")
+    end = C.clean_date_sql("end_date")
+    days = f"coalesce({C.lenient_int_sql('days_count')}, CAST(datediff({end}, {start}) + 1 AS INT))"
+    created = C.clean_timestamp_sql(C.first_non_empty_sql("created_at", "requested_at", "approved_at"))
+    return absences.where("id IS NOT NULL AND id <> 0 AND employee_id IS NOT NULL AND employee_id <> 0").select(
+        "id",
+        "employee_id",
+        "feed",
+        F.expr(days).alias("days_count"),
+        F.expr("substring(day_percent, 1, 5)").alias("day_percent"),
+        F.expr(f"substring({type_permission}, 1, 100)").alias("type_permission"),
+        F.expr("substring(status, 1, 50)").alias("status"),
+        F.expr(start).alias("start_date"),
+        F.expr(end).alias("end_date"),
+        F.expr(created).alias("created_at"),
+        "extracted_at",
+        "page",
+        "position",
     )
 
 

@@ -34,23 +34,24 @@ def upsert_by_key(
     t = target.select(*[F.col(c) for c in columns]).withColumn("_in_t", F.lit(True)).alias("_t")
     b = batch.withColumn("_in_b", F.lit(True)).alias("_b")
     cond = [F.col(f"_t.{k}") == F.col(f"_b.{k}") for k in key]
-    j = t.join(b, cond, "full_outer")
-    in_b = F.coalesce(F.col("_b._in_b"), F.lit(False))
-    in_t = F.coalesce(F.col("_t._in_t"), F.lit(False))
+    j = t.join(b, cond, "full_outer").withColumn("_run_ts", run_ts)
+    in_b = "coalesce(_b._in_b, false)"
+    in_t = "coalesce(_t._in_t, false)"
     out = []
     for c in columns:
+        q = f"`{c}`"
         if c in key:
-            e = F.when(in_b, F.col(f"_b.{c}")).otherwise(F.col(f"_t.{c}"))
+            e = F.expr(f"CASE WHEN {in_b} THEN _b.{q} ELSE _t.{q} END")
         elif c in keep_from_target:
-            e = F.when(in_b, keep_from_target[c]).otherwise(F.col(f"_t.{c}"))
+            e = F.when(F.expr(in_b), keep_from_target[c]).otherwise(F.col(f"_t.{c}"))
         elif c == created_col:
-            e = F.when(in_b & in_t, F.col(f"_t.{c}")).when(in_b, run_ts).otherwise(F.col(f"_t.{c}"))
+            e = F.expr(f"CASE WHEN {in_b} AND {in_t} THEN _t.{q} WHEN {in_b} THEN _run_ts ELSE _t.{q} END")
         elif c == updated_col:
-            e = F.when(in_b, run_ts).otherwise(F.col(f"_t.{c}"))
+            e = F.expr(f"CASE WHEN {in_b} THEN _run_ts ELSE _t.{q} END")
         else:
-            e = F.when(in_b, F.col(f"_b.{c}")).otherwise(F.col(f"_t.{c}"))
+            e = F.expr(f"CASE WHEN {in_b} THEN _b.{q} ELSE _t.{q} END")
         out.append(e.alias(c))
-    action = F.when(in_b & in_t, F.lit("update")).when(in_b, F.lit("insert"))
+    action = F.expr(f"CASE WHEN {in_b} AND {in_t} THEN 'update' WHEN {in_b} THEN 'insert' END")
     return j.select(*out, action.alias("_action"))
 
 

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from staffweave.functions import cleanse as C
 
 
-def is_active_loose(status: str | Column = "status") -> Column:
+def is_active_loose(status: str = "status") -> Column:
     """Status 'activo' after trimming, in any case."""
-    s = F.col(status) if isinstance(status, str) else status
-    return F.coalesce(F.lower(C.strip(s)) == "activo", F.lit(False))
+    return F.expr(f"coalesce(lower({C.strip_sql(status)}) = 'activo', false)")
 
 
 def last_per_key(df: DataFrame, key: list[str], order: str | Column) -> DataFrame:

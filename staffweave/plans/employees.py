@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from staffweave import schemas
 from staffweave.functions import cleanse as C
 from staffweave.operators import quarantine as Q
-from staffweave.operators.flatten import EMPLOYEE_DATE_FIELDS, flatten_employees, type_employees
+from staffweave.operators.flatten import EMPLOYEE_DATE_FIELDS, flatten_employees
 from staffweave.operators.merge import upsert_by_key
 from staffweave.operators.windows import last_per_key, prioritize_active
 from staffweave.plans import areas as area_plan
@@ -52,34 +52,51 @@ def person_key() -> F.Column:
     return F.when(rut.isNull() | (rut == ""), F.col("account_number")).otherwise(rut)
 
 
-def employee_rules() -> list[Q.Rule]:
-    rules = [Q.Rule(f"{c} unreadable", C.unreadable_date(f"_raw_{c}")) for c in EMPLOYEE_DATE_FIELDS]
-    rules += Q.not_null_rules(["id", "person_id", "full_name"])
-    rules += Q.length_rules(TEXT_LIMITS, EMP_COLUMNS)
-    return rules
-
-
 def stage_extract(extract: DataFrame, area_ids: DataFrame) -> DataFrame:
     """Steps 1 to 4 for one extract: the rows that reach the load, with their errors.
 
     ``_errors`` lists broken column rules (empty for loadable rows) and
-    ``_area_nulled`` marks a sent area the areas table does not know.
+    ``_area_nulled`` marks a sent area the areas table does not know.  The steps
+    are written as a few wide projections, which keeps planning cheap.
     """
-    flat = flatten_employees(extract.withColumn("_arrival", feeds.arrival_key(*feeds.STAFF_ORDER)))
-    flat = flat.withColumn("_arrival", F.struct("extracted_at", "page", "position"))
-    flat = flat.withColumn("snapshot", feeds.snapshot()).withColumn(
-        "account_number", C.clean_text("account_number")
-    )
-    with_account = flat.where(F.col("account_number").isNotNull()).withColumn(
-        "_person_key", person_key()
-    )
-    kept = prioritize_active(with_account, ["snapshot", "_person_key"], "_arrival")
+    flat = flatten_employees(extract)
+    flat = flat.select(
+        *[F.col(c) for c in flat.columns if c != "account_number"],
+        C.clean_text("account_number").alias("account_number"),
+        feeds.snapshot().alias("snapshot"),
+        F.struct("extracted_at", "page", "position").alias("_arrival"),
+    ).where(F.col("account_number").isNotNull())
+    flat = flat.withColumn("_person_key", person_key())
+    kept = prioritize_active(flat, ["snapshot", "_person_key"], "_arrival")
     with_area = kept.join(area_ids, kept["area_id"] == area_ids["_area_known"], "left")
-    with_area = with_area.withColumn(
-        "_area_nulled", F.col("area_id").isNotNull() & F.col("_area_known").isNull()
-    ).withColumn("area_id", F.when(F.col("_area_known").isNotNull(), F.col("area_id")))
-    typed = type_employees(with_area.drop("_area_known"))
-    return Q.with_errors(typed, employee_rules())
+    known = F.col("_area_known").isNotNull()
+    typed = {c: C.clean_date(c) for c in EMPLOYEE_DATE_FIELDS}
+    typed["base_wage"] = C.lenient_int("base_wage")
+    typed["retired"] = C.flag_any_case("retired")
+    typed["area_id"] = F.when(known, F.col("area_id"))
+    out = with_area.select(
+        *[typed[c].alias(c) if c in typed else F.col(c) for c in with_area.columns if c != "_area_known"],
+        *[F.col(c).alias(f"_raw_{c}") for c in EMPLOYEE_DATE_FIELDS],
+        (F.col("area_id").isNotNull() & ~known).alias("_area_nulled"),
+        F.expr(employee_errors_sql()).alias("_errors"),
+    )
+    return out
+
+
+def employee_errors_sql() -> str:
+    """All employee column rules as one array expression over the sent values."""
+    checks = [f"CASE WHEN NOT {C.is_blank_sql(c)} AND ({C.clean_date_sql(c)}) IS NULL THEN '{c} unreadable' END" for c in EMPLOYEE_DATE_FIELDS]
+    checks += [f"CASE WHEN {c} IS NULL THEN '{c} is null' END" for c in ("id", "person_id", "full_name")]
+    checks += [f"CASE WHEN {C.too_long_sql(c, n)} THEN '{c} longer than {n}' END" for c, n in TEXT_LIMITS.items()]
+    return "array_compact(array(" + ", ".join(checks) + "))"
+
+
+def employee_rules() -> list[Q.Rule]:
+    """Column rules over the sent values: unreadable dates, missing names, over-long text."""
+    rules = [Q.Rule(f"{c} unreadable", C.unreadable_date(c)) for c in EMPLOYEE_DATE_FIELDS]
+    rules += Q.not_null_rules(["id", "person_id", "full_name"])
+    rules += Q.length_rules(TEXT_LIMITS, EMP_COLUMNS)
+    return rules
 
 
 @dataclass

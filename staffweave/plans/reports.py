@@ -371,15 +371,14 @@ def bonus_eligibility(
     )
 
 
-def tidy_name(c: Column) -> Column:
+def tidy_name(c: str) -> Column:
     """Trimmed, inner white space collapsed, each word capitalised."""
-    s = F.regexp_replace(C.strip(c), r"[\s\p{Z}]+", " ")
-    return F.initcap(s)
+    return F.expr(f"initcap(regexp_replace({C.strip_sql(c)}, '[\\\\s\\\\p{{Z}}]+', ' '))")
 
 
 def incident_listing(incidents: DataFrame, employees: DataFrame) -> DataFrame:
     """Incidents of existing employees with a tidied name, newest start first."""
-    e = employees.select(F.col("id").alias("_eid"), tidy_name(F.col("full_name")).alias("nombre"))
+    e = employees.select(F.col("id").alias("_eid"), tidy_name("full_name").alias("nombre"))
     j = incidents.join(e, incidents["employee_id"] == e["_eid"], "inner")
     return j.select(
         "id", "employee_id", "nombre", "type_permission", "status", "start_date", "end_date", "days_count"

@@ -100,5 +100,10 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return wh
 
 
+def forget_warehouses() -> None:
+    """Drop the per-application warehouses, so the next job lands its tables again."""
+    _OPEN.clear()
+
+
 def as_of_ts(as_of: dt.date) -> F.Column:
     return F.lit(dt.datetime(as_of.year, as_of.month, as_of.day)).cast("timestamp_ntz")

@@ -111,4 +111,10 @@ class HrApiDataSource(DataSource):
 
 
 def register(spark) -> None:
+    """Register the source; its classes travel by value, so executors need no install."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(HrApiDataSource)
