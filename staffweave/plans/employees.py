@@ -369,3 +369,71 @@ def employees_before_newest(spark: SparkSession, folder: str, store: TableStore)
     newest = newest_extract(load.staff)
     day = newest.agg(F.max(feeds.snapshot())).collect()[0][0]
     return load.run(before=day), newest
+
+
+# -- set form of the load without soft deletes --------------------------------------
+
+
+def extract_runs(staff: DataFrame) -> DataFrame:
+    """(snapshot, run_ts): one row per extract, its first extraction instant."""
+    return staff.groupBy(feeds.snapshot().alias("snapshot")).agg(
+        F.min("extracted_at").cast("timestamp_ntz").alias("_run_ts")
+    )
+
+
+def loaded_per_extract(staff: DataFrame, areas: DataFrame, through: dt.date | None = None) -> DataFrame:
+    """The row each extract loads per hire id (steps 1 to 4, then last arrival in the extract).
+
+    All extracts are staged in one pass: the prefer-active rule already groups by
+    extract, and the per-extract deduplication is an aggregation on (extract, id).
+    """
+    rows = staff if through is None else staff.where(feeds.snapshot() <= F.lit(through))
+    staged = stage_extract(rows, area_plan.known_area_ids(areas))
+    valid = staged.where(F.size("_errors") == 0)
+    per = last_per_key(valid, ["snapshot", "id"], "_arrival")
+    return per.join(F.broadcast(extract_runs(rows)), "snapshot")
+
+
+def sync_all(staff: DataFrame, areas: DataFrame, through: dt.date | None = None) -> DataFrame:
+    """The employees table after every extract (up to ``through``), without soft deletes.
+
+    Applying the extracts one by one leaves, per id, the row of the last extract
+    that loaded it, created when it was first loaded and updated when it was last
+    loaded; that is one aggregation over every extract's loaded rows, so a replay
+    of any number of extracts is a single pass.  The extract list (``extract_runs``)
+    has one row per extraction date, a size fixed by the calendar, so it is
+    broadcast.
+    """
+    per = loaded_per_extract(staff, areas, through)
+    cols = EMP_COLUMNS[:-2]
+    final = per.groupBy("id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), "_arrival").alias("_row"),
+        F.min("_run_ts").alias("created_at"),
+        F.max("_run_ts").alias("updated_at"),
+    )
+    return final.select("_row.*", "created_at", "updated_at")
+
+
+def audit_all(staff: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per extract: received, dropped, quarantined, area-nulled, inserted and updated."""
+    snap = feeds.snapshot()
+    received = staff.groupBy(snap.alias("snapshot")).agg(
+        F.count(F.lit(1)).alias("received"),
+        F.count_if(C.clean_text("account_number").isNull()).alias("dropped_no_account"),
+    )
+    staged = stage_extract(staff, area_plan.known_area_ids(areas))
+    quarantined = staged.groupBy("snapshot").agg(F.count_if(F.size("_errors") > 0).alias("quarantined"))
+    per = last_per_key(staged.where(F.size("_errors") == 0), ["snapshot", "id"], "_arrival")
+    first = per.groupBy("id").agg(F.min("snapshot").alias("_first"))
+    loads = per.join(first, "id").groupBy("snapshot").agg(
+        F.count_if("_area_nulled").alias("areas_nulled"),
+        F.count_if(F.col("snapshot") == F.col("_first")).alias("inserted"),
+        F.count_if(F.col("snapshot") > F.col("_first")).alias("updated"),
+    )
+    out = received.join(quarantined, "snapshot", "left").join(loads, "snapshot", "left")
+    return out.select(
+        "snapshot",
+        "received",
+        "dropped_no_account",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("quarantined", "areas_nulled", "inserted", "updated")],
+    )

@@ -153,13 +153,19 @@ def employee_sync(spark: SparkSession, folder: str) -> DataFrame:
 def _before_newest(wh: Warehouse) -> tuple[emp.EmployeeLoad, DataFrame, DataFrame, dt.date]:
     """(load, table after every extract before the newest, newest extract, its date)."""
     load = wh.employee_load(False)
-    load.run()
     days = [d for d, _ in load.extracts()]
     newest = days[-1]
-    stored = load.as_of_extract(days[-2]) if len(days) > 1 else load.as_of_extract(dt.date.min)
+    if len(days) > 1:
+        stored = wh.employees_through(days[-2])
+    else:
+        stored = spark_empty_employees(wh)
     return load, stored, load.extract(newest), newest
 
 
+def spark_empty_employees(wh: Warehouse) -> DataFrame:
+    return wh.spark.createDataFrame([], schemas.struct_type(schemas.EMPLOYEES))
+
+
 def find_absent_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Stored employees the newest snapshot no longer lists, by id and normalised rut."""
     _, stored, snap, _ = _before_newest(_wh(spark, folder))
@@ -214,8 +220,7 @@ def deleted_digest(spark: SparkSession, folder: str, top: int = 50) -> DataFrame
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per staff snapshot loaded: received, dropped, quarantined, area-nulled, inserted, updated."""
     wh = _wh(spark, folder)
-    wh.employees_synced()
-    return wh.employee_load(False).audit()
+    return emp.audit_all(wh.feed("staff_records"), wh.areas())
 
 
 def resumable_employee_stream(spark: SparkSession, folder: str) -> DataFrame:

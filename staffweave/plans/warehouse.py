@@ -58,10 +58,17 @@ class Warehouse:
         )
 
     def employees_synced(self) -> DataFrame:
-        """employee_sync over every extract (no soft deletes)."""
-        load = self.employee_load(False)
-        load.run()
-        return self.store.read("employees_synced", self._employee_schema())
+        """employee_sync over every extract (no soft deletes), in one pass."""
+        return self._cached(
+            "employees_synced", lambda: emp.sync_all(self.feed("staff_records"), self.areas())
+        ).select(*emp.EMP_COLUMNS)
+
+    def employees_through(self, day) -> DataFrame:
+        """employee_sync over the extracts up to ``day``."""
+        name = f"employees_synced_{day.isoformat()}"
+        return self._cached(name, lambda: emp.sync_all(self.feed("staff_records"), self.areas(), day)).select(
+            *emp.EMP_COLUMNS
+        )
 
     def employees(self) -> DataFrame:
         """The employees table after every extract with soft deletes (the streamed table)."""
