@@ -137,7 +137,7 @@ class EmployeeLoad:
             self.areas = self.store.read("areas")
 
     def extract(self, day: dt.date) -> DataFrame:
-        return self.staff.where(feeds.snapshot() == F.lit(day))
+        return self.staff.where(feeds.on_day(day))
 
     def staged(self, day: dt.date) -> DataFrame:
         """The rows of one extract that reach the load, with their errors (deterministic)."""
@@ -346,7 +346,7 @@ def evaluate_guard(stored: DataFrame, snapshot: DataFrame, threshold=DEFAULT_THR
 
 def newest_extract(staff: DataFrame) -> DataFrame:
     newest = staff.agg(F.max(feeds.snapshot()).alias("d")).collect()[0]["d"]
-    return staff.where(feeds.snapshot() == F.lit(newest))
+    return staff.where(feeds.on_day(newest))
 
 
 # -- query entry points ------------------------------------------------------
@@ -387,7 +387,7 @@ def loaded_per_extract(staff: DataFrame, areas: DataFrame, through: dt.date | No
     All extracts are staged in one pass: the prefer-active rule already groups by
     extract, and the per-extract deduplication is an aggregation on (extract, id).
     """
-    rows = staff if through is None else staff.where(feeds.snapshot() <= F.lit(through))
+    rows = staff if through is None else staff.where(feeds.up_to_day(through))
     staged = stage_extract(rows, area_plan.known_area_ids(areas))
     valid = staged.where(F.size("_errors") == 0)
     per = last_per_key(valid, ["snapshot", "id"], "_arrival")

@@ -217,3 +217,133 @@ SELECT snapshot, page, position, id, person_key,
        CASE WHEN coalesce(status = 'activo', false) THEN status ELSE 'inactivo' END AS status
 FROM g WHERE (has_active AND coalesce(status = 'activo', false)) OR (NOT has_active AND rn = 1)
 """
+
+
+# -- the employee load, the incident consolidation and the absenteeism report ---------
+
+_EMP_DATES = (
+    "active_since", "active_until", "start_date", "end_date", "birthday",
+    "contract_finishing_date_1", "contract_finishing_date_2",
+)
+_EMP_LIMITS = {
+    **{c: 50 for c in ("rut", "rut_boss", "status", "phone", "gender", "account_type", "account_number",
+                       "payment_method", "civil_status", "afc", "contract_type")},
+    **{c: 100 for c in ("first_name", "last_name", "district", "region", "bank", "nationality")},
+    **{c: 255 for c in ("full_name", "name_role", "email", "personal_email", "university", "degree",
+                        "health_company", "pension_regime", "pension_fund", "retirement_regime",
+                        "termination_reason", "cost_center", "ctrlit_recinto")},
+}
+_EMP_TEXT = (
+    "rut", "rut_boss", "status", "phone", "gender", "account_type", "account_number", "payment_method",
+    "civil_status", "afc", "contract_type", "first_name", "last_name", "district", "region", "bank",
+    "nationality", "full_name", "name_role", "email", "personal_email", "university", "degree",
+    "health_company", "pension_regime", "pension_fund", "retirement_regime", "termination_reason",
+    "cost_center", "ctrlit_recinto", "address", "picture_url",
+)
+
+_FLAT_STAFF = f"""
+SELECT {_SNAPSHOT} AS snapshot, extracted_at, page, position, id, person_id, current_job.area_id AS area_id,
+       rut, full_name,
+       CASE WHEN regexp_extract(first_name, '^[\\s\\p{{Z}}]*([^\\s\\p{{Z}}]+)', 1) <> ''
+            THEN regexp_extract(first_name, '^[\\s\\p{{Z}}]*([^\\s\\p{{Z}}]+)', 1) END AS first_name,
+       surname AS last_name, active_since, active_until, status, email, personal_email, address, district, region,
+       phone, gender, birthday, university, degree, bank, account_type,
+       {_clean_text('account_number', None)} AS account_number,
+       payment_method, nationality, civil_status, health_company, pension_regime, pension_fund, afc, retired,
+       retirement_regime, termination_reason, picture_url,
+       current_job.start_date AS start_date, current_job.end_date AS end_date, current_job.base_wage AS base_wage,
+       current_job.contract_type AS contract_type, current_job.contract_finishing_date_1 AS contract_finishing_date_1,
+       current_job.contract_finishing_date_2 AS contract_finishing_date_2, current_job.cost_center AS cost_center,
+       current_job."role".name AS name_role, current_job.boss.rut AS rut_boss,
+       current_job.custom_attributes.ctrlit_recinto AS ctrlit_recinto
+FROM staff_records
+"""
+
+_EMP_OK = " AND ".join(
+    [f"NOT (NOT coalesce({_strip(c)} = '', true) AND {_clean_date(c)} IS NULL)" for c in _EMP_DATES]
+    + ["id IS NOT NULL", "person_id IS NOT NULL", "full_name IS NOT NULL"]
+    + [f"coalesce(length({c}) <= {n}, true)" for c, n in _EMP_LIMITS.items()]
+)
+
+_EMP_OUT = (
+    "id, person_id, area_id, base_wage, retired, "
+    + ", ".join(_EMP_DATES)
+    + ", "
+    + ", ".join(_EMP_TEXT)
+)
+
+EMPLOYEE_SYNC_SQL = f"""
+WITH runs AS (
+  SELECT {_SNAPSHOT} AS snapshot, min(timezone('UTC', extracted_at)) AS run_ts FROM staff_records GROUP BY 1
+), areas AS ({AREA_SYNC_SQL}),
+flat AS (
+  SELECT *, CASE WHEN rut IS NULL OR rut = '' THEN account_number ELSE rut END AS person_key
+  FROM ({_FLAT_STAFF}) WHERE account_number IS NOT NULL
+), w1 AS (
+  SELECT *, max(coalesce(status = 'activo', false)) OVER (PARTITION BY snapshot, person_key) AS has_active,
+         row_number() OVER (PARTITION BY snapshot, person_key ORDER BY extracted_at, page, position) AS rn
+  FROM flat
+), kept AS (
+  SELECT * REPLACE (CASE WHEN coalesce(status = 'activo', false) THEN status ELSE 'inactivo' END AS status)
+  FROM w1 WHERE (has_active AND coalesce(status = 'activo', false)) OR (NOT has_active AND rn = 1)
+), valid AS (
+  SELECT k.* REPLACE (
+           CASE WHEN k.area_id IN (SELECT id FROM areas) THEN k.area_id END AS area_id,
+           {_lenient_int('k.base_wage')} AS base_wage,
+           CASE lower({_strip('k.retired')}) WHEN 'true' THEN true WHEN 'false' THEN false END AS retired,
+           {", ".join(f"{_clean_date('k.' + c)} AS {c}" for c in _EMP_DATES)}
+         )
+  FROM kept k WHERE {_EMP_OK}
+), per AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY snapshot, id ORDER BY extracted_at DESC, page DESC, position DESC) AS r
+    FROM valid
+  ) WHERE r = 1
+), stamped AS (
+  SELECT p.*, runs.run_ts FROM per p JOIN runs USING (snapshot)
+)
+SELECT {_EMP_OUT}, created_at, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY extracted_at DESC, page DESC, position DESC) AS last,
+         min(run_ts) OVER (PARTITION BY id) AS created_at, max(run_ts) OVER (PARTITION BY id) AS updated_at
+  FROM stamped
+) WHERE last = 1
+"""
+
+INCIDENT_SYNC_SQL = f"""
+WITH n AS (SELECT * FROM ({_RANKED_INCIDENTS}) WHERE employee_id IN (SELECT id FROM ({EMPLOYEE_SYNC_SQL}))),
+last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY extracted_at DESC, feed_rank DESC, page DESC, position DESC) AS rn
+    FROM n
+  ) WHERE rn = 1
+)
+SELECT r.id, r.employee_id, r.days_count, r.day_percent, r.type_permission, r.status, r.start_date, r.end_date, r.created_at
+FROM last r
+WHERE NOT EXISTS (
+  SELECT 1 FROM n b
+  WHERE b.employee_id = r.employee_id
+    AND (b.extracted_at, b.feed_rank, b.page, b.position) > (r.extracted_at, r.feed_rank, r.page, r.position)
+    AND r.start_date <= b.start_date AND r.end_date >= b.end_date
+)
+"""
+
+ABSENTEEISM_REPORT_SQL = f"""
+WITH e AS (SELECT * FROM ({EMPLOYEE_SYNC_SQL}) WHERE rut IS NOT NULL),
+i AS ({INCIDENT_SYNC_SQL}),
+g AS (
+  SELECT e.rut, e.full_name, e.active_since,
+         coalesce(sum(CASE WHEN i.start_date IS NOT NULL AND i.end_date IS NOT NULL
+                           THEN (i.end_date - i.start_date) + 1 ELSE coalesce(i.days_count, 0) END), 0) AS total,
+         coalesce(sum(i.days_count), 0) AS working
+  FROM e LEFT JOIN i ON i.employee_id = e.id
+  GROUP BY e.rut, e.full_name, e.active_since
+)
+SELECT rut, full_name, active_since,
+       CAST(greatest(0, DATE '2026-12-22' - coalesce(active_since, DATE '2026-12-22')) AS INTEGER) AS dias_corridos_contratado,
+       CAST(greatest(0, ((DATE '2026-12-22' - coalesce(active_since, DATE '2026-12-22')) * 5) // 7) AS INTEGER)
+         AS dias_habiles_transcurridos,
+       CAST(total AS INTEGER) AS dias_totales_ausentismo,
+       CAST(working AS INTEGER) AS dias_totales_habiles_ausentismo,
+       TIMESTAMP '2026-12-22 00:00:00' AS created_at, TIMESTAMP '2026-12-22 00:00:00' AS updated_at
+FROM g
+"""

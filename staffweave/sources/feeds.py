@@ -8,6 +8,8 @@ or file order.  A snapshot is the UTC date of a record's extraction.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,18 @@ def snapshot(ts: str | Column = "extracted_at") -> Column:
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
 
 
+def on_day(day, ts: str = "extracted_at") -> Column:
+    """Rows extracted on the UTC date ``day``, as a range the Parquet reader can push down."""
+    start = dt.datetime(day.year, day.month, day.day)
+    return (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(start + dt.timedelta(days=1)))
+
+
+def up_to_day(day, ts: str = "extracted_at") -> Column:
+    """Rows extracted on or before the UTC date ``day`` (pushable range)."""
+    end = dt.datetime(day.year, day.month, day.day) + dt.timedelta(days=1)
+    return F.col(ts) < F.lit(end)
+
+
 def feed_rank(feed: str | Column = "feed") -> Column:
     """Licences 1, absences 2, permissions 3, any other feed 4."""
     f = F.col(feed) if isinstance(feed, str) else feed

@@ -33,3 +33,17 @@ def test_job_matches_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     path = f"{data_root}/{folder}"
     assert_same_rows(job(spark, path), duck(path), sql)
+
+CHAINED = {
+    "employee_sync": (jobs.employee_sync, oracles.EMPLOYEE_SYNC_SQL),
+    "incident_sync": (jobs.incident_sync, oracles.INCIDENT_SYNC_SQL),
+    "absenteeism_report": (jobs.absenteeism_report, oracles.ABSENTEEISM_REPORT_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name", sorted(CHAINED))
+def test_loaded_tables_match_sql(spark, data_root, folder, name):
+    job, sql = CHAINED[name]
+    path = f"{data_root}/{folder}"
+    assert_same_rows(job(spark, path), duck(path), sql)
