@@ -347,3 +347,37 @@ SELECT rut, full_name, active_since,
        TIMESTAMP '2026-12-22 00:00:00' AS created_at, TIMESTAMP '2026-12-22 00:00:00' AS updated_at
 FROM g
 """
+
+
+PAYSLIP_BACKFILL_SQL = f"""
+WITH months AS (
+  SELECT strftime(m, '%Y-%m') AS fetch_period, CAST(year(m) AS INTEGER) AS anio, CAST(month(m) AS INTEGER) AS mes
+  FROM generate_series(TIMESTAMP '2019-01-01', TIMESTAMP '2026-12-01', INTERVAL 1 MONTH) t(m)
+), h AS (
+  SELECT * FROM payslip_records WHERE fetch_period IN (SELECT fetch_period FROM months)
+), newest AS (
+  SELECT h.* FROM h JOIN (SELECT fetch_period, max(extracted_at) AS ts FROM h GROUP BY 1) n
+    ON h.fetch_period = n.fetch_period AND h.extracted_at = n.ts
+), flat AS (
+  SELECT *, {_lenient_int('year')} AS y, {_lenient_int('month')} AS m FROM newest
+), tagged AS (
+  SELECT *, coalesce(y IS NOT NULL AND m IS NOT NULL AND y <> 0 AND m BETWEEN 1 AND 12
+                     AND printf('%04d-%02d', y, m) = fetch_period, false) AS ok
+  FROM flat
+), per AS (
+  SELECT fetch_period, count(*) FILTER (WHERE ok) AS headers, count(*) FILTER (WHERE NOT ok) AS quarantined
+  FROM tagged GROUP BY 1
+), items AS (
+  SELECT t.fetch_period, count(*) AS items
+  FROM tagged t JOIN payslip_lines l ON l.record_id = t.record_id WHERE t.ok GROUP BY 1
+), fetched AS (SELECT DISTINCT fetch_period FROM h)
+SELECT months.anio, months.mes,
+       CASE WHEN coalesce(per.headers, 0) > 0 THEN 'ok' WHEN fetched.fetch_period IS NULL THEN 'empty' ELSE 'error' END AS status,
+       CAST(coalesce(per.headers, 0) AS BIGINT) AS headers,
+       CAST(coalesce(items.items, 0) AS BIGINT) AS items,
+       CAST(coalesce(per.quarantined, 0) AS BIGINT) AS quarantined
+FROM months
+LEFT JOIN per USING (fetch_period)
+LEFT JOIN items USING (fetch_period)
+LEFT JOIN fetched USING (fetch_period)
+"""

@@ -1,9 +1,10 @@
 """Monthly payslips: replace a month with its newest fetch, backfill, costs.
 
-A month's headers and their items are stored together, items nested inside their
-header, in one table partitioned by the requested month.  Replacing a month is
-then a single dynamic partition overwrite, so headers and items can never be
-out of step, and other months are never touched.  Headers whose own period does
+A month's headers and their items are stored together in one table partitioned
+by the requested month: header rows and item rows side by side, told apart by
+``kind``.  Replacing a month is then a single dynamic partition overwrite, so
+headers and items can never be out of step, other months are never touched, and
+no payslip's items are ever gathered into one row.  Headers whose own period does
 not match the requested month are quarantined with their items.
 """
 
@@ -48,28 +49,23 @@ def split_wrong_period(flat: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame,
     return Q.split(flat, rules, "settlements", F.col("record_id"), payload, F.lit(run_ts).cast("timestamp_ntz"))
 
 
-ITEM_STRUCT = ITEM_COLUMNS[1:]
-
-
 def month_rows(
     headers: DataFrame, lines: DataFrame, run_ts: dt.datetime
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(stored month rows with nested items, quarantined headers, quarantined items).
+    """(stored month rows, header and item, quarantined headers, quarantined items).
 
-    ``headers`` must already be restricted to the fetches to load.
+    ``headers`` must already be restricted to the fetches to load.  Item rows
+    carry their header's requested month, period and employee.
     """
     flat = flatten_settlements(headers, "fetch_period", "extracted_at")
     good, bad = split_wrong_period(flat, run_ts)
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    items = explode_settlement_items(good, lines)
-    nested = items.groupBy("record_id").agg(
-        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in ITEM_STRUCT]))).alias("items")
-    )
-    stored = (
-        good.join(nested, "record_id", "left")
-        .withColumn("items", F.coalesce("items", F.array().cast(nested.schema["items"].dataType)))
-        .withColumn("created_at", ts)
+    head = good.select(
+        F.lit("header").alias("kind"), *[F.col(c) for c in good.columns], ts.alias("created_at")
     )
+    items = explode_settlement_items(good.select("record_id", "liquidacion_id", "employee_id", "rut", "fetch_period", "anio", "mes"), lines, ("fetch_period", "anio", "mes"))
+    item_rows = items.select(F.lit("item").alias("kind"), *[F.col(c) for c in items.columns], ts.alias("created_at"))
+    stored = head.unionByName(item_rows, allowMissingColumns=True)
     bad_items = explode_settlement_items(
         headers.join(bad.select(F.col("clave").cast("long").alias("record_id")), "record_id", "left_semi"), lines
     )
@@ -77,13 +73,11 @@ def month_rows(
 
 
 def headers_of(stored: DataFrame) -> DataFrame:
-    return stored.select(*HEADER_COLUMNS)
+    return stored.where(F.col("kind") == "header").select(*HEADER_COLUMNS)
 
 
-def items_of(stored: DataFrame, run_col: str = "created_at") -> DataFrame:
-    return stored.select(
-        "record_id", F.col(run_col).alias("create_at"), F.explode("items").alias("_i")
-    ).select("record_id", "_i.*", "create_at")
+def items_of(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("kind") == "item").select(*ITEM_COLUMNS, F.col("created_at").alias("create_at"))
 
 
 def replace_months(store, stored: DataFrame) -> None:
@@ -113,7 +107,7 @@ def backfill_report(spark, headers: DataFrame, stored: DataFrame, bad: DataFrame
     """Per month: 'ok' with loaded headers, 'empty' with no fetch, 'error' when all were quarantined."""
     fetched = headers.groupBy("fetch_period").agg(F.count(F.lit(1)).alias("_rows"))
     loaded = stored.groupBy("fetch_period").agg(
-        F.count(F.lit(1)).alias("headers"), F.sum(F.size("items")).cast("long").alias("items")
+        F.count_if(F.col("kind") == "header").alias("headers"), F.count_if(F.col("kind") == "item").alias("items")
     )
     q = bad.select(F.get_json_object("payload", "$.fetch_period").alias("fetch_period")).groupBy("fetch_period").agg(
         F.count(F.lit(1)).alias("quarantined")
@@ -168,9 +162,7 @@ def payroll_concept_totals(stored: DataFrame, employees: DataFrame, areas: DataF
     hot base-salary concept on the map side, and only then joined to the small
     per-employee company lookup.
     """
-    items = stored.select("anio", "mes", "employee_id", F.explode("items").alias("_i")).select(
-        "anio", "mes", "employee_id", F.col("_i.item_code").alias("item_code"), F.col("_i.amount").alias("amount")
-    )
+    items = stored.where(F.col("kind") == "item").select("anio", "mes", "employee_id", "item_code", "amount")
     per_emp = items.groupBy("anio", "mes", "employee_id", "item_code").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("amount").cast("decimal(38,6)")).alias("amount"),

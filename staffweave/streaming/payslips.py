@@ -50,8 +50,8 @@ def payslip_batch(spark: SparkSession, store: TableStore, lines: DataFrame, root
         stored = store.write("payslip_batch", stored)
         pay.replace_months(store, stored)
         counts = stored.groupBy("fetch_period").agg(
-            F.count(F.lit(1)).alias("headers"),
-            F.sum(F.size("items")).cast("long").alias("items"),
+            F.count_if(F.col("kind") == "header").alias("headers"),
+            F.count_if(F.col("kind") == "item").alias("items"),
         )
         fetched = newest.groupBy("fetch_period").agg(F.max("extracted_at").alias("fetched_at"))
         update = fetched.join(counts, "fetch_period", "left").select(

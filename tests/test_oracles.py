@@ -38,6 +38,7 @@ CHAINED = {
     "employee_sync": (jobs.employee_sync, oracles.EMPLOYEE_SYNC_SQL),
     "incident_sync": (jobs.incident_sync, oracles.INCIDENT_SYNC_SQL),
     "absenteeism_report": (jobs.absenteeism_report, oracles.ABSENTEEISM_REPORT_SQL),
+    "payslip_backfill": (jobs.payslip_backfill, oracles.PAYSLIP_BACKFILL_SQL),
 }
 
 
