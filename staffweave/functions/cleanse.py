@@ -17,8 +17,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space, including tabs and Unicode spaces.
-_EDGE_SPACE = r"^[\\s\\p{Z}\\x{FEFF}]+|[\\s\\p{Z}\\x{FEFF}]+$"
+# White space trimmed from both ends of a value: the ASCII white space characters
+# (space, tab, line feed, vertical tab, form feed, carriage return), every Unicode
+# space, line and paragraph separator, and the byte-order mark.
+_SPACE_CHARS = (
+    "\\u0020\\u0009\\u000A\\u000B\\u000C\\u000D"
+    "\\u00A0\\u1680\\u2000\\u2001\\u2002\\u2003\\u2004\\u2005\\u2006\\u2007\\u2008\\u2009\\u200A"
+    "\\u2028\\u2029\\u202F\\u205F\\u3000\\uFEFF"
+)
 
 # A finite decimal number: optional sign, digits with optional fraction, optional exponent.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -44,7 +50,7 @@ def _e(text: str) -> Column:
 
 
 def strip_sql(c: str) -> str:
-    return f"regexp_replace({sql(c)}, '{_EDGE_SPACE}', '')"
+    return f"btrim({sql(c)}, '{_SPACE_CHARS}')"
 
 
 def lenient_float_sql(c: str) -> str:
