@@ -91,14 +91,6 @@ def employee_errors_sql() -> str:
     return "array_compact(array(" + ", ".join(checks) + "))"
 
 
-def employee_rules() -> list[Q.Rule]:
-    """Column rules over the sent values: unreadable dates, missing names, over-long text."""
-    rules = [Q.Rule(f"{c} unreadable", C.unreadable_date(c)) for c in EMPLOYEE_DATE_FIELDS]
-    rules += Q.not_null_rules(["id", "person_id", "full_name"])
-    rules += Q.length_rules(TEXT_LIMITS, EMP_COLUMNS)
-    return rules
-
-
 @dataclass
 class ExtractRun:
     snapshot: dt.date
@@ -352,25 +344,6 @@ def newest_extract(staff: DataFrame) -> DataFrame:
 # -- query entry points ------------------------------------------------------
 
 
-def _load(spark: SparkSession, folder: str, store: TableStore, soft_delete: bool) -> EmployeeLoad:
-    areas = area_plan.area_sync(spark, folder)
-    staff = feeds.read(spark, folder, "staff_records")
-    return EmployeeLoad(spark, store, staff, areas, soft_delete=soft_delete)
-
-
-def employees_table(spark: SparkSession, folder: str, store: TableStore, soft_delete: bool = False) -> DataFrame:
-    """The employees table after every extract of ``folder``."""
-    return _load(spark, folder, store, soft_delete).run()
-
-
-def employees_before_newest(spark: SparkSession, folder: str, store: TableStore) -> tuple[DataFrame, DataFrame]:
-    """(employee_sync over every extract before the newest date, the newest extract)."""
-    load = _load(spark, folder, store, soft_delete=False)
-    newest = newest_extract(load.staff)
-    day = newest.agg(F.max(feeds.snapshot())).collect()[0][0]
-    return load.run(before=day), newest
-
-
 # -- set form of the load without soft deletes --------------------------------------
 
 

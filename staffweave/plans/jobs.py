@@ -21,7 +21,7 @@ from staffweave.operators.flatten import (
     flatten_settlements as _flatten_settlements,
     normalize_incidents as _normalize_incidents,
 )
-from staffweave.operators.windows import is_active_loose, last_per_key, prioritize_active as _prioritize
+from staffweave.operators.windows import last_per_key, prioritize_active as _prioritize
 from staffweave.plans import downstream as ds
 from staffweave.plans import employees as emp
 from staffweave.plans import hierarchy as hier
@@ -537,10 +537,6 @@ def lookback_windows(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, d
     return inc.lookback_windows(_wh(spark, folder).feed("absence_records"), as_of, days)
 
 
-def active_staff(employees: DataFrame) -> DataFrame:
-    return employees.where(is_active_loose("status"))
-
-
 # -- incremental streams ----------------------------------------------------------
 
 

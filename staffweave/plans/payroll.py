@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staffweave import schemas
 from staffweave.operators import quarantine as Q
@@ -85,15 +84,6 @@ def replace_months(store, stored: DataFrame) -> None:
     store.replace_partitions("payslips", stored, ["fetch_period"])
 
 
-def months_between(start: dt.date, end: dt.date) -> list[tuple[int, int]]:
-    out = []
-    y, m = start.year, start.month
-    while (y, m) <= (end.year, end.month):
-        out.append((y, m))
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
 def month_calendar(spark, start: dt.date, end: dt.date) -> DataFrame:
     """One row per month from ``start`` through ``end``, generated by Spark."""
     return spark.range(1).select(
@@ -178,7 +168,3 @@ def payroll_concept_totals(stored: DataFrame, employees: DataFrame, areas: DataF
         F.count_distinct("employee_id").cast("long").alias("employees"),
         F.sum("amount").cast("double").alias("amount"),
     )
-
-
-def settlement_schema() -> T.StructType:
-    return schemas.struct_type(schemas.SETTLEMENTS)

@@ -13,7 +13,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staffweave import session
 from staffweave.plans import areas as area_plan
@@ -110,7 +109,3 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 def forget_warehouses() -> None:
     """Drop the per-application warehouses, so the next job lands its tables again."""
     _OPEN.clear()
-
-
-def as_of_ts(as_of: dt.date) -> F.Column:
-    return F.lit(dt.datetime(as_of.year, as_of.month, as_of.day)).cast("timestamp_ntz")

@@ -69,15 +69,3 @@ def arrival_key(*cols: str) -> Column:
 
 STAFF_ORDER = ("extracted_at", "page", "position")
 ABSENCE_ORDER = ("extracted_at", "_feed_rank", "page", "position")
-
-
-def with_staff_order(df: DataFrame) -> DataFrame:
-    """Staff-like feeds: snapshot date and an arrival struct."""
-    return df.withColumn("snapshot", snapshot()).withColumn("_arrival", arrival_key(*STAFF_ORDER))
-
-
-def with_absence_order(df: DataFrame) -> DataFrame:
-    """Absence feeds: arrival is extraction time, then feed rank, page, position."""
-    return df.withColumn("_feed_rank", feed_rank()).withColumn(
-        "_arrival", arrival_key(*ABSENCE_ORDER)
-    )
