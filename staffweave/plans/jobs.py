@@ -126,6 +126,7 @@ def null_dangling_area(spark: SparkSession, folder: str) -> DataFrame:
     units = wh.feed("org_units").where(F.col("id").isNotNull()).select(F.col("id").alias("_known")).distinct()
     j = s.select("extracted_at", "page", "position", "id", F.col("current_job.area_id").alias("area_id_sent"))
     j = j.join(units, j["area_id_sent"] == units["_known"], "left")
+    wh.record("null_dangling_area", areas_nulled=j.where(F.col("area_id_sent").isNotNull() & F.col("_known").isNull()).count())
     return j.select(
         "extracted_at",
         "page",
@@ -197,8 +198,10 @@ def _soft_delete(wh: Warehouse) -> tuple[DataFrame, DataFrame, dict]:
 
 def employee_soft_delete(spark: SparkSession, folder: str) -> DataFrame:
     """The employees table after marking the newest extract's absentees as deleted."""
-    out, _, _ = _soft_delete(_wh(spark, folder))
-    return out.select(*emp.EMP_COLUMNS)
+    wh = _wh(spark, folder)
+    out, deleted, guard = _soft_delete(wh)
+    wh.record("employee_soft_delete", allowed=guard["allowed"], candidates=guard["candidates"])
+    return wh.publish("employees_after_soft_delete", out.select(*emp.EMP_COLUMNS))
 
 
 def deleted_digest(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
@@ -240,20 +243,24 @@ def incidents_known_employee(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     n = _normalize_incidents(wh.feed("absence_records"))
     known = inc.mark_known(n, wh.feed("staff_records").select("id"))
+    wh.record("incidents_known_employee", skipped=known.where(~F.col("known")).count())
     return known.select("id", "employee_id", "feed", "extracted_at", "page", "position", "known")
 
 
 def supersede_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Last version of each incident, minus those a later incident of the employee contains."""
-    n = inc.normalized(_wh(spark, folder).feed("absence_records"))
-    return inc.supersede(n).select(
-        "id", "employee_id", "start_date", "end_date", "status", "type_permission", "days_count"
-    )
+    wh = _wh(spark, folder)
+    n = inc.normalized(wh.feed("absence_records"))
+    kept = wh.publish("supersede_incidents", inc.supersede(n))
+    wh.record("supersede_incidents", superseded=n.select("id").distinct().count() - kept.count())
+    return kept.select("id", "employee_id", "start_date", "end_date", "status", "type_permission", "days_count")
 
 
 def incident_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """The consolidated incident table of the three leave feeds."""
-    return _wh(spark, folder).incidents()
+    """The consolidated incident table of the three leave feeds (written as consolidado_incidencias)."""
+    wh = _wh(spark, folder)
+    wh.incidents()
+    return wh.store.read("consolidado_incidencias")
 
 
 def resumable_incident_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,17 +275,20 @@ def resumable_incident_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def vacation_sync(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The vacations table loaded from the open vacation requests."""
-    merged, _ = loads.sync_vacations(_wh(spark, folder).feed("vacation_records"), as_of=as_of)
-    return merged.drop("_action")
+    wh = _wh(spark, folder)
+    merged, bad = loads.sync_vacations(wh.feed("vacation_records"), as_of=as_of)
+    wh.quarantine(bad)
+    return wh.publish("vacations", merged.drop("_action"))
 
 
 def recruiting_sync(spark: SparkSession, folder: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """The selection_processes table loaded from the recruiting feed."""
-    feed = _wh(spark, folder).feed("hiring_requests")
-    merged, _ = loads.sync_selection_processes(feed, run_ts=run_ts)
+    wh = _wh(spark, folder)
+    merged, bad = loads.sync_selection_processes(wh.feed("hiring_requests"), run_ts=run_ts)
     if merged is None:
-        return spark.createDataFrame([], schemas.struct_type(schemas.SELECTION_PROCESSES))
-    return merged.drop("_action")
+        return wh.store.read("selection_processes")
+    wh.quarantine(bad)
+    return wh.publish("selection_processes", merged.drop("_action"))
 
 
 def explode_job_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,17 +298,21 @@ def explode_job_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def remap_job_history(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs of the newest snapshot owned by current employee ids, with manager ids."""
+    wh = _wh(spark, folder)
     snap = _newest_snapshot(spark, folder)
-    kept, _ = loads.remap_job_history(loads.explode_job_history(snap), loads.current_employee_per_person(snap))
+    kept, dropped = loads.remap_job_history(loads.explode_job_history(snap), loads.current_employee_per_person(snap))
+    wh.record("remap_job_history", dropped_unknown_owner=dropped.count())
     return kept.select("job_id", "owner_id", "boss_id")
 
 
 def job_history_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The job_history table built from the newest extract."""
+    wh = _wh(spark, folder)
     snap = _newest_snapshot(spark, folder)
     run_ts = snap.agg(F.min("extracted_at").cast("timestamp_ntz")).collect()[0][0]
-    kept, _ = loads.remap_job_history(loads.explode_job_history(snap), loads.current_employee_per_person(snap))
-    return loads.job_history_rows(kept, run_ts)
+    kept, dropped = loads.remap_job_history(loads.explode_job_history(snap), loads.current_employee_per_person(snap))
+    wh.record("job_history_sync", dropped_unknown_owner=dropped.count())
+    return wh.publish("job_history", loads.job_history_rows(kept, run_ts))
 
 
 def classify_contract_alerts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -317,14 +331,17 @@ def boss_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 def contract_alert_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The contract_alerts table refreshed from the employees table."""
-    kept, _ = loads.refresh_contract_alerts(_wh(spark, folder).employees_synced(), None, as_of)
-    return kept.select(*loads.ALERT_COLUMNS)
+    wh = _wh(spark, folder)
+    prior = wh.store.read("contract_alerts")
+    kept, removed = loads.refresh_contract_alerts(wh.employees_synced(), prior, as_of)
+    wh.record("contract_alert_refresh", orphans_removed=removed.count())
+    return wh.publish("contract_alerts", kept.select(*loads.ALERT_COLUMNS))
 
 
 def absenteeism_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Tenure and absence days per person, recomputed in full."""
     wh = _wh(spark, folder)
-    return rep.absenteeism_report(wh.employees_synced(), wh.incidents(), as_of)
+    return wh.publish("reporte_ausentismo_empleados", rep.absenteeism_report(wh.employees_synced(), wh.incidents(), as_of))
 
 
 # -- downstream ----------------------------------------------------------------------
@@ -338,7 +355,10 @@ def distinct_org_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Downstream ids for every source area, sub-area and company, new names created."""
     wh = _wh(spark, folder)
-    keys, _ = ds.assign_surrogate_keys(ds.distinct_org_dimension(wh.areas()), wh.feed("downstream_dims"))
+    dims = wh.feed("downstream_dims")
+    keys, created = ds.assign_surrogate_keys(ds.distinct_org_dimension(wh.areas()), dims)
+    keys = wh.publish("surrogate_keys", keys)
+    wh.publish("downstream_dims", dims.unionByName(created))
     return keys
 
 
@@ -352,17 +372,22 @@ def remap_personnel_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The personnel extract with downstream ids; rows with an unmapped id are skipped."""
     wh = _wh(spark, folder)
     keys, _ = ds.assign_surrogate_keys(ds.distinct_org_dimension(wh.areas()), wh.feed("downstream_dims"))
-    ok, _ = ds.remap_personnel_keys(ds.personnel_extract(wh.employees(), wh.areas()), keys)
+    ok, skipped = ds.remap_personnel_keys(ds.personnel_extract(wh.employees(), wh.areas()), keys)
+    wh.record("remap_personnel_keys", skipped=skipped.count())
     return ok.select("employee_id", "rut", "area_id", "subarea_id", "empresa_id", "activo", "mapped")
 
 
 def personnel_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The downstream personnel table after publishing by rut (it starts empty)."""
     wh = _wh(spark, folder)
-    keys, _ = ds.assign_surrogate_keys(ds.distinct_org_dimension(wh.areas()), wh.feed("downstream_dims"))
-    ok, _ = ds.remap_personnel_keys(ds.personnel_extract(wh.employees_synced(), wh.areas()), keys)
+    dims = wh.feed("downstream_dims")
+    keys, created = ds.assign_surrogate_keys(ds.distinct_org_dimension(wh.areas()), dims)
+    wh.publish("downstream_dims_published", dims.unionByName(created))
+    ok, skipped = ds.remap_personnel_keys(ds.personnel_extract(wh.employees_synced(), wh.areas()), keys)
+    wh.record("personnel_publish", skipped_unmapped=skipped.count())
     rows = ds.personnel_rows(ok)
-    return ds.upsert_personnel(spark.createDataFrame([], rows.schema), rows)
+    target = wh.store.read("personal", rows.schema) if wh.store.exists("personal") else spark.createDataFrame([], rows.schema)
+    return wh.publish("personal", ds.upsert_personnel(target, rows))
 
 
 # -- payroll -----------------------------------------------------------------------
@@ -443,12 +468,14 @@ def _kpi_inputs(spark: SparkSession, folder: str):
 
 def kpi_absence_monthly(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Monthly absence KPIs per area."""
-    return rep.kpi_absence_monthly(spark, *_kpi_inputs(spark, folder), as_of=as_of)
+    wh = _wh(spark, folder)
+    return wh.publish("kpi_inasistencias_mensual", rep.kpi_absence_monthly(spark, *_kpi_inputs(spark, folder), as_of=as_of))
 
 
 def kpi_absence_weekly(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Weekly absence KPIs per area."""
-    return rep.kpi_absence_weekly(spark, *_kpi_inputs(spark, folder), as_of=as_of)
+    wh = _wh(spark, folder)
+    return wh.publish("kpi_inasistencias_semanal", rep.kpi_absence_weekly(spark, *_kpi_inputs(spark, folder), as_of=as_of))
 
 
 def absence_people_approx(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:

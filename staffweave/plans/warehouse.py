@@ -13,8 +13,9 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staffweave import session
+from staffweave import schemas, session
 from staffweave.plans import areas as area_plan
 from staffweave.plans import employees as emp
 from staffweave.plans import incidents as inc
@@ -46,9 +47,39 @@ class Warehouse:
 
         return schemas.STORED_TABLES
 
+    # -- side effects of the loads -----------------------------------------
+    def publish(self, table: str, df: DataFrame, tag: str | None = None) -> DataFrame:
+        """Replace ``table`` as a whole with ``df`` (a new committed version) and return it."""
+        return self.store.write(table, df, tag)
+
+    def quarantine(self, records: DataFrame) -> None:
+        """Append quarantine records (time, entity, key, error, payload)."""
+        if not records.isEmpty():
+            self.store.append("quarantine", records.select(*schemas.names(schemas.QUARANTINE)))
+
+    def record(self, job: str, **counts: int) -> dict[str, int]:
+        """Keep a job's counters (rows skipped, superseded, ...) in the ``job_counts`` table."""
+        rows = [(job, k, int(v)) for k, v in counts.items()]
+        df = self.spark.createDataFrame(rows, "job string, counter string, value bigint")
+        self.store.append("job_counts", df)
+        self.info.setdefault(job, {}).update(counts)
+        return counts
+
     # -- landed tables ----------------------------------------------------
     def areas(self) -> DataFrame:
-        return self._cached("areas", lambda: area_plan.area_sync(self.spark, self.folder))
+        def build():
+            merged, bad = area_plan.sync_areas(self.feed("org_units"))
+            self.quarantine(bad)
+            return merged
+
+        if not self.store.exists("areas"):
+            table = self.store.write("areas_load", build())
+            actions = table.groupBy().agg(
+                F.count_if(F.col("_action") == "insert").alias("i"), F.count_if(F.col("_action") == "update").alias("u")
+            ).collect()[0]
+            self.record("area_sync", inserted=actions["i"], updated=actions["u"])
+            self.store.write("areas", table.drop("_action"))
+        return self.store.read("areas")
 
     def employee_load(self, soft_delete: bool) -> emp.EmployeeLoad:
         table = "employees" if soft_delete else "employees_synced"
@@ -81,13 +112,27 @@ class Warehouse:
         return schemas.struct_type(schemas.EMPLOYEES)
 
     def incidents_consolidated(self) -> DataFrame:
-        """The consolidated incident table (with arrival), known employees of employee_sync."""
-        def build():
+        """The consolidated incident table (with arrival), known employees of employee_sync.
+
+        Rule breakers are quarantined, and the rows skipped for an unknown
+        employee and the versions superseded are counted.
+        """
+        if not self.store.exists("incidents_consolidated"):
             table, bad, skipped = inc.consolidate(
                 self.feed("absence_records"), self.employees_synced().select("id"), DEFAULT_RUN_TS
             )
-            return table
-        return self._cached("incidents_consolidated", build)
+            self.quarantine(bad)
+            table = self.store.write("incidents_consolidated", table)
+            valid_ids = inc.normalized(self.feed("absence_records")).join(
+                self.employees_synced().select(F.col("id").alias("employee_id")), "employee_id", "left_semi"
+            ).select("id").distinct()
+            self.record(
+                "incident_sync",
+                skipped_unknown_employee=skipped.count(),
+                superseded=valid_ids.count() - table.count(),
+            )
+            self.store.write("consolidado_incidencias", inc.incident_table(table))
+        return self.store.read("incidents_consolidated", None)
 
     def incidents(self) -> DataFrame:
         return inc.incident_table(self.incidents_consolidated())
