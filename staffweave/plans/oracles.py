@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what several jobs return, used to test them.
+"""DuckDB statements of what several jobs return, used to test them.
 
 Each constant is one query over the landed tables registered as views under
 their names.  The small helpers below spell the cleansing rules once as SQL

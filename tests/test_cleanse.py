@@ -49,7 +49,7 @@ def test_timestamps(spark):
 
 
 def test_national_id(spark):
-    # The five normalisations of the reference's own test.
+    # Dots, padding, a lone dash, empty text and null.
     vals = ["12.345.678-9", " 12345678-9 ", "-", "", None]
     assert one_col(spark, vals, C.normalize_national_id) == ["12345678-9", "12345678-9", None, None, None]
     assert one_col(spark, ["12.345.678-K", "12 345 678-k"], C.normalize_national_id) == ["12345678-k", "12345678-k"]

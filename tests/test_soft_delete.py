@@ -1,4 +1,4 @@
-"""Absent-employee detection and the deletion guard, on the reference's five cases."""
+"""Absent-employee detection and the deletion guard, on five classic soft-delete cases."""
 
 from __future__ import annotations
 
