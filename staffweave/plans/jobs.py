@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffweave import schemas
@@ -29,8 +29,14 @@ from staffweave.plans import incidents as inc
 from staffweave.plans import loads
 from staffweave.plans import payroll as pay
 from staffweave.plans import reports as rep
+from staffweave.plans.daily import daily_hr_run as run_daily
+from staffweave.plans.tables import ensure_tables as ensure_all
 from staffweave.plans.warehouse import Warehouse, open_warehouse
 from staffweave.sources import feeds
+from staffweave.sources.pages import scan_api_pages as scan_pages
+from staffweave.streaming.employees import run_employee_stream
+from staffweave.streaming.incidents import run_incident_stream
+from staffweave.streaming.payslips import run_payslip_stream
 
 AS_OF = dt.date(2026, 12, 22)
 RUN_TS = dt.datetime(2026, 12, 22)
@@ -208,8 +214,6 @@ def deleted_digest(spark: SparkSession, folder: str, top: int = 50) -> DataFrame
     """The first ``top`` soft-deleted employees by id, with the total and the overflow."""
     _, deleted, guard = _soft_delete(_wh(spark, folder))
     total = guard["candidates"] if guard["allowed"] else 0
-    from pyspark.sql import Window
-
     first = deleted.orderBy("id").limit(top)
     return first.select(
         F.row_number().over(Window.orderBy("id")).cast("int").alias("rank"),
@@ -228,8 +232,6 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def resumable_employee_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The employees table after every extract applied as it lands, with soft deletes."""
-    from staffweave.streaming.employees import run_employee_stream
-
     wh = _wh(spark, folder)
     table = run_employee_stream(spark, wh.feed("staff_records"), wh.areas(), wh.store.root + "/stream_employees")
     return table.select(
@@ -265,8 +267,6 @@ def incident_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 def resumable_incident_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The consolidated incident table built by a resumable stream over the leave runs."""
-    from staffweave.streaming.incidents import run_incident_stream
-
     wh = _wh(spark, folder)
     return run_incident_stream(
         spark, wh.feed("absence_records"), wh.employees_synced().select("id"), wh.store.root + "/stream_incidents"
@@ -569,8 +569,6 @@ def lookback_windows(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, d
 
 def payslip_stream_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, the payslip fetch in force after streaming every fetch in."""
-    from staffweave.streaming.payslips import run_payslip_stream
-
     wh = _wh(spark, folder)
     return run_payslip_stream(
         spark, wh.feed("payslip_records"), wh.feed("payslip_lines"), wh.store.root + "/stream_payslips"
@@ -582,20 +580,14 @@ def payslip_stream_replace(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_hr_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The weekday run over ``folder``: one row per written table with its row count."""
-    from staffweave.plans.daily import daily_hr_run as run
-
-    return run(spark, _wh(spark, folder), as_of)
+    return run_daily(spark, _wh(spark, folder), as_of)
 
 
 def scan_api_pages(spark: SparkSession, path: str) -> DataFrame:
     """Records of the landed API page envelopes under ``path``."""
-    from staffweave.sources.pages import scan_api_pages as scan
-
-    return scan(spark, path)
+    return scan_pages(spark, path)
 
 
 def ensure_tables(spark: SparkSession, location: str) -> DataFrame:
     """Create or evolve the stored tables at ``location`` and list their columns."""
-    from staffweave.plans.tables import ensure_tables as ensure
-
-    return ensure(spark, location)
+    return ensure_all(spark, location)

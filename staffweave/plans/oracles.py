@@ -381,3 +381,38 @@ LEFT JOIN per USING (fetch_period)
 LEFT JOIN items USING (fetch_period)
 LEFT JOIN fetched USING (fetch_period)
 """
+
+
+_LOADED_HEADERS = f"""
+WITH months AS (
+  SELECT strftime(m, '%Y-%m') AS fetch_period
+  FROM generate_series(TIMESTAMP '2019-01-01', TIMESTAMP '2026-12-01', INTERVAL 1 MONTH) t(m)
+), h AS (
+  SELECT * FROM payslip_records WHERE fetch_period IN (SELECT fetch_period FROM months)
+), newest AS (
+  SELECT h.* FROM h JOIN (SELECT fetch_period, max(extracted_at) AS ts FROM h GROUP BY 1) n
+    ON h.fetch_period = n.fetch_period AND h.extracted_at = n.ts
+), flat AS (
+  SELECT *, {_lenient_int('year')} AS y, {_lenient_int('month')} AS m FROM newest
+)
+SELECT employee_id, y AS anio, m AS mes, {_lenient_float('income_gross')} AS ingreso_bruto,
+       {_lenient_float('income_net')} AS ingreso_neto
+FROM flat
+WHERE coalesce(y IS NOT NULL AND m IS NOT NULL AND y <> 0 AND m BETWEEN 1 AND 12
+               AND printf('%04d-%02d', y, m) = fetch_period, false)
+"""
+
+EMPLOYEE_COSTS_SQL = f"""
+WITH hd AS ({_LOADED_HEADERS}),
+per AS (
+  SELECT employee_id, anio, mes, count(*) AS payslips,
+         CAST(sum(CAST(ingreso_bruto AS DECIMAL(38,6))) AS DOUBLE) AS ingreso_bruto,
+         CAST(sum(CAST(ingreso_neto AS DECIMAL(38,6))) AS DOUBLE) AS ingreso_neto
+  FROM hd WHERE employee_id IS NOT NULL GROUP BY 1, 2, 3
+), e AS ({EMPLOYEE_SYNC_SQL}), a AS ({AREA_SYNC_SQL})
+SELECT per.employee_id, per.anio, per.mes, per.payslips, per.ingreso_bruto, per.ingreso_neto,
+       CASE WHEN a.id IS NOT NULL THEN e.area_id END AS area_id,
+       CASE WHEN a.id IS NOT NULL THEN a.name END AS area_name,
+       CASE WHEN a.id IS NOT NULL THEN e.cost_center END AS cost_center
+FROM per LEFT JOIN e ON e.id = per.employee_id LEFT JOIN a ON a.id = e.area_id
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffweave.functions import cleanse as C
@@ -258,8 +258,6 @@ def absence_people_approx(
     end = (as_of.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
     begin = start.replace(day=1)
     cal = calendar(spark, begin, end, holidays)
-    from pyspark.sql import Window
-
     idx = cal.select(
         "day", F.sum(F.col("working").cast("int")).over(Window.orderBy("day")).alias("_wd")
     )

@@ -39,13 +39,7 @@ class Warehouse:
     def _cached(self, name: str, build) -> DataFrame:
         if not self.store.exists(name):
             self.store.write(name, build())
-        return self.store.read(name, None) if name not in self._schemas() else self.store.read(name)
-
-    @staticmethod
-    def _schemas():
-        from staffweave import schemas
-
-        return schemas.STORED_TABLES
+        return self.store.read(name) if name in schemas.STORED_TABLES else self.store.read(name, None)
 
     # -- side effects of the loads -----------------------------------------
     def publish(self, table: str, df: DataFrame, tag: str | None = None) -> DataFrame:
@@ -107,8 +101,6 @@ class Warehouse:
         return self.store.read("employees", self._employee_schema())
 
     def _employee_schema(self):
-        from staffweave import schemas
-
         return schemas.struct_type(schemas.EMPLOYEES)
 
     def incidents_consolidated(self) -> DataFrame:

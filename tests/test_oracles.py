@@ -39,6 +39,7 @@ CHAINED = {
     "incident_sync": (jobs.incident_sync, oracles.INCIDENT_SYNC_SQL),
     "absenteeism_report": (jobs.absenteeism_report, oracles.ABSENTEEISM_REPORT_SQL),
     "payslip_backfill": (jobs.payslip_backfill, oracles.PAYSLIP_BACKFILL_SQL),
+    "employee_costs": (jobs.employee_costs, oracles.EMPLOYEE_COSTS_SQL),
 }
 
 
