@@ -54,7 +54,12 @@ def strip_sql(c: str) -> str:
 
 
 def lenient_float_sql(c: str) -> str:
-    s = strip_sql(f"CAST({sql(c)} AS STRING)")
+    return lenient_float_of_stripped_sql(strip_sql(f"CAST({sql(c)} AS STRING)"))
+
+
+def lenient_float_of_stripped_sql(s: str) -> str:
+    """The lenient float of text that is already stripped (``s`` is SQL text)."""
+    s = sql(s)
     return (
         f"CASE WHEN {s} = 'true' THEN CAST(1.0 AS DOUBLE) WHEN {s} = 'false' THEN CAST(0.0 AS DOUBLE) "
         f"WHEN {s} RLIKE '{_DECIMAL_TEXT}' AND abs(try_cast({s} AS DOUBLE)) < CAST('Infinity' AS DOUBLE) "
@@ -63,7 +68,12 @@ def lenient_float_sql(c: str) -> str:
 
 
 def lenient_int_sql(c: str) -> str:
-    x = f"({lenient_float_sql(c)})"
+    return int_of_float_sql(f"({lenient_float_sql(c)})")
+
+
+def int_of_float_sql(x: str) -> str:
+    """A double truncated toward zero, null when it does not fit 32 bits (``x`` is SQL text)."""
+    x = sql(x)
     t = f"(CASE WHEN {x} >= 0 THEN floor({x}) ELSE ceil({x}) END)"
     return f"CASE WHEN {t} BETWEEN -2147483648 AND 2147483647 THEN CAST({t} AS INT) END"
 

@@ -189,27 +189,56 @@ def flatten_settlements(headers: DataFrame, *keep: str) -> DataFrame:
     """Payslip header: period fields, the twelve measures, closed flag, raw payload.
 
     A missing, zero or out-of-range year or month nulls all four period fields.
+    Values are trimmed once, parsed once and only then combined, in three
+    projections, so no parse is repeated inside the generated code.
     """
-    y = C.lenient_int("year")
-    m = C.lenient_int("month")
-    ok = y.isNotNull() & m.isNotNull() & (y != 0) & (m >= 1) & (m <= 12)
-    anio = F.when(ok, y)
-    mes = F.when(ok, m)
-    return headers.select(
+    numeric = ["year", "month", *[raw for raw, _ in MEASURES]]
+    trimmed = headers.select(
         *keep,
         "record_id",
         "liquidacion_id",
         "employee_id",
         "rut",
-        F.when(ok, F.format_string("%02d-%04d", m, y)).alias("periodo"),
-        anio.alias("anio"),
-        mes.alias("mes"),
-        F.when(ok, F.try_make_timestamp_ntz(y, m, F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
-        .cast("date")
-        .alias("pay_period"),
-        *[C.lenient_float(raw).alias(stored) for raw, stored in MEASURES],
         C.flag("closed").alias("cerrada"),
         F.to_json(F.struct(*SETTLEMENT_SENT_FIELDS)).alias("raw_payload"),
+        *[C.strip(f"CAST({c} AS STRING)").alias(f"_s_{c}") for c in numeric],
+    )
+    parsed = trimmed.select(
+        *keep,
+        "record_id",
+        "liquidacion_id",
+        "employee_id",
+        "rut",
+        "cerrada",
+        "raw_payload",
+        *[F.expr(C.lenient_float_of_stripped_sql(f"_s_{c}")).alias(f"_f_{c}") for c in numeric],
+    )
+    typed = parsed.select(
+        *keep,
+        "record_id",
+        "liquidacion_id",
+        "employee_id",
+        "rut",
+        "cerrada",
+        "raw_payload",
+        F.expr(C.int_of_float_sql("_f_year")).alias("_y"),
+        F.expr(C.int_of_float_sql("_f_month")).alias("_m"),
+        *[F.col(f"_f_{raw}").alias(stored) for raw, stored in MEASURES],
+    )
+    ok = "(_y IS NOT NULL AND _m IS NOT NULL AND _y <> 0 AND _m BETWEEN 1 AND 12)"
+    return typed.select(
+        *keep,
+        "record_id",
+        "liquidacion_id",
+        "employee_id",
+        "rut",
+        F.expr(f"CASE WHEN {ok} THEN format_string('%02d-%04d', _m, _y) END").alias("periodo"),
+        F.expr(f"CASE WHEN {ok} THEN _y END").alias("anio"),
+        F.expr(f"CASE WHEN {ok} THEN _m END").alias("mes"),
+        F.expr(f"CASE WHEN {ok} THEN CAST(try_make_timestamp_ntz(_y, _m, 1, 0, 0, 0) AS DATE) END").alias("pay_period"),
+        *[stored for _, stored in MEASURES],
+        "cerrada",
+        "raw_payload",
     )
 
 

@@ -394,7 +394,7 @@ def audit_all(staff: DataFrame, areas: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("received"),
         F.count_if(C.clean_text("account_number").isNull()).alias("dropped_no_account"),
     )
-    staged = stage_extract(staff, area_plan.known_area_ids(areas))
+    staged = stage_extract(staff, area_plan.known_area_ids(areas)).checkpoint(eager=True)
     quarantined = staged.groupBy("snapshot").agg(F.count_if(F.size("_errors") > 0).alias("quarantined"))
     per = last_per_key(staged.where(F.size("_errors") == 0), ["snapshot", "id"], "_arrival")
     first = per.groupBy("id").agg(F.min("snapshot").alias("_first"))

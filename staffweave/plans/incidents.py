@@ -78,10 +78,13 @@ def supersede(batch: DataFrame, prior: DataFrame | None = None) -> DataFrame:
 
     ``batch`` holds every normalised row (repeats included) with ``_arrival``;
     ``prior`` optionally holds surviving rows of earlier batches.  Equal intervals
-    count as containment; null dates never contain or are contained.
+    count as containment; null dates never contain or are contained.  The batch
+    and the last versions are each used twice, so both are checkpointed to the
+    shared folder rather than recomputed.
     """
+    batch = batch.checkpoint(eager=True)
     pool = batch if prior is None else prior.unionByName(batch.select(*prior.columns))
-    last = last_per_key(pool, ["id"], "_arrival")
+    last = last_per_key(pool, ["id"], "_arrival").checkpoint(eager=True)
     best = later_contained_max(batch, last, "employee_id", "start_date", "end_date", "_arrival", "id")
     return (
         last.join(best, "id", "left")
@@ -96,9 +99,13 @@ def incident_rules() -> list[Q.Rule]:
 
 def consolidate(
     absences: DataFrame, employee_ids: DataFrame, run_ts: dt.datetime
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(consolidated incidents with ``_arrival``, quarantine records, skipped rows)."""
-    flagged = mark_known(normalized(absences), employee_ids)
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(consolidated incidents with ``_arrival``, quarantine records, skipped rows, known rows).
+
+    The normalised rows, flagged known or not, are checkpointed once: the load,
+    the skipped rows and the counters all read them.
+    """
+    flagged = mark_known(normalized(absences), employee_ids).checkpoint(eager=True)
     known = flagged.where("known").drop("known")
     skipped = flagged.where(~F.col("known")).drop("known")
     valid, bad = Q.split(
@@ -109,7 +116,7 @@ def consolidate(
         [c for c in known.columns if not c.startswith("_")],
         F.lit(run_ts).cast("timestamp_ntz"),
     )
-    return supersede(valid), bad, skipped
+    return supersede(valid), bad, skipped, known
 
 
 def incident_table(consolidated: DataFrame) -> DataFrame:

@@ -40,12 +40,29 @@ def newest_fetches(headers: DataFrame, periods: DataFrame | None = None) -> Data
     return h.join(newest, (h["fetch_period"] == newest["fetch_period"]) & (h["extracted_at"] == newest["_newest"]), "left_semi")
 
 
-def split_wrong_period(flat: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """(headers whose period is the requested month, quarantine records for the rest)."""
+def wrong_period_rule() -> Q.Rule:
     requested = F.format_string("%04d-%02d", F.col("anio"), F.col("mes"))
-    rules = [Q.Rule("period differs from the requested month", F.coalesce(requested != F.col("fetch_period"), F.lit(True)))]
+    return Q.Rule("period differs from the requested month", F.coalesce(requested != F.col("fetch_period"), F.lit(True)))
+
+
+def split_wrong_period(checked: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """(headers whose period is the requested month, quarantine records for the rest).
+
+    ``checked`` carries ``_errors`` from the period rule.  The flattened headers
+    feed both the header rows and the item join, so they are checkpointed to the
+    shared folder once instead of being parsed again for each use.
+    """
     payload = ["record_id", "fetch_period", "liquidacion_id", "employee_id", "rut", "anio", "mes", "raw_payload"]
-    return Q.split(flat, rules, "settlements", F.col("record_id"), payload, F.lit(run_ts).cast("timestamp_ntz"))
+    ts = F.lit(run_ts).cast("timestamp_ntz")
+    good = checked.where(F.size("_errors") == 0).drop("_errors")
+    bad = checked.where(F.size("_errors") > 0).select(
+        ts.alias("timestamp"),
+        F.lit("settlements").alias("entidad"),
+        F.col("record_id").cast("string").alias("clave"),
+        F.array_join("_errors", "; ").alias("error"),
+        F.to_json(F.struct(*payload)).alias("payload"),
+    )
+    return good, bad
 
 
 def month_rows(
@@ -57,7 +74,8 @@ def month_rows(
     carry their header's requested month, period and employee.
     """
     flat = flatten_settlements(headers, "fetch_period", "extracted_at")
-    good, bad = split_wrong_period(flat, run_ts)
+    checked = Q.with_errors(flat, [wrong_period_rule()]).checkpoint(eager=True)
+    good, bad = split_wrong_period(checked, run_ts)
     ts = F.lit(run_ts).cast("timestamp_ntz")
     head = good.select(
         F.lit("header").alias("kind"), *[F.col(c) for c in good.columns], ts.alias("created_at")

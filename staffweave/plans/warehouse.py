@@ -110,18 +110,15 @@ class Warehouse:
         employee and the versions superseded are counted.
         """
         if not self.store.exists("incidents_consolidated"):
-            table, bad, skipped = inc.consolidate(
+            table, bad, skipped, known = inc.consolidate(
                 self.feed("absence_records"), self.employees_synced().select("id"), DEFAULT_RUN_TS
             )
             self.quarantine(bad)
             table = self.store.write("incidents_consolidated", table)
-            valid_ids = inc.normalized(self.feed("absence_records")).join(
-                self.employees_synced().select(F.col("id").alias("employee_id")), "employee_id", "left_semi"
-            ).select("id").distinct()
             self.record(
                 "incident_sync",
                 skipped_unknown_employee=skipped.count(),
-                superseded=valid_ids.count() - table.count(),
+                superseded=known.select("id").distinct().count() - table.count(),
             )
             self.store.write("consolidado_incidencias", inc.incident_table(table))
         return self.store.read("incidents_consolidated", None)
