@@ -40,7 +40,7 @@ def ensure_tables(spark: SparkSession, location: str, tables: dict | None = None
         declared = schemas.struct_type(cols)
         current = _exists(spark, path)
         if current is None:
-            spark.createDataFrame([], declared).write.mode("overwrite").parquet(path)
+            spark.createDataFrame([], declared).write.mode("errorifexists").parquet(path)
         else:
             have = {f.name for f in current.fields}
             if any(c.name not in have for c in cols):

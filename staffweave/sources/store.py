@@ -1,7 +1,8 @@
 """A folder of stored tables with atomic, versioned replacement.
 
 Parquet has no ``MERGE`` or ``DELETE``, so a changed table is written as a new
-version folder and only then recorded in a small commit log.  Readers take the
+version folder of its own (never over an existing one) and only then recorded
+in a small commit log.  Readers take the
 newest committed version, so a half-written version is never seen and a job that
 dies mid-write leaves the previous table in force.  Writing a version is also how
 the iterative jobs cut their lineage.
@@ -13,6 +14,7 @@ partition overwrite swaps only the partitions present in the written data.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType(), False),
         T.StructField("tag", T.StringType(), True),
         T.StructField("committed_at", T.TimestampType(), False),
+        T.StructField("path", T.StringType(), True),
     ]
 )
 
@@ -36,7 +39,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log: dict[str, tuple[int, str | None]] | None = None
+        self._log: dict[str, tuple[int, str | None, str]] | None = None
 
     # -- commit log -------------------------------------------------------
     def _log_path(self) -> str:
@@ -50,7 +53,7 @@ class TableStore:
                     self.spark.read.schema(_LOG_SCHEMA)
                     .parquet(self._log_path())
                     .groupBy("table_name")
-                    .agg(F.max_by(F.struct("version", "tag"), "version").alias("v"))
+                    .agg(F.max_by(F.struct("version", "tag", "path"), "version").alias("v"))
                     .collect()
                 )
             except Exception as exc:
@@ -58,7 +61,7 @@ class TableStore:
                     raise
                 rows = []
             for r in rows:
-                self._log[r["table_name"]] = (r["v"]["version"], r["v"]["tag"])
+                self._log[r["table_name"]] = (r["v"]["version"], r["v"]["tag"], r["v"]["path"])
         return self._log
 
     def version(self, name: str) -> int | None:
@@ -72,12 +75,15 @@ class TableStore:
 
     def history(self, name: str) -> list[tuple[int, str | None]]:
         """Every committed (version, tag) of ``name``, oldest first."""
+        return [(v, t) for v, t, _ in self._history(name)]
+
+    def _history(self, name: str) -> list[tuple[int, str | None, str]]:
         try:
             rows = (
                 self.spark.read.schema(_LOG_SCHEMA)
                 .parquet(self._log_path())
                 .where(F.col("table_name") == name)
-                .select("version", "tag")
+                .select("version", "tag", "path")
                 .orderBy("version")
                 .collect()
             )
@@ -85,7 +91,7 @@ class TableStore:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             return []
-        return [(r["version"], r["tag"]) for r in rows]
+        return [(r["version"], r["tag"], r["path"]) for r in rows]
 
     def read_version(self, name: str, version: int, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -95,7 +101,14 @@ class TableStore:
         return self.version(name) is not None
 
     def path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v={version:08d}"
+        """The folder of a committed version (each write goes to a folder of its own)."""
+        entry = self._load_log().get(name)
+        if entry is not None and entry[0] == version:
+            return entry[2]
+        for v, _, p in self._history(name):
+            if v == version:
+                return p
+        raise KeyError(f"{name} has no committed version {version}")
 
     # -- reads and writes -------------------------------------------------
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -115,13 +128,14 @@ class TableStore:
     def write(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back."""
         v = (self.version(name) or 0) + 1
-        df.write.mode("overwrite").parquet(self.path(name, v))
-        row = [(name, v, tag, dt.datetime.now(dt.timezone.utc))]
+        path = f"{self.root}/{name}/v={v:08d}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        row = [(name, v, tag, dt.datetime.now(dt.timezone.utc), path)]
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._log_path()
         )
-        self._load_log()[name] = (v, tag)
-        return self.spark.read.schema(df.schema).parquet(self.path(name, v))
+        self._load_log()[name] = (v, tag, path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Write a new version holding the current rows plus ``df``."""

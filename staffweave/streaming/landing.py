@@ -18,18 +18,37 @@ MARKER_SCHEMA = T.StructType([T.StructField("unit", T.StringType(), False)])
 
 
 def land_units(df: DataFrame, root: str, key_col: str) -> None:
-    """Land every unit of ``df`` (one per distinct ``key_col`` text).
+    """Land every unit of ``df`` (one per distinct ``key_col`` text) not landed before.
 
-    One partitioned write lands all rows, and only after it has committed a
-    second partitioned write lands one ready marker per unit.
+    Landing only appends: units that already have a ready marker are left out by
+    an anti join on the markers, so a repeated landing adds nothing and no file
+    is ever replaced.  The rows are written first, and only after that write has
+    committed are the ready markers of the new units written.
     """
+    spark = df.sparkSession
     keyed = df.withColumn("unit", F.col(key_col).cast("string")).drop(key_col)
-    keyed.write.mode("overwrite").partitionBy("unit").parquet(f"{root}/data")
-    keyed.select(F.col("unit"), F.col("unit").alias("_part")).distinct().write.mode("overwrite").partitionBy(
+    landed = landed_units(spark, root)
+    if landed is not None:
+        keyed = keyed.join(landed, "unit", "left_anti")
+    keyed = keyed.checkpoint(eager=True)
+    if keyed.isEmpty():
+        return
+    keyed.write.mode("append").partitionBy("unit").parquet(f"{root}/data")
+    keyed.select(F.col("unit"), F.col("unit").alias("_part")).distinct().write.mode("append").partitionBy(
         "_part"
     ).json(f"{root}/ready")
 
 
+def landed_units(spark: SparkSession, root: str) -> DataFrame | None:
+    """The units with a ready marker under ``root``, or None before the first landing."""
+    try:
+        return spark.read.schema(MARKER_SCHEMA).json(f"{root}/ready/_part=*/*.json").select("unit").distinct()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return None
+
+
 def ready_stream(spark: SparkSession, root: str, units_per_batch: int | None = None) -> DataFrame:
     """The stream of ready markers, one row per landed unit."""
     reader = spark.readStream.schema(MARKER_SCHEMA)
