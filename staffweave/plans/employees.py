@@ -111,6 +111,7 @@ class EmployeeLoad:
     threshold: Decimal = DEFAULT_THRESHOLD
     table: str = "employees"
     runs: list[ExtractRun] = field(default_factory=list)
+    _loaded: DataFrame | None = field(default=None, repr=False)
 
     def extracts(self) -> list[tuple[dt.date, dt.datetime]]:
         """Extraction dates in order, each with its run time (first extraction instant)."""
@@ -135,6 +136,16 @@ class EmployeeLoad:
         """The rows of one extract that reach the load, with their errors (deterministic)."""
         return stage_extract(self.extract(day), area_plan.known_area_ids(self.areas))
 
+    def loaded(self) -> DataFrame:
+        """The row each pending extract loads per id, staged for all of them in one pass.
+
+        Checkpointed once, so applying the extracts one by one does not stage the
+        feed again for each of them.
+        """
+        if self._loaded is None:
+            self._loaded = loaded_per_extract(self.staff, self.areas).checkpoint(eager=True)
+        return self._loaded
+
     def current(self) -> DataFrame:
         return self.store.read(self.table, schemas.struct_type(schemas.EMPLOYEES))
 
@@ -159,9 +170,7 @@ class EmployeeLoad:
         """Apply one complete extract (steps 1 to 5, then the soft delete)."""
         ts = F.lit(run_ts).cast("timestamp_ntz")
         extract = self.extract(day)
-        staged = self.staged(day)
-        valid = staged.where(F.size("_errors") == 0)
-        batch = last_per_key(valid, ["id"], "_arrival")
+        batch = self.loaded().where(F.col("snapshot") == F.lit(day))
         state = self.current()
         merged = upsert_by_key(state, batch.select(*EMP_COLUMNS[:-2]), ["id"], EMP_COLUMNS, ts)
         guard = None
