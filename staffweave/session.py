@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    shared_dir(spark)
     return spark
 
 
@@ -27,15 +29,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the folder named by ``spark.checkpoint.dir``; jobs that cut lineage by
     writing a table put it there, so a lost executor never takes state with it.
+    Only a session that runs in one process may leave it unset: it then gets a
+    temporary folder.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get(CHECKPOINT_CONF, None)
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: the jobs need a shared folder for their tables"
-        )
-    return d.rstrip("/")
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
+    if not folder:
+        if not context.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set: the jobs need a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="staffweave-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
