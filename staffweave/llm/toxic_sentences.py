@@ -114,8 +114,6 @@ def fit(bags: list[tuple[int, int, list[list[int]]]], n_features: int, steps: in
     quiet = np.array([n - len(found) for _, n, found in bags], float)
     sentence = np.repeat(np.arange(len(told)), [len(f) for _, f in told])
     feature = np.array([f for _, found in told for f in found], int)
-    share = labels.mean()
-    balance = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(labels)
     value = np.concatenate([[-6.0], np.full(n_features, 0.5)])
     mean, square = np.zeros_like(value), np.zeros_like(value)
     for step in range(1, steps + 1):
@@ -124,7 +122,7 @@ def fit(bags: list[tuple[int, int, list[list[int]]]], n_features: int, steps: in
         log_clean = np.bincount(document, np.log1p(-np.minimum(toxic, 1 - 1e-12)), len(bags)) + quiet * np.log1p(-idle)
         score = np.maximum(-np.expm1(log_clean), 1e-12)
         # Raising a sentence's log-odds by d changes its document's loss by p * (1 - label / score) * d.
-        pull = balance * (1 - labels / score)
+        pull = (1 - labels / score) / len(labels)
         by_sentence = pull[document] * toxic
         slope = np.concatenate([[by_sentence.sum() + (pull * quiet).sum() * idle], np.bincount(feature, by_sentence[sentence], n_features) + penalty * value[1:]])
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
