@@ -30,10 +30,10 @@ from staffweave.llm.tokens import TokenEncoder
 WINDOW = 2048
 END_ID = 1
 #: What a cut costs, in tokens of padding.
-SENTENCE_PRICE = 4
-HARD_PRICE = 32
+SENTENCE_PRICE = 2
+HARD_PRICE = 12
 #: Within a longer sentence, a cut is possible every so many tokens.
-HARD_STEP = 128
+HARD_STEP = 32
 #: Tokens to gather before windows are cut from them.
 STRETCH = 1 << 18
 

@@ -4,49 +4,30 @@ from __future__ import annotations
 
 import base64
 import os
-import re
+from array import array
 
 import numpy as np
 import tiktoken
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_DOUBLE_SPACE = re.compile(r"\s\s")
 
 
-class TokenEncoder(dict):
-    """Encodes texts; remembers the ids of words it has met.
+class TokenEncoder:
+    """Encodes texts to the ids of the vocabulary in ``folder``, by default that of TOKENIZER_DIR.
 
-    A space followed by anything but white space always starts a new token, so a text without
-    two white-space characters in a row can be encoded word by word.  Other texts are encoded as
-    a whole.  The strings of special tokens count as ordinary text.
-
-    ``folder`` holds the vocabulary and defaults to the environment variable TOKENIZER_DIR.
+    The strings of special tokens count as ordinary text.
     """
 
-    def __init__(self, folder: str | None = None, dtype: str = "<u4", remembered: int = 300_000):
-        super().__init__()
+    def __init__(self, folder: str | None = None, dtype: str = "<u4"):
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.dtype = np.dtype(dtype)
         self._bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
-        self._remembered = remembered
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._whole(" " + word)
-        if len(self) < self._remembered:
-            self[word] = ids
-        return ids
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._bpe.encode_ordinary(text), self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, each ``dtype.itemsize`` bytes long."""
-        if _DOUBLE_SPACE.search(text):
-            return self._whole(text)
-        first, *words = text.split(" ")
-        return self._whole(first) + b"".join(map(self.__getitem__, words))
+        return array(self.dtype.char, self._bpe.encode_ordinary(text)).tobytes()
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its token closes a sentence or a line."""
