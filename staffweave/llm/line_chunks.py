@@ -1,10 +1,11 @@
 """Remove runs of lines that other documents hold as well.
 
-A text's lines are hashed, and a rolling hash over each line and the one before it decides where a
-new chunk begins.  As only neighbouring lines decide, a passage is cut in the same places wherever
-it stands, so an insertion above it doesn't hide it.  Chunks of two lines or more that occur more
-than once stay in the document with the smallest key and go everywhere else, after their bytes
-have been compared with those that stay.
+A text's lines are hashed, and a hash rolls over each line and the one before it.  A new chunk
+begins where that hash is lower than at both neighbouring lines, so a chunk has two lines or more,
+and three on average.  As only neighbouring lines decide, a passage is cut in the same places
+wherever it stands, and an insertion above it doesn't hide it.  Chunks that occur more than once
+stay in the document with the smallest key and go everywhere else, after their bytes have been
+compared with those that stay.
 
 Everything is DataFrame operations.  Counting moves only hashes, a chunk that many documents share
 is combined before the shuffle, and joins on it can be split because their sides are stored tables.
@@ -22,9 +23,6 @@ from pyspark.sql import functions as F
 from staffweave import session
 from staffweave.llm.staging import stage
 
-#: One line in so many begins a chunk, on average.
-LINES_PER_CHUNK = 3
-
 
 def _held(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once, even if higher-order functions look into it for each element."""
@@ -38,15 +36,14 @@ def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
     return row.select("row", k.alias("key"), t.alias("text"), F.xxhash64(k, t).alias("id1"), F.hash(t, k).alias("id2"))
 
 
-def _chunked(docs: DataFrame, lines_per_chunk: int) -> DataFrame:
+def _chunked(docs: DataFrame) -> DataFrame:
     """Add ``lines`` and ``chunks``: first line, number of lines and hash of each chunk."""
     lined = _held(docs, "lines", F.split("text", "\n", -1))
     hashed = _held(lined, "hashes", F.expr("transform(lines, x -> xxhash64(x))"))
-    begins = F.expr(
-        "filter(sequence(0, size(lines) - 1), i -> i = 0 or "
-        f"pmod(xxhash64(get(hashes, i - 1), get(hashes, i)), {lines_per_chunk}) = 0)"
-    )
-    return _held(hashed, "begins", begins).withColumn(
+    rolled = _held(hashed, "rolled", F.expr("transform(hashes, (x, i) -> xxhash64(get(hashes, i - 1), x))"))
+    lowest = "get(rolled, i) < get(rolled, i - 1) and get(rolled, i) < get(rolled, i + 1)"
+    begins = F.expr(f"filter(sequence(0, size(lines) - 1), i -> i = 0 or (i > 1 and {lowest}))")
+    return _held(rolled, "begins", begins).withColumn(
         "chunks",
         F.expr(
             "transform(transform(begins, (b, i) -> struct(b as first, coalesce(get(begins, i + 1), size(lines)) - b as n)), "
@@ -55,11 +52,11 @@ def _chunked(docs: DataFrame, lines_per_chunk: int) -> DataFrame:
     )
 
 
-def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the repeated chunks taken out of ``text``; see ``removed_lines`` for their number."""
     rows = _identified(docs, key, text)
     chunks = stage(
-        _chunked(rows.where("text is not null").drop("row"), lines_per_chunk)
+        _chunked(rows.where("text is not null").drop("row"))
         .select("key", "id1", "id2", F.explode("chunks").alias("c"))
         .where("c.n > 1")
         .select("key", "id1", "id2", "c.*"),

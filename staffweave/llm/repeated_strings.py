@@ -17,7 +17,8 @@ Collections are read from sorted shuffle files and dropped when done.  Of a piec
 documents share, only lines that brought new strings are kept for the documents after them.
 
 Texts are UTF-8 bytes; null texts count as empty.  Strings repeated within one document stay, as do
-those of rows that share a key.  Without documents the result is empty.  Keys are longs, not null.
+those of rows that share a key.  Rows without a key are neither searched nor changed.  Without
+documents the result is empty.  Keys are longs.
 """
 
 from __future__ import annotations
@@ -209,14 +210,14 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     """Per document ``key`` and ``left``: its bytes before and removed, the removed spans, and what is left."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").cast("binary").alias("text"))
-    filed = texts.mapInArrow(_file_strings, "piece long, id long, place long")
+    filed = texts.where("id is not null").mapInArrow(_file_strings, "piece long, id long, place long")
     shared = stage(
         filed.repartition(partitions, "piece").sortWithinPartitions("piece", "id").mapInArrow(_shared_by_documents, "id long, piece long, place long"),
         "shared-pieces",
     )
     by_document = shared.groupBy("id").agg(F.collect_list(F.struct("piece", "place")).alias("found"))
     lines = (
-        texts.join(by_document, "id")
+        texts.join(by_document.hint("merge"), "id")
         .select("id", "text", "found.piece", "found.place")
         .mapInArrow(_cut_lines, "piece long, id long, begin long, first int, n int, line binary")
     )
@@ -224,7 +225,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
         lines.repartition(partitions, "piece").sortWithinPartitions("piece", "id").mapInArrow(_find_repeats, "id long, low long, high long"), "repeated-spans"
     )
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    return texts.join(spans, "id", "left").select(
+    return texts.join(spans.hint("merge"), "id", "left").select(
         F.col("id").alias(key), _take_out.asNondeterministic()("text", F.col("spans.low"), F.col("spans.high")).alias("left")
     )
 
