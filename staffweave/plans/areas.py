@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffweave import schemas
+from staffweave.functions.times import run_time
 from staffweave.operators import quarantine as Q
 from staffweave.operators.flatten import flatten_areas
 from staffweave.operators.merge import upsert_by_key
@@ -31,7 +32,7 @@ def sync_areas(
     All units load, active and inactive; values are copied as sent.  The last
     arriving valid row per id wins.  ``_action`` tells inserts from updates.
     """
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = run_time(run_ts)
     cols = schemas.names(schemas.AREAS)[:-2]
     flat = flatten_areas(units.withColumn("_arrival", feeds.arrival_key(*feeds.STAFF_ORDER)), "_arrival")
     valid, bad = Q.split(flat, area_rules(cols), "areas", F.col("id"), cols, ts)

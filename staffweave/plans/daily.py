@@ -3,8 +3,10 @@
 Areas load first (employees need them), then the staff extract with its guarded
 soft delete, then vacations, incidents, contract alerts, the downstream
 personnel sync and the job history, and finally the absence reports, which are
-recomputed whole.  Each result is written as a table of the run's store; the
-run returns one row per written table with its row count.
+recomputed whole.  Each result is written as a table of the run's store, on top
+of what the last run left: alerts keep their sent flags, vacations and personnel
+are upserted, downstream ids stay, and rejected vacations go to the quarantine.
+The run returns one row per written table with its row count.
 """
 
 from __future__ import annotations
@@ -32,15 +34,22 @@ def daily_hr_run(spark: SparkSession, wh: Warehouse, as_of: dt.date = dt.date(20
 
     areas = keep("areas", "areas", wh.areas())
     employees = keep("employees", "employees", wh.employees())
-    vac, vac_bad = loads.sync_vacations(wh.feed("vacation_records"), as_of=as_of, run_ts=run_ts)
+    def last_run(name: str) -> DataFrame | None:
+        return store.read(f"daily_{name}", None) if store.exists(f"daily_{name}") else None
+
+    vac, vac_bad = loads.sync_vacations(wh.feed("vacation_records"), last_run("vacations"), as_of, run_ts)
+    wh.quarantine(vac_bad)
     keep("vacations", "vacations", vac.drop("_action"))
     incidents = keep("incidents", "consolidado_incidencias", wh.incidents())
-    alerts, _ = loads.refresh_contract_alerts(employees, None, as_of)
+    alerts, _ = loads.refresh_contract_alerts(employees, last_run("contract_alerts"), as_of)
     keep("alerts", "contract_alerts", alerts.select(*loads.ALERT_COLUMNS))
-    keys, created = ds.assign_surrogate_keys(ds.distinct_org_dimension(areas), wh.feed("downstream_dims"))
-    keep("downstream", "downstream_dims", wh.feed("downstream_dims").unionByName(created))
+    dims = last_run("downstream_dims")
+    dims = wh.feed("downstream_dims") if dims is None else dims
+    keys, created = ds.assign_surrogate_keys(ds.distinct_org_dimension(areas), dims)
+    keep("downstream", "downstream_dims", dims.unionByName(created))
     ok, _ = ds.remap_personnel_keys(ds.personnel_extract(employees, areas), keys)
-    keep("downstream", "personal", ds.personnel_rows(ok))
+    rows, held = ds.personnel_rows(ok), last_run("personal")
+    keep("downstream", "personal", rows if held is None else ds.upsert_personnel(held, rows))
     newest = wh.feed("staff_records").where(
         F.to_date("extracted_at") == wh.feed("staff_records").agg(F.max(F.to_date("extracted_at"))).collect()[0][0]
     )

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from staffweave import schemas
 from staffweave.functions import cleanse as C
-from staffweave.operators import quarantine as Q
+from staffweave.functions.times import run_time
 from staffweave.operators.flatten import EMPLOYEE_DATE_FIELDS, flatten_employees
 from staffweave.operators.merge import upsert_by_key
 from staffweave.operators.windows import last_per_key, prioritize_active
@@ -168,7 +168,7 @@ class EmployeeLoad:
 
     def apply(self, day: dt.date, run_ts: dt.datetime) -> ExtractRun:
         """Apply one complete extract (steps 1 to 5, then the soft delete)."""
-        ts = F.lit(run_ts).cast("timestamp_ntz")
+        ts = run_time(run_ts)
         extract = self.extract(day)
         batch = self.loaded().where(F.col("snapshot") == F.lit(day))
         state = self.current()
@@ -206,77 +206,6 @@ class EmployeeLoad:
             return self.store.read("__none__", schemas.struct_type(schemas.EMPLOYEES))
         return self.store.read_version(self.table, versions[-1], schemas.struct_type(schemas.EMPLOYEES))
 
-    # -- reports over what the runs wrote -----------------------------------
-    def quarantine(self) -> DataFrame:
-        """Quarantine records of every staged extract of this load."""
-        parts = []
-        for r in self.history():
-            staged = self.staged(r.snapshot)
-            parts.append(
-                staged.where(F.size("_errors") > 0).select(
-                    F.lit(r.run_ts).cast("timestamp_ntz").alias("timestamp"),
-                    F.lit("employees").alias("entidad"),
-                    F.col("id").cast("string").alias("clave"),
-                    F.array_join("_errors", "; ").alias("error"),
-                    F.to_json(
-                        F.struct(
-                            *[
-                                F.col(f"_raw_{c}").alias(c) if c in EMPLOYEE_DATE_FIELDS else F.col(c)
-                                for c in staged.columns
-                                if not c.startswith("_")
-                            ]
-                        )
-                    ).alias("payload"),
-                )
-            )
-        if not parts:
-            return Q.empty(self.staff)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def audit(self) -> DataFrame:
-        """Per applied extract: received, dropped, quarantined, area-nulled, inserted, updated."""
-        parts = []
-        for r in self.history():
-            extract = self.extract(r.snapshot)
-            received = extract.agg(
-                F.count(F.lit(1)).alias("received"),
-                F.count_if(C.clean_text("account_number").isNull()).alias("dropped_no_account"),
-            )
-            staged = self.staged(r.snapshot)
-            valid = staged.where(F.size("_errors") == 0)
-            staged_counts = staged.agg(F.count_if(F.size("_errors") > 0).alias("quarantined"))
-            nulled = (
-                last_per_key(valid, ["id"], "_arrival")
-                .agg(F.count_if("_area_nulled").alias("areas_nulled"))
-            )
-            version = self.spark.read.parquet(self.store.path(self.table, r.table_version))
-            actions = version.agg(
-                F.count_if(F.col("_action") == "insert").alias("inserted"),
-                F.count_if(F.col("_action") == "update").alias("updated"),
-            )
-            row = (
-                received.join(staged_counts, how="left")
-                .join(nulled, how="left")
-                .join(actions, how="left")
-                .select(
-                    F.lit(r.snapshot).alias("snapshot"),
-                    "received",
-                    "dropped_no_account",
-                    "quarantined",
-                    "areas_nulled",
-                    "inserted",
-                    "updated",
-                )
-            )
-            parts.append(row)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
 
 def mark_deleted(table: DataFrame, doomed: DataFrame, run_ts: F.Column) -> DataFrame:
     """Set status 'eliminado' and stamp ``updated_at`` on the doomed ids."""
@@ -363,17 +292,36 @@ def extract_runs(staff: DataFrame) -> DataFrame:
     )
 
 
-def loaded_per_extract(staff: DataFrame, areas: DataFrame, through: dt.date | None = None) -> DataFrame:
-    """The row each extract loads per hire id (steps 1 to 4, then last arrival in the extract).
+def stage_all(staff: DataFrame, areas: DataFrame, through: dt.date | None = None) -> DataFrame:
+    """The staged rows of every extract (up to ``through``), with their run times and errors.
 
-    All extracts are staged in one pass: the prefer-active rule already groups by
-    extract, and the per-extract deduplication is an aggregation on (extract, id).
+    All extracts are staged in one pass: the prefer-active rule already groups by extract.
     """
     rows = staff if through is None else staff.where(feeds.up_to_day(through))
     staged = stage_extract(rows, area_plan.known_area_ids(areas))
-    valid = staged.where(F.size("_errors") == 0)
-    per = last_per_key(valid, ["snapshot", "id"], "_arrival")
-    return per.join(F.broadcast(extract_runs(rows)), "snapshot")
+    return staged.join(F.broadcast(extract_runs(rows)), "snapshot")
+
+
+def last_loaded(staged: DataFrame) -> DataFrame:
+    """The row each extract loads per hire id: its last valid arrival."""
+    return last_per_key(staged.where(F.size("_errors") == 0), ["snapshot", "id"], "_arrival")
+
+
+def loaded_per_extract(staff: DataFrame, areas: DataFrame, through: dt.date | None = None) -> DataFrame:
+    """The row each extract loads per hire id (steps 1 to 4, then last arrival in the extract)."""
+    return last_loaded(stage_all(staff, areas, through))
+
+
+def quarantine_records(staged: DataFrame) -> DataFrame:
+    """The staged rows that break a column rule, with their values as sent."""
+    sent = [F.col(f"_raw_{c}").alias(c) if c in EMPLOYEE_DATE_FIELDS else F.col(c) for c in staged.columns if not c.startswith("_")]
+    return staged.where(F.size("_errors") > 0).select(
+        F.col("_run_ts").alias("timestamp"),
+        F.lit("employees").alias("entidad"),
+        F.col("id").cast("string").alias("clave"),
+        F.array_join("_errors", "; ").alias("error"),
+        F.to_json(F.struct(*sent)).alias("payload"),
+    )
 
 
 def sync_all(staff: DataFrame, areas: DataFrame, through: dt.date | None = None) -> DataFrame:
@@ -386,7 +334,11 @@ def sync_all(staff: DataFrame, areas: DataFrame, through: dt.date | None = None)
     has one row per extraction date, a size fixed by the calendar, so it is
     broadcast.
     """
-    per = loaded_per_extract(staff, areas, through)
+    return table_after(loaded_per_extract(staff, areas, through))
+
+
+def table_after(per: DataFrame) -> DataFrame:
+    """The employees table that the loaded rows of all extracts leave behind."""
     cols = EMP_COLUMNS[:-2]
     final = per.groupBy("id").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), "_arrival").alias("_row"),
@@ -398,14 +350,18 @@ def sync_all(staff: DataFrame, areas: DataFrame, through: dt.date | None = None)
 
 def audit_all(staff: DataFrame, areas: DataFrame) -> DataFrame:
     """Per extract: received, dropped, quarantined, area-nulled, inserted and updated."""
+    return audit_of(staff, stage_all(staff, areas).checkpoint(eager=True))
+
+
+def audit_of(staff: DataFrame, staged: DataFrame) -> DataFrame:
+    """The counters of ``audit_all``, from rows that are staged already."""
     snap = feeds.snapshot()
     received = staff.groupBy(snap.alias("snapshot")).agg(
         F.count(F.lit(1)).alias("received"),
         F.count_if(C.clean_text("account_number").isNull()).alias("dropped_no_account"),
     )
-    staged = stage_extract(staff, area_plan.known_area_ids(areas)).checkpoint(eager=True)
     quarantined = staged.groupBy("snapshot").agg(F.count_if(F.size("_errors") > 0).alias("quarantined"))
-    per = last_per_key(staged.where(F.size("_errors") == 0), ["snapshot", "id"], "_arrival")
+    per = last_loaded(staged)
     first = per.groupBy("id").agg(F.min("snapshot").alias("_first"))
     loads = per.join(first, "id").groupBy("snapshot").agg(
         F.count_if("_area_nulled").alias("areas_nulled"),

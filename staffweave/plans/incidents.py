@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from staffweave import schemas
 from staffweave.functions import cleanse as C
+from staffweave.functions.times import run_time
 from staffweave.operators import quarantine as Q
 from staffweave.operators.dominance import later_contained_max
 from staffweave.operators.flatten import normalize_incidents
@@ -114,7 +115,7 @@ def consolidate(
         "incidents",
         F.col("id"),
         [c for c in known.columns if not c.startswith("_")],
-        F.lit(run_ts).cast("timestamp_ntz"),
+        run_time(run_ts),
     )
     return supersede(valid), bad, skipped, known
 

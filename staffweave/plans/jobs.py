@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from staffweave import schemas
 from staffweave.functions import cleanse as C
+from staffweave.functions.times import run_time
 from staffweave.operators.flatten import (
     explode_settlement_items as _explode_items,
     flatten_employees as _flatten_employees,
@@ -196,7 +197,7 @@ def _soft_delete(wh: Warehouse) -> tuple[DataFrame, DataFrame, dict]:
     guard = emp.evaluate_guard(stored, snap)
     if guard["allowed"] and guard["candidates"] > 0:
         doomed = emp.absent_employees(stored, snap).select(F.col("id").alias("_doomed"), F.lit(True).alias("_deleted"))
-        out = emp.mark_deleted(stored, doomed, F.lit(run_ts).cast("timestamp_ntz"))
+        out = emp.mark_deleted(stored, doomed, run_time(run_ts))
         deleted = out.where("_deleted").select("id", "rut")
         return out.drop("_deleted"), deleted, guard
     return stored, stored.where(F.lit(False)).select("id", "rut"), guard
@@ -413,48 +414,35 @@ def payslip_month_load(
         year, month = pay.previous_month(AS_OF)
     period = pay.period_text(year, month)
     headers = wh.feed("payslip_records").where(F.col("fetch_period") == period)
-    fetch = pay.newest_fetches(headers)
-    stored, bad, _ = pay.month_rows(fetch, wh.feed("payslip_lines"), run_ts)
-    if not fetch.isEmpty():
-        pay.replace_months(wh.store, stored)
-    table = wh.store.read_partitioned("payslips", stored.schema).where(F.col("fetch_period") == period)
-    return pay.headers_of(table).drop("record_id")
-
-
-def _backfill(wh: Warehouse, start: dt.date = dt.date(2019, 1, 1), as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS):
-    """Every month from ``start`` through ``as_of``'s month, loaded in one write."""
-    spark = wh.spark
-    months = pay.month_calendar(spark, start, as_of)
-    headers = wh.feed("payslip_records").join(months.select("fetch_period"), "fetch_period", "left_semi")
-    fetch = pay.newest_fetches(headers)
-    stored, bad, _ = pay.month_rows(fetch, wh.feed("payslip_lines"), run_ts)
-    key = "payslips_backfill"
-    if not wh.store.exists(key):
-        wh.store.write(key, stored)
-        wh.store.write(key + "_quarantine", bad)
-    table = wh.store.read(key, stored.schema)
-    q = wh.store.read(key + "_quarantine", bad.schema)
-    return months, headers, table, q
+    table = pay.load_newest_fetches(wh.store, headers, wh.feed("payslip_lines"), run_ts)
+    return pay.headers_of(table.where(F.col("fetch_period") == period)).drop("record_id")
+
+
+def _payslips(wh: Warehouse, start: dt.date = dt.date(2019, 1, 1), as_of: dt.date = AS_OF) -> tuple[DataFrame, DataFrame]:
+    """(months from ``start`` through that of ``as_of``, their rows in the payslip table)."""
+    months = pay.month_calendar(wh.spark, start, as_of)
+    wanted = F.col("fetch_period").between(f"{start:%Y-%m}", f"{as_of:%Y-%m}")
+    table = pay.load_newest_fetches(wh.store, wh.feed("payslip_records").where(wanted), wh.feed("payslip_lines"), RUN_TS)
+    return months, table.where(wanted)
 
 
 def payslip_backfill(spark: SparkSession, folder: str, start: dt.date = dt.date(2019, 1, 1), as_of: dt.date = AS_OF) -> DataFrame:
     """Per month from ``start``: loaded, empty or failed, with header and item counts."""
-    wh = _wh(spark, folder)
-    months, headers, table, q = _backfill(wh, start, as_of)
-    return pay.backfill_report(spark, headers, table, q, months)
+    months, table = _payslips(_wh(spark, folder), start, as_of)
+    return pay.backfill_report(table, months)
 
 
 def employee_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Gross and net pay per employee and month with area and cost centre."""
     wh = _wh(spark, folder)
-    _, _, table, _ = _backfill(wh)
+    _, table = _payslips(wh)
     return pay.employee_costs(pay.headers_of(table), wh.employees_synced(), wh.areas())
 
 
 def payroll_concept_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly payroll totals per company and pay concept."""
     wh = _wh(spark, folder)
-    _, _, table, _ = _backfill(wh)
+    _, table = _payslips(wh)
     return pay.payroll_concept_totals(table, wh.employees(), wh.areas())
 
 

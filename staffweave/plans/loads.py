@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from staffweave import schemas
 from staffweave.functions import cleanse as C
+from staffweave.functions.times import run_time
 from staffweave.operators import quarantine as Q
 from staffweave.operators.flatten import explode_jobs
 from staffweave.operators.merge import preserved_flag, upsert_by_key
@@ -59,7 +60,7 @@ def validate_vacations(
     raw: DataFrame, run_ts: dt.datetime, keep: tuple[str, ...] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """(typed valid rows with ``_arrival``, quarantine records)."""
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = run_time(run_ts)
     payload = [c for c in VACATION_RAW.fieldNames() if c in raw.columns]
     valid, bad = Q.split(raw, vacation_rules(), "vacations", F.col("id"), payload, ts)
     typed = valid.select(
@@ -89,7 +90,7 @@ def sync_vacations(
     batch = last_per_key(typed, ["id"], "_arrival").drop("_arrival")
     if target is None:
         target = vacations.sparkSession.createDataFrame([], schemas.struct_type(schemas.VACATIONS))
-    merged = upsert_by_key(target, batch, ["id"], VACATION_COLUMNS, F.lit(run_ts).cast("timestamp_ntz"))
+    merged = upsert_by_key(target, batch, ["id"], VACATION_COLUMNS, run_time(run_ts))
     return merged, bad
 
 
@@ -127,7 +128,7 @@ def replay_quarantine(
     ).distinct()
     batch_rows = last_per_key(typed, ["id"], "_arrival").drop("_arrival", "timestamp", "clave")
     merged = upsert_by_key(
-        table, batch_rows.select(*VACATION_COLUMNS[:-2]), ["id"], VACATION_COLUMNS, F.lit(run_ts).cast("timestamp_ntz")
+        table, batch_rows.select(*VACATION_COLUMNS[:-2]), ["id"], VACATION_COLUMNS, run_time(run_ts)
     ).drop("_action")
     hit = (
         (quarantine["entidad"] == F.lit(entity))
@@ -178,7 +179,7 @@ def sync_selection_processes(
     """
     if requests.isEmpty():
         return None, Q.empty(requests)
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = run_time(run_ts)
     flat = flatten_selection_processes(requests)
     rules = Q.not_null_rules(["id_proceso"]) + [
         Q.Rule(f"{c} longer than 255", C.too_long(f"_raw_{c}", 255)) for c in ("name", "workday", "status")
@@ -233,7 +234,7 @@ JOB_COLUMNS = schemas.names(schemas.JOB_HISTORY)
 
 
 def job_history_rows(remapped: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = run_time(run_ts)
     return remapped.select(
         "job_id",
         F.col("owner_id").alias("person_id"),
@@ -339,7 +340,7 @@ def refresh_contract_alerts(
         "boss_of_boss_name",
         "boss_of_boss_email",
     )
-    ts = F.lit(midnight(as_of)).cast("timestamp_ntz")
+    ts = run_time(midnight(as_of))
     merged = upsert_by_key(
         prior,
         alerts,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffweave import schemas
+from staffweave.functions.times import run_time
 from staffweave.operators import quarantine as Q
 from staffweave.operators.flatten import ITEM_COLUMNS, explode_settlement_items, flatten_settlements
 
@@ -53,7 +54,7 @@ def split_wrong_period(checked: DataFrame, run_ts: dt.datetime) -> tuple[DataFra
     shared folder once instead of being parsed again for each use.
     """
     payload = ["record_id", "fetch_period", "liquidacion_id", "employee_id", "rut", "anio", "mes", "raw_payload"]
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = run_time(run_ts)
     good = checked.where(F.size("_errors") == 0).drop("_errors")
     bad = checked.where(F.size("_errors") > 0).select(
         ts.alias("timestamp"),
@@ -68,24 +69,40 @@ def split_wrong_period(checked: DataFrame, run_ts: dt.datetime) -> tuple[DataFra
 def month_rows(
     headers: DataFrame, lines: DataFrame, run_ts: dt.datetime
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(stored month rows, header and item, quarantined headers, quarantined items).
+    """(stored month rows, quarantined headers, quarantined items).
 
     ``headers`` must already be restricted to the fetches to load.  Item rows
-    carry their header's requested month, period and employee.
+    carry their header's requested month, period and employee.  Each fetched
+    month also has one row of kind 'fetch' with the fetch's time and the number
+    of headers it lost to quarantine, so that a month is replaced even by a fetch
+    without a single valid header.
     """
     flat = flatten_settlements(headers, "fetch_period", "extracted_at")
     checked = Q.with_errors(flat, [wrong_period_rule()]).checkpoint(eager=True)
     good, bad = split_wrong_period(checked, run_ts)
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = run_time(run_ts)
     head = good.select(
         F.lit("header").alias("kind"), *[F.col(c) for c in good.columns], ts.alias("created_at")
     )
     items = explode_settlement_items(good.select("record_id", "liquidacion_id", "employee_id", "rut", "fetch_period", "anio", "mes"), lines, ("fetch_period", "anio", "mes"))
     item_rows = items.select(F.lit("item").alias("kind"), *[F.col(c) for c in items.columns], ts.alias("created_at"))
-    stored = head.unionByName(item_rows, allowMissingColumns=True)
-    bad_items = explode_settlement_items(
+    fetches = checked.groupBy("fetch_period").agg(
+        F.lit("fetch").alias("kind"),
+        F.max("extracted_at").alias("extracted_at"),
+        F.count_if(F.size("_errors") > 0).alias("quarantined"),
+        F.first(ts).alias("created_at"),
+    )
+    stored = head.unionByName(item_rows, allowMissingColumns=True).unionByName(fetches, allowMissingColumns=True)
+    wrong = explode_settlement_items(
         headers.join(bad.select(F.col("clave").cast("long").alias("record_id")), "record_id", "left_semi"), lines
     )
+    bad_items = wrong.select(
+        ts.alias("timestamp"),
+        F.lit("settlement_items").alias("entidad"),
+        F.col("record_id").cast("string").alias("clave"),
+        F.lit("header is quarantined").alias("error"),
+        F.to_json(F.struct(*wrong.columns)).alias("payload"),
+    )
     return stored, bad, bad_items
 
 
@@ -102,6 +119,25 @@ def replace_months(store, stored: DataFrame) -> None:
     store.replace_partitions("payslips", stored, ["fetch_period"])
 
 
+def load_newest_fetches(store, headers: DataFrame, lines: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Bring the payslip table up to the newest fetch of every month in ``headers``; returns the table.
+
+    Months whose newest fetch is in force already are not read again.  Headers of
+    another period and their items go to the quarantine.
+    """
+    schema = month_rows(headers.limit(0), lines.limit(0), run_ts)[0].schema
+    held = store.read_partitioned("payslips", schema).where("kind = 'fetch'").select("fetch_period", F.col("extracted_at").alias("_held"))
+    newest = headers.groupBy("fetch_period").agg(F.max("extracted_at").alias("_newest"))
+    due = newest.join(held, "fetch_period", "left").where("_held is null or _newest > _held").select("fetch_period")
+    periods = [row["fetch_period"] for row in due.collect()]  # bounded by the calendar
+    if periods:
+        fetch = newest_fetches(headers.where(F.col("fetch_period").isin(periods)))
+        stored, bad, bad_items = month_rows(fetch, lines, run_ts)
+        store.append("quarantine", bad.unionByName(bad_items))
+        replace_months(store, stored)
+    return store.read_partitioned("payslips", schema)
+
+
 def month_calendar(spark, start: dt.date, end: dt.date) -> DataFrame:
     """One row per month from ``start`` through ``end``, generated by Spark."""
     return spark.range(1).select(
@@ -111,28 +147,16 @@ def month_calendar(spark, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
-def backfill_report(spark, headers: DataFrame, stored: DataFrame, bad: DataFrame, months: DataFrame) -> DataFrame:
+def backfill_report(stored: DataFrame, months: DataFrame) -> DataFrame:
     """Per month: 'ok' with loaded headers, 'empty' with no fetch, 'error' when all were quarantined."""
-    fetched = headers.groupBy("fetch_period").agg(F.count(F.lit(1)).alias("_rows"))
     loaded = stored.groupBy("fetch_period").agg(
-        F.count_if(F.col("kind") == "header").alias("headers"), F.count_if(F.col("kind") == "item").alias("items")
-    )
-    q = bad.select(F.get_json_object("payload", "$.fetch_period").alias("fetch_period")).groupBy("fetch_period").agg(
-        F.count(F.lit(1)).alias("quarantined")
-    )
-    j = months.join(fetched, "fetch_period", "left").join(loaded, "fetch_period", "left").join(q, "fetch_period", "left")
-    status = (
-        F.when(F.coalesce("headers", F.lit(0)) > 0, "ok")
-        .when(F.col("_rows").isNull(), "empty")
-        .otherwise("error")
+        F.count_if(F.col("kind") == "header").alias("headers"),
+        F.count_if(F.col("kind") == "item").alias("items"),
+        F.sum("quarantined").alias("quarantined"),
     )
-    return j.select(
-        "anio",
-        "mes",
-        status.alias("status"),
-        F.coalesce("headers", F.lit(0)).cast("long").alias("headers"),
-        F.coalesce("items", F.lit(0)).cast("long").alias("items"),
-        F.coalesce("quarantined", F.lit(0)).cast("long").alias("quarantined"),
+    status = F.when(F.col("headers") > 0, "ok").when(F.col("headers").isNull(), "empty").otherwise("error")
+    return months.join(loaded, "fetch_period", "left").select(
+        "anio", "mes", status.alias("status"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("headers", "items", "quarantined")]
     )
 
 

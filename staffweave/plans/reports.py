@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffweave.functions import cleanse as C
+from staffweave.functions.times import run_time
 from staffweave.operators.windows import is_active_loose, prefer_active_then_highest
 
 DEFAULT_AS_OF = dt.date(2026, 12, 22)
@@ -15,7 +16,7 @@ KPI_START = dt.date(2019, 1, 1)
 
 
 def midnight(d: dt.date) -> Column:
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+    return run_time(dt.datetime(d.year, d.month, d.day))
 
 
 # -- absenteeism per person ---------------------------------------------------------

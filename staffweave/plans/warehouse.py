@@ -2,15 +2,14 @@
 
 The daily run lands each feed into its table once; every report reads the
 tables, as a data team's dashboards read the warehouse.  ``Warehouse`` builds a
-table the first time it is asked for, writes it to the store (which also cuts
-the lineage) and serves the written copy afterwards.  One warehouse exists per
-Spark application and landing folder.
+table when it is asked for, writes it to the store (which also cuts the lineage)
+and serves the written copy until the files in the landing folder change.  One
+warehouse exists per Spark application and landing folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +30,28 @@ class Warehouse:
         self.spark = session.prepare(spark)
         self.folder = folder
         self.store = TableStore(spark, root or session.new_workspace(spark, "warehouse"))
-        self.info: dict[str, object] = {}
+        self.landed = self._landed_files()
+
+    def _landed_files(self) -> str:
+        """A fingerprint of the landing folder: names, sizes and times of its files."""
+        paths = [f"{self.folder.rstrip('/')}/{name}.parquet" for name in feeds.FEED_TABLES]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        n, mixed = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+        return f"{n}:{mixed}"
+
+    def refresh(self) -> None:
+        """Look at the landing folder again; tables built from older files are rebuilt when next read."""
+        self.landed = self._landed_files()
+
+    def _is_current(self, name: str) -> bool:
+        return self.store.exists(name) and self.store.tag(name) == self.landed
 
     def feed(self, name: str) -> DataFrame:
         return feeds.read(self.spark, self.folder, name)
 
     def _cached(self, name: str, build) -> DataFrame:
-        if not self.store.exists(name):
-            self.store.write(name, build())
+        if not self._is_current(name):
+            self.store.write(name, build(), self.landed)
         return self.store.read(name) if name in schemas.STORED_TABLES else self.store.read(name, None)
 
     # -- side effects of the loads -----------------------------------------
@@ -56,7 +69,6 @@ class Warehouse:
         rows = [(job, k, int(v)) for k, v in counts.items()]
         df = self.spark.createDataFrame(rows, "job string, counter string, value bigint")
         self.store.append("job_counts", df)
-        self.info.setdefault(job, {}).update(counts)
         return counts
 
     # -- landed tables ----------------------------------------------------
@@ -66,13 +78,13 @@ class Warehouse:
             self.quarantine(bad)
             return merged
 
-        if not self.store.exists("areas"):
+        if not self._is_current("areas"):
             table = self.store.write("areas_load", build())
             actions = table.groupBy().agg(
                 F.count_if(F.col("_action") == "insert").alias("i"), F.count_if(F.col("_action") == "update").alias("u")
             ).collect()[0]
             self.record("area_sync", inserted=actions["i"], updated=actions["u"])
-            self.store.write("areas", table.drop("_action"))
+            self.store.write("areas", table.drop("_action"), self.landed)
         return self.store.read("areas")
 
     def employee_load(self, soft_delete: bool) -> emp.EmployeeLoad:
@@ -82,10 +94,20 @@ class Warehouse:
         )
 
     def employees_synced(self) -> DataFrame:
-        """employee_sync over every extract (no soft deletes), in one pass."""
-        return self._cached(
-            "employees_synced", lambda: emp.sync_all(self.feed("staff_records"), self.areas())
-        ).select(*emp.EMP_COLUMNS)
+        """employee_sync over every extract (no soft deletes), in one pass.
+
+        Rows that break a column rule are quarantined, and ``employee_load_audit``
+        gets what became of each extract's rows.
+        """
+
+        def build():
+            staff = self.feed("staff_records")
+            staged = emp.stage_all(staff, self.areas()).checkpoint(eager=True)
+            self.quarantine(emp.quarantine_records(staged))
+            self.store.write("employee_load_audit", emp.audit_of(staff, staged))
+            return emp.table_after(emp.last_loaded(staged))
+
+        return self._cached("employees_synced", build).select(*emp.EMP_COLUMNS)
 
     def employees_through(self, day) -> DataFrame:
         """employee_sync over the extracts up to ``day``."""
@@ -109,12 +131,12 @@ class Warehouse:
         Rule breakers are quarantined, and the rows skipped for an unknown
         employee and the versions superseded are counted.
         """
-        if not self.store.exists("incidents_consolidated"):
-            table, bad, skipped, known = inc.consolidate(
-                self.feed("absence_records"), self.employees_synced().select("id"), DEFAULT_RUN_TS
-            )
+        if not self._is_current("incidents_consolidated"):
+            # Soft deletes mark employees but keep their rows, so both employee tables know the same ids.
+            staff = self.employees() if self.store.exists("employees") else self.employees_synced()
+            table, bad, skipped, known = inc.consolidate(self.feed("absence_records"), staff.select("id"), DEFAULT_RUN_TS)
             self.quarantine(bad)
-            table = self.store.write("incidents_consolidated", table)
+            table = self.store.write("incidents_consolidated", table, self.landed)
             self.record(
                 "incident_sync",
                 skipped_unknown_employee=skipped.count(),
@@ -132,12 +154,12 @@ _OPEN: dict[tuple[str, str], Warehouse] = {}
 
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse of ``folder`` in this Spark application (created on first use)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
-    wh = _OPEN.get(key)
-    if wh is None:
-        wh = Warehouse(spark, folder)
-        _OPEN[key] = wh
-    return wh
+    key = (spark.sparkContext.applicationId, folder)
+    if key in _OPEN:
+        _OPEN[key].refresh()
+    else:
+        _OPEN[key] = Warehouse(spark, folder)
+    return _OPEN[key]
 
 
 def forget_warehouses() -> None:

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffweave.functions.times import instant
+
 FEED_TABLES = (
     "staff_records",
     "absence_records",
@@ -42,13 +44,13 @@ def snapshot(ts: str | Column = "extracted_at") -> Column:
 def on_day(day, ts: str = "extracted_at") -> Column:
     """Rows extracted on the UTC date ``day``, as a range the Parquet reader can push down."""
     start = dt.datetime(day.year, day.month, day.day)
-    return (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(start + dt.timedelta(days=1)))
+    return (F.col(ts) >= instant(start)) & (F.col(ts) < instant(start + dt.timedelta(days=1)))
 
 
 def up_to_day(day, ts: str = "extracted_at") -> Column:
     """Rows extracted on or before the UTC date ``day`` (pushable range)."""
     end = dt.datetime(day.year, day.month, day.day) + dt.timedelta(days=1)
-    return F.col(ts) < F.lit(end)
+    return F.col(ts) < instant(end)
 
 
 def feed_rank(feed: str | Column = "feed") -> Column:

@@ -137,10 +137,13 @@ class TableStore:
         self._load_log()[name] = (v, tag, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def append(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
-        """Write a new version holding the current rows plus ``df``."""
-        current = self.read(name, df.schema)
-        return self.write(name, current.unionByName(df), tag)
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to a table that only grows, as new files beside the old ones."""
+        df.write.mode("append").parquet(f"{self.root}/{name}")
+
+    def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
+        """All rows ever appended to ``name``."""
+        return self.read_partitioned(name, schema)
 
     # -- partitioned facts ------------------------------------------------
     def partitioned_path(self, name: str) -> str:

@@ -25,8 +25,8 @@ def land_extracts(staff: DataFrame, root: str) -> None:
 
 def employee_batch(spark: SparkSession, store: TableStore, areas: DataFrame, root: str, schema):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        units = landing.pending_units(spark, root, batch, store.tag("employees"))
-        if not units:
+        units, newest = landing.pending_units(spark, root, batch, store.tag("employees"))
+        if newest is None:
             return
         rows = landing.unit_rows(spark, root, units, schema)
         EmployeeLoad(spark, store, rows, areas, soft_delete=True).run()

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffweave.functions.times import run_time
 from staffweave.operators import quarantine as Q
 from staffweave.plans import incidents as inc
 from staffweave.sources import feeds
@@ -32,11 +33,11 @@ def land_runs(absences: DataFrame, root: str) -> None:
 
 def incident_batch(spark: SparkSession, store: TableStore, employee_ids: DataFrame, root: str, schema):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        units = landing.pending_units(spark, root, batch, store.tag(STATE))
-        if not units:
+        units, newest = landing.pending_units(spark, root, batch, store.tag(STATE))
+        if newest is None:
             return
         rows = landing.unit_rows(spark, root, units, schema)
-        run_ts = dt.datetime.fromisoformat(units[-1])
+        run_ts = dt.datetime.fromisoformat(newest)
         flagged = inc.mark_known(inc.normalized(rows), employee_ids)
         known = flagged.where("known").drop("known")
         valid, bad = Q.split(
@@ -45,13 +46,13 @@ def incident_batch(spark: SparkSession, store: TableStore, employee_ids: DataFra
             "incidents",
             F.col("id"),
             [c for c in known.columns if not c.startswith("_")],
-            F.lit(run_ts).cast("timestamp_ntz"),
+            run_time(run_ts),
         )
         prior = store.read(STATE, None) if store.exists(STATE) else None
         survivors = inc.supersede(valid, prior)
         if not bad.isEmpty():
-            store.append("quarantine", bad, units[-1])
-        store.write(STATE, survivors, units[-1])
+            store.append("quarantine", bad)
+        store.write(STATE, survivors, newest)
 
     return apply
 

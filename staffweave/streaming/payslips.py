@@ -33,9 +33,10 @@ def land_fetches(headers: DataFrame, root: str) -> None:
 
 def payslip_batch(spark: SparkSession, store: TableStore, lines: DataFrame, root: str, schema, run_ts):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        units = sorted(r["unit"] for r in batch.select("unit").distinct().collect())
-        if not units:
+        last = batch.agg(F.max("unit")).collect()[0][0]
+        if last is None:
             return
+        units = landing.landed_units(spark, root).join(batch.select("unit"), "unit", "left_semi")
         rows = landing.unit_rows(spark, root, units, schema)
         newest = pay.newest_fetches(rows)
         state = store.read(STATE, None) if store.exists(STATE) else None
@@ -46,7 +47,8 @@ def payslip_batch(spark: SparkSession, store: TableStore, lines: DataFrame, root
             ).drop("_p", "_held")
         if newest.isEmpty():
             return
-        stored, _, _ = pay.month_rows(newest, lines, run_ts)
+        stored, bad, bad_items = pay.month_rows(newest, lines, run_ts)
+        store.append("quarantine", bad.unionByName(bad_items))
         stored = store.write("payslip_batch", stored)
         pay.replace_months(store, stored)
         counts = stored.groupBy("fetch_period").agg(
@@ -64,7 +66,7 @@ def payslip_batch(spark: SparkSession, store: TableStore, lines: DataFrame, root
             merged = update
         else:
             merged = state.join(update.select("fetch_period"), "fetch_period", "left_anti").unionByName(update)
-        store.write(STATE, merged, units[-1])
+        store.write(STATE, merged, last)
 
     return apply
 

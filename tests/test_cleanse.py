@@ -49,10 +49,8 @@ def test_timestamps(spark):
 
 
 def test_national_id(spark):
-    # Dots, padding, a lone dash, empty text and null.
-    vals = ["12.345.678-9", " 12345678-9 ", "-", "", None]
-    assert one_col(spark, vals, C.normalize_national_id) == ["12345678-9", "12345678-9", None, None, None]
-    assert one_col(spark, ["12.345.678-K", "12 345 678-k"], C.normalize_national_id) == ["12345678-k", "12345678-k"]
+    raw_and_key = {"7.004.215-K": "7004215-k", "  7004215-k\t": "7004215-k", "7 004 215 - k": "7004215-k", "19.3-0": "193-0", ".": None, " - ": None, None: None}
+    assert one_col(spark, list(raw_and_key), C.normalize_national_id) == list(raw_and_key.values())
 
 
 def test_inclusive_days(spark):

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from staffweave import schemas
 from staffweave.plans import areas as area_plan
 from staffweave.plans import employees as emp
+from staffweave.plans.warehouse import Warehouse
 from staffweave.session import new_workspace
 from staffweave.sources import feeds
 from staffweave.sources.store import TableStore
@@ -24,7 +26,6 @@ def test_set_form_equals_sequential(spark, data_root, folder):
     load = emp.EmployeeLoad(spark, store, staff, areas, soft_delete=False, table="employees_seq")
     sequential = load.run().select(*emp.EMP_COLUMNS)
     assert rows(emp.sync_all(staff, areas).select(*emp.EMP_COLUMNS)) == rows(sequential)
-    assert rows(emp.audit_all(staff, areas)) == rows(load.audit())
     days = [d for d, _ in load.extracts()]
     if len(days) > 1:
         assert rows(emp.sync_all(staff, areas, days[-2]).select(*emp.EMP_COLUMNS)) == rows(load.as_of_extract(days[-2]))
@@ -42,3 +43,16 @@ def test_soft_delete_marks_only_absentees(spark, data_root):
     assert set(a) == set(b)
     changed = {i for i in a if a[i] != b[i]}
     assert all(a[i] == "eliminado" for i in changed)
+
+
+def test_every_staff_row_is_accounted_for(spark, data_root):
+    wh = Warehouse(spark, f"{data_root}/odd")
+    staff = wh.feed("staff_records")
+    loaded = wh.employees_synced()
+    audit = wh.store.read("employee_load_audit", None).collect()
+    assert sum(r.received for r in audit) == staff.count()
+    held = wh.store.read_appended("quarantine", schemas.struct_type(schemas.QUARANTINE)).where("entidad = 'employees'")
+    assert held.count() == sum(r.quarantined for r in audit) > 0
+    assert sum(r.inserted for r in audit) == loaded.count()
+    wh.employees_synced()
+    assert held.count() == sum(r.quarantined for r in audit)

@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from staffweave import schemas
+from staffweave.plans import jobs
 from staffweave.plans import payroll as pay
 from staffweave.session import new_workspace
 from staffweave.sources import feeds
@@ -30,7 +32,7 @@ def test_month_replace_is_isolated_and_quarantines_wrong_periods(spark, data_roo
     after = {r.fetch_period: r.n for r in store.read_partitioned("payslips", stored.schema).groupBy("fetch_period").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert after[month] == 1
     assert {k: v for k, v in after.items() if k != month} == {k: v for k, v in before.items() if k != month}
-    wrong = stored.where(F.format_string("%04d-%02d", "anio", "mes") != F.col("fetch_period")).count()
+    wrong = stored.where("kind != 'fetch'").where(F.format_string("%04d-%02d", "anio", "mes") != F.col("fetch_period")).count()
     assert wrong == 0
     assert bad.count() >= 0
 
@@ -38,3 +40,39 @@ def test_month_replace_is_isolated_and_quarantines_wrong_periods(spark, data_roo
 def test_previous_month_rolls_january_back():
     assert pay.previous_month(dt.date(2027, 1, 15)) == (2026, 12)
     assert pay.previous_month(dt.date(2026, 12, 22)) == (2026, 11)
+
+
+def fetch(spark, like, rows):
+    """Payslip headers made up for a test: record id, month they are of, month requested, time of the fetch."""
+    made = [{"record_id": r, "liquidacion_id": r, "employee_id": 5, "rut": "5-5", "year": of[:4], "month": of[5:], "fetch_period": asked, "extracted_at": at} for r, of, asked, at in rows]
+    return spark.createDataFrame([tuple(m.get(f.name) for f in like.schema.fields) for m in made], like.schema)
+
+
+def test_a_fetch_of_another_month_empties_the_month(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    like, lines = feeds.read(spark, folder, "payslip_records"), feeds.read(spark, folder, "payslip_lines")
+    items = spark.createDataFrame([tuple({"record_id": r, "line_no": 1, "amount": "7"}.get(f.name) for f in lines.schema.fields) for r in (1, 2, 3, 4)], lines.schema)
+    store = TableStore(spark, new_workspace(spark, "test-pay"))
+    day = [dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc) for d in (1, 5, 20)]
+    first = [(1, "2026-01", "2026-01", day[0]), (2, "2026-02", "2026-02", day[0])]
+    run_ts = dt.datetime(2026, 12, 22)
+
+    def kinds(rows):
+        table = pay.load_newest_fetches(store, fetch(spark, like, rows), items, run_ts)
+        return sorted((r.fetch_period, r.kind, r.record_id) for r in table.where("kind != 'fetch'").collect())
+
+    january = [("2026-01", "header", 1), ("2026-01", "item", 1)]
+    assert kinds(first) == january + [("2026-02", "header", 2), ("2026-02", "item", 2)]
+    assert kinds([*first, (3, "2026-01", "2026-02", day[1])]) == january
+    held = store.read_appended("quarantine", schemas.struct_type(schemas.QUARANTINE))
+    assert sorted((r.entidad, r.clave) for r in held.collect()) == [("settlement_items", "3"), ("settlements", "3")]
+    report = pay.backfill_report(store.read_partitioned("payslips", pay.month_rows(like.limit(0), lines, run_ts)[0].schema), pay.month_calendar(spark, dt.date(2026, 1, 9), dt.date(2026, 3, 9)))
+    assert sorted(map(tuple, report.collect())) == [(2026, 1, "ok", 1, 1, 0), (2026, 2, "error", 0, 0, 1), (2026, 3, "empty", 0, 0, 0)]
+
+
+def test_each_backfill_obeys_its_range(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    short = jobs.payslip_backfill(spark, folder, dt.date(2026, 9, 1), dt.date(2026, 10, 1)).collect()
+    longer = jobs.payslip_backfill(spark, folder, dt.date(2026, 7, 1), dt.date(2026, 10, 1)).collect()
+    assert sorted((r.anio, r.mes) for r in short) == [(2026, 9), (2026, 10)]
+    assert sorted((r.mes, r.status) for r in longer) == [(m, "ok") for m in (7, 8, 9, 10)]

@@ -1,59 +1,44 @@
-"""Absent-employee detection and the deletion guard, on five classic soft-delete cases."""
+"""Which stored employees a staff extract leaves out, and when they may be marked as deleted."""
 
 from __future__ import annotations
 
-from staffweave.plans import employees as emp
-
-
-def stored(spark, rows):
-    return spark.createDataFrame([(i, r, "activo") for i, r in rows], "id bigint, rut string, status string")
+import pytest
 
-
-def snapshot(spark, rows):
-    return spark.createDataFrame(rows, "id bigint, rut string")
+from staffweave.plans import employees as emp
 
 
-def absent(spark, st, sn):
-    return sorted((r.id, r.rut) for r in emp.absent_employees(stored(spark, st), snapshot(spark, sn)).collect())
+def table(spark, rows):
+    return spark.createDataFrame(rows, "id bigint, rut string, status string")
 
 
-def test_one_of_five_absent(spark):
-    st = [(i, f"{i}.111.111-1") for i in range(1, 6)]
-    sn = [(i, f"{i}111111-1") for i in range(1, 5)]
-    assert absent(spark, st, sn) == [(5, "5.111.111-1")]
-    g = emp.evaluate_guard(stored(spark, st), snapshot(spark, sn))
-    assert g["allowed"] and g["candidates"] == 1 and g["population"] == 5
+def absent_ids(spark, stored, extract):
+    return sorted(r.id for r in emp.absent_employees(table(spark, stored), table(spark, extract)).collect())
 
 
-def test_new_id_same_rut_is_kept(spark):
-    # Padded with other live rows so the guard alone could not explain the result.
-    st = [(100, "12.345.678-9")] + [(i, f"{i}-1") for i in range(1, 10)]
-    sn = [(999, "12345678-9")] + [(i, f"{i}-1") for i in range(1, 10)]
-    assert absent(spark, st, sn) == []
+def test_a_rehire_counts_as_present_for_all_her_hires(spark):
+    stored = [(41, "8.330.127-4", "inactivo"), (57, "8330127-4", "activo"), (58, "15.902.006-K", "activo")]
+    assert absent_ids(spark, stored, [(73, " 8330127-4", "activo")]) == [58]
 
 
-def test_ninety_percent_trips_guard(spark):
-    st = [(i, f"{i}-0") for i in range(1, 11)]
-    g = emp.evaluate_guard(stored(spark, st), snapshot(spark, [(1, "1-0")]))
-    assert g["candidates"] == 9 and not g["allowed"]
+def test_without_a_national_id_only_the_hire_id_counts(spark):
+    stored = [(41, None, "activo"), (42, "-", "activo"), (43, None, "activo")]
+    assert absent_ids(spark, stored, [(43, "1-9", "activo"), (99, None, "activo")]) == [41, 42]
 
 
-def test_empty_snapshot_changes_nothing(spark):
-    g = emp.evaluate_guard(stored(spark, [(1, "1-1")]), snapshot(spark, []))
-    assert g["snapshot_rows"] == 0 and not g["allowed"]
+def test_deleted_rows_and_rows_without_status_are_no_candidates(spark):
+    stored = [(1, "101-1", "eliminado"), (2, "102-2", None), (3, "103-3", "licencia")]
+    assert absent_ids(spark, stored, []) == [3]
 
 
-def test_exactly_thirty_percent_proceeds():
-    assert emp.decide({"population": 10, "candidates": 3, "snapshot_rows": 7})["allowed"]
-    assert not emp.decide({"population": 10, "candidates": 4, "snapshot_rows": 6})["allowed"]
-    assert emp.decide({"population": 0, "candidates": 0, "snapshot_rows": 1})["ratio"] is None
+@pytest.mark.parametrize(
+    "population, candidates, rows, allowed",
+    [(1000, 299, 701, True), (1000, 300, 700, True), (1000, 301, 699, False), (7, 2, 5, True), (7, 3, 4, False), (25, 0, 0, False), (0, 0, 3, True)],
+)
+def test_share_that_blocks_the_deletion(population, candidates, rows, allowed):
+    assert emp.decide({"population": population, "candidates": candidates, "snapshot_rows": rows})["allowed"] is allowed
 
 
-def test_null_status_and_null_rut(spark):
-    st = spark.createDataFrame(
-        [(1, None, "activo"), (2, "2-2", None), (3, "3-3", "eliminado"), (4, "4-4", "activo")],
-        "id bigint, rut string, status string",
-    )
-    sn = snapshot(spark, [(9, None), (4, "4-4")])
-    got = sorted(r.id for r in emp.absent_employees(st, sn).collect())
-    assert got == [1]
+def test_guard_counts_what_it_decides_on(spark):
+    stored = [(i, f"{i}-5", "activo") for i in range(300, 340)]
+    guard = emp.evaluate_guard(table(spark, stored), table(spark, stored[11:]))
+    assert (guard["population"], guard["candidates"], guard["snapshot_rows"], guard["allowed"]) == (40, 11, 29, True)
