@@ -208,6 +208,7 @@ def employee_soft_delete(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     out, deleted, guard = _soft_delete(wh)
     wh.record("employee_soft_delete", allowed=guard["allowed"], candidates=guard["candidates"])
+    wh.publish("deleted_employees", deleted)
     return wh.publish("employees_after_soft_delete", out.select(*emp.EMP_COLUMNS))
 
 
@@ -330,10 +331,10 @@ def boss_chain(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def contract_alert_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The contract_alerts table refreshed from the employees table."""
+def contract_alert_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, prior: DataFrame | None = None) -> DataFrame:
+    """The contract_alerts table refreshed from the employees table, on top of ``prior`` or the stored alerts."""
     wh = _wh(spark, folder)
-    prior = wh.store.read("contract_alerts")
+    prior = wh.store.read("contract_alerts") if prior is None else prior
     kept, removed = loads.refresh_contract_alerts(wh.employees_synced(), prior, as_of)
     wh.record("contract_alert_refresh", orphans_removed=removed.count())
     return wh.publish("contract_alerts", kept.select(*loads.ALERT_COLUMNS))

@@ -111,13 +111,8 @@ def _period_step(grain: str) -> Column:
     return F.expr("interval 1 month") if grain == "month" else F.expr("interval 7 days")
 
 
-def staffed_periods(employees: DataFrame, areas: DataFrame, start: dt.date, end: dt.date, grain: str) -> DataFrame:
-    """(period, area, employee_id) for employees whose interval meets the period.
-
-    Each employee is expanded into the periods its interval meets, clipped to the
-    report range, with ``sequence``: rows grow with employees times periods and
-    no pair of tables is compared.
-    """
+def staffed_intervals(employees: DataFrame, areas: DataFrame, start: dt.date, end: dt.date, grain: str) -> DataFrame:
+    """(employee_id, area, first, last): the periods that each employee's interval meets, within the range."""
     first = _period_start(F.lit(start), grain)
     last = _period_start(F.lit(end), grain)
     e = employees.where(F.col("active_since").isNotNull()).join(
@@ -125,11 +120,18 @@ def staffed_periods(employees: DataFrame, areas: DataFrame, start: dt.date, end:
     )
     lo = F.greatest(_period_start(F.col("active_since"), grain), first)
     hi = F.least(_period_start(F.coalesce(F.col("active_until"), F.lit(end)), grain), last)
-    return e.where(lo <= hi).select(
-        F.explode(F.sequence(lo, hi, _period_step(grain))).alias("period"),
-        "area",
-        F.col("id").alias("employee_id"),
-    )
+    return e.where(lo <= hi).select(F.col("id").alias("employee_id"), "area", lo.alias("first"), hi.alias("last"))
+
+
+def headcount(staffed: DataFrame, grain: str) -> DataFrame:
+    """Employees per period and area; the expansion into periods is counted before it is shuffled."""
+    periods = staffed.select("area", F.explode(F.sequence("first", "last", _period_step(grain))).alias("period"))
+    return periods.groupBy("period", "area").agg(F.count(F.lit(1)).cast("int").alias("headcount"))
+
+
+def in_staffed_period(absent: DataFrame, staffed: DataFrame) -> DataFrame:
+    """Rows of (employee_id, period, ...) in which the employee is part of the headcount, with the area."""
+    return absent.join(staffed, "employee_id").where(F.col("period").between(F.col("first"), F.col("last")))
 
 
 def absent_days(incidents: DataFrame, cal: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -164,14 +166,14 @@ def _kpi(
     working_per_period = cal.groupBy(F.col(pcol).alias("period")).agg(
         F.count_if("working").cast("int").alias("working_days")
     )
-    staffed = staffed_periods(employees, areas, start, end, grain)
+    staffed = staffed_intervals(employees, areas, start, end, grain)
     lost = absent_days(incidents, cal, start, end).select("employee_id", F.col(pcol).alias("period"), "day")
     lost_per = lost.groupBy("employee_id", "period").agg(F.count(F.lit(1)).alias("_days"))
-    j = staffed.join(lost_per, ["employee_id", "period"], "left")
-    per_area = j.groupBy("period", "area").agg(
-        F.count(F.lit(1)).cast("int").alias("headcount"),
-        F.count_if(F.col("_days").isNotNull()).cast("int").alias("absent"),
-        F.coalesce(F.sum("_days"), F.lit(0)).cast("int").alias("days_lost"),
+    absent = in_staffed_period(lost_per, staffed).groupBy("period", "area").agg(
+        F.count(F.lit(1)).alias("absent"), F.sum("_days").alias("days_lost")
+    )
+    per_area = headcount(staffed, grain).join(absent, ["period", "area"], "left").select(
+        "period", "area", "headcount", *[F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("absent", "days_lost")]
     )
     return per_area.join(F.broadcast(working_per_period), "period", "left").join(
         area_cost_centres(areas), "area", "left"
@@ -246,15 +248,15 @@ def absence_people_approx(
     holidays: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
     start: dt.date = KPI_START,
-    rsd: float = 0.01,
+    log_buckets: int = 14,
 ) -> DataFrame:
     """Approximate distinct absent people per month and area, from mergeable sketches.
 
     Incidents are expanded into months, not days: an incident counts in a month
     when its clipped interval holds a working day, found from a running count of
-    working days in the (range-bounded) calendar.  People are then counted with
-    HyperLogLog (``approx_count_distinct``), which merges partial sketches on the
-    map side; headcount is exact.
+    working days in the (range-bounded) calendar.  Each month and area gets one
+    HyperLogLog sketch of the people in those rows, however often they appear;
+    headcount is exact.
     """
     end = (as_of.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
     begin = start.replace(day=1)
@@ -273,12 +275,14 @@ def absence_people_approx(
     before = idx.select(F.date_add("day", 1).alias("_a"), F.col("_wd").alias("_wa"))
     upto = idx.select(F.col("day").alias("_b"), F.col("_wd").alias("_wb"))
     m = m.join(F.broadcast(before), "_a", "left").join(F.broadcast(upto), "_b", "left")
-    absent = m.where(F.col("_wb") - F.coalesce(F.col("_wa"), F.lit(0)) > 0).select("employee_id", "period").distinct()
-    staffed = staffed_periods(employees, areas, begin, end, "month")
-    j = staffed.join(absent.withColumn("_absent", F.lit(True)), ["employee_id", "period"], "left")
-    return j.groupBy(F.col("period").alias("mes"), "area").agg(
-        F.count(F.lit(1)).cast("int").alias("dotacion_teorica"),
-        F.approx_count_distinct(F.when(F.col("_absent"), F.col("employee_id")), rsd).cast("double").alias("personas_aprox"),
+    absent = m.where(F.col("_wb") - F.coalesce(F.col("_wa"), F.lit(0)) > 0).select("employee_id", "period")
+    staffed = staffed_intervals(employees, areas, begin, end, "month")
+    sketches = in_staffed_period(absent, staffed).groupBy("period", "area").agg(F.hll_sketch_agg("employee_id", log_buckets).alias("people"))
+    return headcount(staffed, "month").join(sketches, ["period", "area"], "left").select(
+        F.col("period").alias("mes"),
+        "area",
+        F.col("headcount").alias("dotacion_teorica"),
+        F.coalesce(F.hll_sketch_estimate("people"), F.lit(0)).cast("double").alias("personas_aprox"),
     )
 
 

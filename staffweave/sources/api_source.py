@@ -8,16 +8,16 @@ feeds are fetched by many tasks at once.
 
 The transport is pluggable: ``file`` reads pages saved under
 ``<base>/feed=<feed>/period=<period>/page=<n>/`` (one envelope per folder, the
-layout of a partitioned text write), ``http``
-requests ``<base>/<feed>?period=<period>&page=<n>&per_page=<size>``.
+layout of a partitioned text write) on any file system that Arrow can open, and
+fails if a request has no first page; ``http`` requests ``<base>/<feed>?period=<period>&page=<n>&per_page=<size>``.
 """
 
 from __future__ import annotations
 
-import glob
 import json
 import time
 
+from pyarrow import fs
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -40,12 +40,17 @@ class Request(InputPartition):
 
 
 def _file_page(base: str, feed: str, period: str, page: int, size: int) -> dict:
-    folder = f"{base.removeprefix('file:')}/feed={feed}/period={period}/page={page}"
-    parts = sorted(glob.glob(f"{folder}/part-*"))
-    if not parts:
-        return {"data": []}
-    with open(parts[0], encoding="utf-8") as fh:
-        return json.loads(fh.read())
+    if base.startswith("file:") and not base.startswith("file://"):
+        base = base.removeprefix("file:")
+    system, root = fs.FileSystem.from_uri(base)
+    folder = fs.FileSelector(f"{root}/feed={feed}/period={period}/page={page}", allow_not_found=True)
+    parts = sorted(f.path for f in system.get_file_info(folder) if f.base_name.startswith("part-"))
+    if parts:
+        with system.open_input_stream(parts[0]) as page_file:
+            return json.loads(page_file.read())
+    if page == 1:
+        raise FileNotFoundError(f"no saved page for feed {feed}, period {period} under {base}")
+    return {"data": []}
 
 
 def _http_page(base: str, feed: str, period: str, page: int, size: int) -> dict:
