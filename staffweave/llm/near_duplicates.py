@@ -4,8 +4,8 @@
     equal sets form one class, so exact copies cost one row from here on.
 2.  A class is posted under the first ``POSTED`` pairs of coordinate and value.  Similar classes
     share each of them with a probability equal to their similarity.  Posting lists longer than
-    ``LONG_LIST``, as left by passages that many texts share, are posted again under further
-    coordinates; those still long are compared block by block.
+    ``LONG_LIST`` are compared block by block.  Those of more than ``MANY_BLOCKS`` blocks, as left by
+    passages that very many texts share, are first posted again under further coordinates.
 3.  Within a list, the equal coordinates of two signatures are counted, and classes with at least
     ``MIN_MATCHES`` are linked.  Classes that are connected already are skipped, so a list gives
     fewer links than it has members.
@@ -15,7 +15,8 @@
 A pair at the threshold is missed with a probability of about one in a million.
 
 Texts that are null or without words have an empty set and are linked with nothing.  Repeated rows
-are members of one class.  Without documents the result is empty.  Keys are longs and not null.
+are members of one class.  Rows without a key have no component.  Without documents the result is
+empty.  Keys are longs.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ COORDINATES = 128
 POSTED = 8
 KEPT_VALUES = 32
 LONG_LIST = 4096
+MANY_BLOCKS = 16
 #: Bytes of shingles that are compared in one task.
 BLOCK_BYTES = 64 << 20
 
@@ -136,18 +138,19 @@ def _in_blocks(rows: DataFrame, group: str, n_blocks: str) -> DataFrame:
     )
 
 
-def posting_lists(classes: DataFrame, long_list: int) -> DataFrame:
+def posting_lists(classes: DataFrame, longest: int) -> DataFrame:
     """The postings of ``classes`` in lists of two or more: ``list``, its length ``n``, and the class."""
     rows = classes.select("id", "minima", "signature", F.expr(f"explode(transform(slice(minima, 1, {POSTED}), (v, i) -> xxhash64(i, v)))").alias("list"))
     parts = []
     for used in range(POSTED, KEPT_VALUES + 1, POSTED):
         lengths = stage(rows.groupBy("list").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "list-lengths")
-        last = used == KEPT_VALUES or lengths.where(f"n > {long_list}").isEmpty()
-        parts.append(rows.join(lengths if last else lengths.where(f"n <= {long_list}"), "list").select("list", "n", "id", "signature"))
+        last = used == KEPT_VALUES or lengths.where(f"n > {longest}").isEmpty()
+        short = lengths if last else lengths.where(f"n <= {longest}")
+        parts.append(rows.join(short.hint("merge"), "list").select("list", "n", "id", "signature"))
         if last:
             break
         further = f"explode(transform(slice(minima, {used + 1}, {POSTED}), (v, i) -> xxhash64(list, i, v)))"
-        rows = stage(rows.join(lengths.where(f"n > {long_list}"), "list").select("id", "minima", "signature", F.expr(further).alias("list")), "long-lists")
+        rows = stage(rows.join(lengths.where(f"n > {longest}"), "list").select("id", "minima", "signature", F.expr(further).alias("list")), "long-lists")
     lists = parts[0]
     for part in parts[1:]:
         lists = lists.unionByName(part)
@@ -163,7 +166,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     members = stage(sketches(docs, key, text), "sketches")
     same_set = ["print1", "print2", "n_shingles"]
     smallest = stage(members.where("n_shingles > 0").groupBy(*same_set).agg(F.min("id").alias("class")), "classes")
-    classes = members.join(smallest.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    classes = members.join(smallest.select(F.col("class").alias("id")).hint("merge"), "id", "left_semi").dropDuplicates(["id"])
 
     threshold = min_matches(min_similarity)
 
@@ -171,7 +174,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
         signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, COORDINATES)
         return lambda i, others: np.count_nonzero(signatures[others] == signatures[i], axis=1) >= threshold
 
-    lists = _in_blocks(posting_lists(stage(classes, "class-sketches"), long_list), "list", f"ceil(n / {long_list})")
+    lists = _in_blocks(posting_lists(stage(classes, "class-sketches"), MANY_BLOCKS * long_list), "list", f"ceil(n / {long_list})")
     candidates = components(_by_group(lists.select("group", "id", "signature"), partitions, by_signature))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +201,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     grouped = stage(candidates.unionByName(candidates.select(F.col("component").alias("node"), "component").distinct()), "candidates")
     texts = docs.select(F.col(f"`{key}`").cast("long").alias("node"), F.col(f"`{text}`").cast("string").cast("binary").alias("text"))
     sets = stage(
-        texts.join(grouped, "node").select("component", F.col("node").alias("id"), "text").mapInArrow(with_sets, "component long, id long, set binary"),
+        texts.join(grouped.hint("merge"), "node").select("component", F.col("node").alias("id"), "text").mapInArrow(with_sets, "component long, id long, set binary"),
         "candidate-sets",
     )
     amounts = stage(sets.groupBy("component").agg(F.sum(F.octet_length("set")).alias("bytes")), "candidate-bytes")

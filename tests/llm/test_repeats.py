@@ -73,7 +73,8 @@ def linked(texts, percent):
 
 
 @pytest.mark.parametrize("long_list, block_bytes", [(4096, 64 << 20), (4, 2000)])
-def test_near_duplicates_equal_all_pairs(spark, long_list, block_bytes):
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, long_list, block_bytes):
+    monkeypatch.setattr(near_duplicates, "MANY_BLOCKS", 2)
     rng = random.Random(7)
     texts = [None, "", "a b", "A B", "a b c"]
     for base in range(6):
