@@ -35,7 +35,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = context.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if not folder:
-        if not context.master.startswith("local["):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("spark.checkpoint.dir is not set: the jobs need a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="staffweave-")
     if not context.getCheckpointDir():
