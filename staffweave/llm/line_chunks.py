@@ -1,18 +1,17 @@
 """Remove runs of lines that other documents hold as well.
 
-A text's lines are hashed, and a hash rolls over each line and the one before it.  A new chunk
-begins where that hash is lower than at both neighbouring lines, so a chunk has two lines or more,
-and three on average.  As only neighbouring lines decide, a passage is cut in the same places
-wherever it stands, and an insertion above it doesn't hide it.  Chunks that occur more than once
-stay in the document with the smallest key and go everywhere else, after their bytes have been
-compared with those that stay.
+Every two adjacent lines form a pair, so that a run of two lines or more is found wherever it stands
+and whatever surrounds it.  The first occurrence of a pair stays: that in the document with the
+smallest key, and the topmost there.  Both lines of every other occurrence go.  The first occurrence
+of a line is never part of a repeated pair, so each line that is removed stays somewhere.
 
-Everything is DataFrame operations.  Counting moves only hashes, a chunk that many documents share
-is combined before the shuffle, and joins on it can be split because their sides are stored tables.
+Pairs are told apart by their SHA-256 digest, which stands for their bytes.  Everything is DataFrame
+operations.  Counting moves only digests, a pair that many documents share is combined before the
+shuffle, and joins on it can be split because their sides are stored tables.
 
 Defined results: a null text stays null and an empty one empty; no row is dropped, and a text that
 loses all its lines becomes empty.  Repeated rows and rows that share a key count as one document.
-A null key comes after all others.  Chunks of white space alone stay.  Other columns are kept.
+A null key comes after all others.  Pairs of white space alone stay.  Other columns are kept.
 """
 
 from __future__ import annotations
@@ -36,78 +35,45 @@ def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
     return row.select("row", k.alias("key"), t.alias("text"), F.xxhash64(k, t).alias("id1"), F.hash(t, k).alias("id2"))
 
 
-def _chunked(docs: DataFrame) -> DataFrame:
-    """Add ``lines`` and ``chunks``: first line, number of lines and hash of each chunk."""
+def _pairs(docs: DataFrame) -> DataFrame:
+    """One row per pair of adjacent lines: its first line, its digest, and whether it stands further up as well."""
     lined = _held(docs, "lines", F.split("text", "\n", -1))
-    hashed = _held(lined, "hashes", F.expr("transform(lines, x -> xxhash64(x))"))
-    rolled = _held(hashed, "rolled", F.expr("transform(hashes, (x, i) -> xxhash64(get(hashes, i - 1), x))"))
-    lowest = "get(rolled, i) < get(rolled, i - 1) and get(rolled, i) < get(rolled, i + 1)"
-    begins = F.expr(f"filter(sequence(0, size(lines) - 1), i -> i = 0 or (i > 1 and {lowest}))")
-    return _held(rolled, "begins", begins).withColumn(
-        "chunks",
-        F.expr(
-            "transform(transform(begins, (b, i) -> struct(b as first, coalesce(get(begins, i + 1), size(lines)) - b as n)), "
-            "c -> struct(c.first, c.n, xxhash64(slice(hashes, c.first + 1, c.n)) as hash))"
-        ),
+    pairs = F.expr(
+        "filter(transform(slice(lines, 2, size(lines)), (x, i) -> struct(concat(lines[i], '\n', x) as bytes, i as first)), "
+        "p -> trim(' \t\r\n' from p.bytes) != '')"
     )
+    digests = _held(lined, "pairs", pairs).withColumn("digests", F.expr("transform(pairs, p -> struct(unhex(sha2(p.bytes, 256)) as digest, p.first as first))"))
+    ordered = _held(digests.drop("lines", "pairs"), "ordered", F.sort_array("digests"))
+    again = F.expr("transform(ordered, (p, i) -> struct(p.first, p.digest, coalesce(get(ordered, i - 1).digest = p.digest, false) as again))")
+    return ordered.select("key", "id1", "id2", F.explode(again).alias("p")).select("key", "id1", "id2", "p.*")
 
 
 def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the repeated chunks taken out of ``text``; see ``removed_lines`` for their number."""
+    """``docs`` with the repeated runs of lines taken out of ``text``; see ``removed_lines`` for their number."""
     rows = _identified(docs, key, text)
-    chunks = stage(
-        _chunked(rows.where("text is not null").drop("row"))
-        .select("key", "id1", "id2", F.explode("chunks").alias("c"))
-        .where("c.n > 1")
-        .select("key", "id1", "id2", "c.*"),
-        "line-chunks",
-    )
+    pairs = stage(_pairs(rows.where("text is not null").drop("row")), "line-pairs")
     repeated = stage(
-        chunks.groupBy("hash").agg(F.min("key").alias("first_key"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"),
-        "line-chunks-repeated",
-    )
-    # Per document: its repeated chunks, and whether each stays (once) or is to be compared.
-    wanted = (
-        chunks.join(repeated, "hash")
-        .groupBy("id1", "id2")
-        .agg(F.sort_array(F.collect_set(F.struct("first", "n", "hash", F.expr("key <=> first_key").alias("stays")))).alias("found"))
-    )
-    texts = stage(
-        rows.drop("row", "key")
-        .join(wanted, ["id1", "id2"])
-        .select("id1", "id2", "found", F.explode(F.array(F.split("text", "\n", -1))).alias("lines"))
-        .select("id1", "id2", "lines", F.posexplode("found").alias("i", "c"), F.expr("transform(found, c -> c.hash)").alias("all"))
-        .select(
-            "id1",
-            "id2",
-            "c.first",
-            "c.n",
-            "c.hash",
-            (F.col("c.stays") & (F.array_position("all", F.col("c.hash")) == F.col("i") + 1)).alias("stays"),
-            F.expr("array_join(slice(lines, c.first + 1, c.n), '\n')").alias("bytes"),
-        )
-        .where("trim(' \t\r\n' from bytes) != ''"),
-        "line-chunks-text",
+        pairs.groupBy("digest").agg(F.min("key").alias("first_key"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"),
+        "line-pairs-repeated",
     )
-    kept = texts.where("stays").dropDuplicates(["hash"]).select("hash", F.col("bytes").alias("kept_bytes"))
-    removed = (
-        texts.where("not stays")
-        .join(stage(kept, "line-chunks-kept"), "hash")
-        .where("bytes = kept_bytes")
+    gone = (
+        pairs.join(repeated, "digest")
+        .where("again or not key <=> first_key")
         .groupBy("id1", "id2")
-        .agg(F.sort_array(F.collect_set(F.struct("first", "n"))).alias("gone"))
+        .agg(F.sort_array(F.collect_set("first")).alias("gone"))
     )
-    # What is left lies between the removed chunks.
-    left = F.expr(
-        "array_join(flatten(transform(concat(array(struct(0 as first, 0 as n)), gone), (c, i) -> "
-        "slice(lines, c.first + c.n + 1, coalesce(get(gone, i).first, size(lines)) - c.first - c.n))), '\n')"
+    # What is left lies between the removed pairs, which may overlap.
+    between = F.expr(
+        "flatten(transform(concat(array(-2), gone), (first, i) -> "
+        "slice(lines, first + 3, greatest(coalesce(get(gone, i), size(lines)) - first - 2, 0))))"
     )
-    joined = rows.join(removed, ["id1", "id2"], "left").select("row", "text", "gone", F.explode(F.array(F.split("text", "\n", -1))).alias("lines"))
+    joined = rows.join(gone, ["id1", "id2"], "left").select("row", "text", "gone", F.explode(F.array(F.split("text", "\n", -1))).alias("lines"))
     columns = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in (text, "removed_lines")]
+    removed = F.expr("aggregate(transform(gone, (first, i) -> least(2, coalesce(get(gone, i + 1) - first, 2))), 0L, (s, n) -> s + n)")
     return joined.select(
         *columns,
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(left).alias(text),
-        F.coalesce(F.expr("aggregate(gone, 0L, (s, c) -> s + c.n)"), F.lit(0)).alias("removed_lines"),
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(between, "\n")).alias(text),
+        F.coalesce(removed, F.lit(0)).alias("removed_lines"),
     )
 
 

@@ -117,6 +117,32 @@ def test_repeated_line_runs_stay_once(spark):
     assert found[3]["row"] == "row 3"
 
 
+def without_repeated_pairs(texts):
+    """What is left of each text when both lines of every pair seen before are taken out."""
+    seen, left = set(), []
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            if pair in seen and "".join(pair).strip():
+                gone |= {i, i + 1}
+            seen.add(pair)
+        left.append(("\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)))
+    return left
+
+
+def test_short_passages_are_removed_whole(spark):
+    rng = random.Random(14)
+    passages = [[f"passage {p} line {i}" for i in range(rng.choice([2, 2, 3, 5]))] for p in range(20)]
+    texts = []
+    for d in range(60):
+        parts = [[f"own {d} {i}"] * rng.choice([1, 1, 1, 4]) + rng.choice(passages) + [""] * rng.randint(0, 2) for i in range(3)]
+        texts.append("\n".join(sum(parts, [])))
+    found = line_chunks.remove_repeated_chunks(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [(r["text"], r["removed_lines"]) for r in found] == without_repeated_pairs(texts)
+    left = "\n".join(r["text"] for r in found).split("\n")
+    assert all(left.count(line) == 1 for passage in passages for line in passage if any(line in t.split("\n") for t in texts))
+
+
 def test_repeated_rows_count_as_one_document(spark):
     text = "\n".join(f"line {i}" for i in range(30))
     rows = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text)], "doc_id long, text string")
