@@ -1,10 +1,11 @@
 """Judge URLs by fixed rules, and by how good the pages of their path template have proved.
 
 The paths of a host form a tree with one level per segment.  A segment that carries less than
-``LITERAL_SHARE`` of its level varies from page to page and becomes a wildcard, which leaves at most
-``1 / LITERAL_SHARE`` literal names on a level, however many pages a host has.  Branches below the
-same parent whose labels don't tell them apart are merged.  A branch is then blocked if its share of
-good labels, drawn towards that of its host and of all hosts, is below ``MIN_PURITY``.
+``LITERAL_SHARE`` of its parent branch varies from page to page and becomes a wildcard, unless it has
+``ENOUGH_LABELS`` or ``ENOUGH_PAGES`` of its own: such a section is judged by itself, however many
+pages its host has.  Branches below the same parent whose labels don't tell them apart are merged.
+A branch is then blocked if its share of good labels, drawn towards that of its host and of all
+hosts, is below ``MIN_PURITY``.
 
 Segments beyond ``DEPTH`` count as one.  Counts are combined before they are shuffled, and what the
 pages are joined with is stored first, so that a host with a third of all pages can be split.
@@ -32,6 +33,8 @@ RULES = {
 DEPTH = 4
 LITERAL_SHARE = 0.02
 MIN_LITERAL = 10
+ENOUGH_LABELS = 10
+ENOUGH_PAGES = 1000
 #: Standard errors within which a branch counts as similar to its siblings.
 SIMILAR = 2.0
 #: Labels that a parent's share counts for.
@@ -63,28 +66,30 @@ def _shrunk(good: str, labelled: str, towards: Column) -> Column:
 
 
 def path_templates(urls: DataFrame) -> DataFrame:
-    """Add ``template`` to rows with ``host`` and ``path``."""
+    """Add ``template`` to rows with ``host``, ``path`` and a label ``good`` that is 1, 0 or null."""
     segments = F.expr(
         "transform(sequence(1, least(size(parts), {0})), i -> "
         "if(i = {0}, array_join(slice(parts, i, size(parts)), '/'), parts[i - 1]))".format(DEPTH)
     )
     split = urls.select("*", F.explode(F.array(F.split(F.expr("substring(path, 2)"), "/", -1))).alias("parts")).withColumn("segments", segments)
-    split = stage(split.drop("parts"), "url-segments")
-    names = stage(split.select("host", F.posexplode("segments").alias("level", "name")).groupBy("host", "level", "name").agg(F.count(F.lit(1)).alias("n")), "url-names")
-    levels = stage(names.groupBy("host", "level").agg(F.sum("n").alias("total")), "url-levels")
-    literal = stage(
-        names.where(f"n >= {MIN_LITERAL}")
-        .join(levels, ["host", "level"])
-        .where(f"n >= {LITERAL_SHARE} * total")
-        .groupBy("host")
-        .agg(F.collect_list(F.struct("level", "name")).alias("literal")),
-        "url-literals",
-    )
-    template = F.expr(
-        "array_join(transform(segments, (s, i) -> if(array_contains(literal, struct(i as level, s as name)), s, '*')), '/')"
-    )
-    joined = split.join(literal, "host", "left").withColumn("literal", F.coalesce("literal", F.expr("cast(array() as array<struct<level:int,name:string>>)")))
-    return joined.withColumn("template", template).drop("segments", "literal")
+    pages = stage(split.drop("parts").withColumn("template", F.lit("")), "url-segments")
+    branch = ["host", "template"]
+    for level in range(DEPTH):
+        pages = pages.withColumn("name", F.get("segments", F.lit(level)))
+        counts = [F.count(F.lit(1)).alias("n"), F.count("good").alias("labelled")]
+        names = stage(pages.where("name is not null").groupBy(*branch, "name").agg(*counts), "url-names")
+        parents = stage(names.groupBy(*branch).agg(F.sum("n").alias("total")), "url-parents")
+        literal = stage(
+            names.where(f"n >= {MIN_LITERAL}")
+            .join(parents, branch)
+            .where(f"n >= {LITERAL_SHARE} * total or labelled >= {ENOUGH_LABELS} or n >= {ENOUGH_PAGES}")
+            .select(*branch, "name", F.col("name").alias("literal")),
+            "url-literals",
+        )
+        segment = F.concat(F.lit("/" if level else ""), F.coalesce("literal", F.lit("*")))
+        longer = F.when(F.col("name").isNull(), F.col("template")).otherwise(F.concat("template", segment))
+        pages = stage(pages.join(literal, [*branch, "name"], "left").withColumn("template", longer).drop("name", "literal"), "url-templates")
+    return pages.drop("segments")
 
 
 def judge_templates(pages: DataFrame) -> DataFrame:
@@ -122,8 +127,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").groupBy("doc_id").agg(F.max("quality").cast("int").alias("good"))
     named = F.regexp_extract("path", r"/(\d{1,18})(?:[./]|$)", 1).try_cast("long")
-    pages = path_templates(pages.withColumn("doc_id", named)).join(labels, "doc_id", "left")
-    pages = stage(pages, "url-pages")
+    pages = path_templates(pages.withColumn("doc_id", named).join(labels, "doc_id", "left"))
     templates = stage(judge_templates(pages).select("host", "template", "purity", "verdict"), "url-verdicts")
     rule = matching_rule(F.col("host"), F.col("path"), RULES)
     ruled = F.coalesce(*[F.when(F.col("rule") == name, F.lit(verdict)) for name, verdict in RULES.items()])

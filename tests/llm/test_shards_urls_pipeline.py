@@ -52,6 +52,16 @@ def test_templates_of_bad_pages_are_blocked(spark):
     assert found["news/*"] == "allow" and found["spam/*/x"] == "block" and len(found) == 3
 
 
+def test_a_small_section_of_a_large_host_is_judged_by_itself(spark):
+    rows = [("h", f"/s{s}/{i}", int(s != 7)) for s in range(100) for i in range(20)]
+    rows += [("h", f"/s1/{part}/{i}", int(part != "ads")) for part in ("ads", "text") for i in range(20)]
+    rows += [("h", f"/s2/{part}/{i}", 1) for part in ("ads", "text") for i in range(20)]
+    pages = url_templates.path_templates(spark.createDataFrame(rows, "host string, path string, good int"))
+    found = {r["template"]: r["verdict"] for r in url_templates.judge_templates(pages).collect()}
+    assert {t for t, verdict in found.items() if verdict == "block"} == {"s7/*", "s1/ads/*"}
+    assert found["s2/ads/*"] == "allow" and len(found) == 104
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rng = random.Random(13)
     make = lambda n: " ".join("".join(rng.choice("aeioubcdfg") for _ in range(6)) for _ in range(n))
