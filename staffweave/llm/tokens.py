@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
-import base64
 import os
 from array import array
 
 import numpy as np
-import tiktoken
+from tokenizers import Tokenizer
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TOKENIZER = "byte_bpe_50k.json"
 
 
 class TokenEncoder:
-    """Encodes texts to the ids of the vocabulary in ``folder``, by default that of TOKENIZER_DIR.
+    """Encodes texts to the ids of the tokenizer in ``folder``, by default that of TOKENIZER_DIR.
 
-    The strings of special tokens count as ordinary text.
+    The strings of special tokens get the ids of these tokens, or count as ordinary text if
+    ``special_as_text``, so that no text can hold a separator.
     """
 
-    def __init__(self, folder: str | None = None, dtype: str = "<u4"):
-        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    def __init__(self, folder: str | None = None, dtype: str = "<u4", special_as_text: bool = False):
         self.dtype = np.dtype(dtype)
-        self._bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        self._bpe = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER))
+        self._bpe.encode_special_tokens = special_as_text
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, each ``dtype.itemsize`` bytes long."""
-        return array(self.dtype.char, self._bpe.encode_ordinary(text)).tobytes()
+        return array(self.dtype.char, self._bpe.encode(text, add_special_tokens=False).ids).tobytes()
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its token closes a sentence or a line."""
-        ends = np.zeros(max(self.ranks.values()) + 2, bool)
-        ends[[rank for token, rank in self.ranks.items() if token.endswith((b".", b"!", b"?", b"\n"))]] = True
+        vocabulary = self._bpe.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        # The vocabulary writes a line feed as Ċ.
+        ends[[i for token, i in vocabulary.items() if token.endswith((".", "!", "?", "Ċ"))]] = True
         return ends

@@ -54,14 +54,27 @@ def test_ablation_counts_what_only_one_rule_rejects(spark):
     assert found["too_short"] == (2, 1) and found["shouting"] == (2, 1)
 
 
-def test_ids_equal_the_public_tokenizer():
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_ids_equal_the_public_tokenizer(special_as_text):
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    other.encode_special_tokens = True
-    encoder = TokenEncoder()
+    other.encode_special_tokens = special_as_text
+    encoder = TokenEncoder(special_as_text=special_as_text)
     for text in ODD_TEXTS[1:]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == other.encode(text, add_special_tokens=False).ids
 
 
+def test_special_strings_are_tokens_unless_they_count_as_text():
+    text = "a<|endoftext|>"
+    assert np.frombuffer(TokenEncoder().encode(text), "<u4")[-1] == 50256
+    assert 50256 not in np.frombuffer(TokenEncoder(special_as_text=True).encode(text), "<u4")
+
+
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_long_runs_of_white_space_are_encoded(space):
+    ids = np.frombuffer(TokenEncoder().encode(space * 2_000_000), "<u4")
+    assert 0 < len(ids) <= 2_000_000
+
+
 @pytest.mark.parametrize("block", [1, 3, 7, 100])
 def test_documents_are_counted_across_blocks(spark, block):
     rng = random.Random(block)
