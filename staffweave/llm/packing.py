@@ -93,8 +93,8 @@ class Packer:
         self.waiting: list[list] = []  # [key, tokens of the document, ids already packed, ids left as bytes]
         self.n_waiting = 0
 
-    def add(self, key: object, text: str | None) -> None:
-        ids = self.encoder.encode(text or "") + self.end
+    def add(self, key: object, ids: bytes) -> None:
+        ids += self.end
         self.waiting.append([key, len(ids) // 4, 0, ids])
         self.n_waiting += len(ids) // 4
 
@@ -150,8 +150,9 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int =
 
         for batch in batches:
             key_type = batch.column(0).type
-            for one, words in zip(batch.column(0), batch.column(1)):
-                packer.add(one.as_py(), words.as_py())
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            for one, ids in zip(batch.column(0), packer.encoder.encode_all(texts)):
+                packer.add(one.as_py(), ids)
                 if packer.n_waiting >= STRETCH:
                     yield table(False)
         if key_type is not None:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from staffweave.llm.byte_bpe import PieceMemo
+from staffweave.llm.word_scan import pieces
+
 TOKENIZER = "byte_bpe_50k.json"
 
 
@@ -21,11 +25,39 @@ class TokenEncoder:
     def __init__(self, folder: str | None = None, dtype: str = "<u4", special_as_text: bool = False):
         self.dtype = np.dtype(dtype)
         self._bpe = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER))
-        self._bpe.encode_special_tokens = special_as_text
+        self._bpe.encode_special_tokens = True
+        special = {} if special_as_text else {t.content: i for i, t in self._bpe.get_added_tokens_decoder().items()}
+        self._special = {text: self._bytes([i]) for text, i in special.items()}
+        self._memo = PieceMemo(lambda piece: self._bytes(self._bpe.encode(piece, add_special_tokens=False).ids))
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes()
+
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text, each ``dtype.itemsize`` bytes long.
+
+        Each different word goes through the tokenizer once and is looked up from then on.
+        """
+        if any(mark in text for mark in self._special for text in texts):
+            yield from map(self._with_special, texts)
+        else:
+            yield from self._ordinary(texts)
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text``, each ``dtype.itemsize`` bytes long."""
-        return array(self.dtype.char, self._bpe.encode(text, add_special_tokens=False).ids).tobytes()
+        """The ids of one text."""
+        return next(self.encode_all([text]))
+
+    def _ordinary(self, texts: list[str]) -> Iterator[bytes]:
+        known = self._memo.__getitem__
+        for found in pieces(texts):
+            yield b"".join(map(known, found))
+
+    def _with_special(self, text: str) -> bytes:
+        """Ids of a text whose special strings, cut out first, are tokens of their own."""
+        for mark, ids in self._special.items():
+            if mark in text:
+                return ids.join(map(self._with_special, text.split(mark)))
+        return next(self._ordinary([text]))
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its token closes a sentence or a line."""
