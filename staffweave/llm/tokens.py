@@ -15,6 +15,13 @@ from staffweave.llm.word_scan import pieces
 TOKENIZER = "byte_bpe_50k.json"
 
 
+def byte_alphabet() -> dict[int, str]:
+    """How the vocabulary writes each byte: printable ones as themselves, the others from U+0100 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(others)}
+
+
 class TokenEncoder:
     """Encodes texts to the ids of the tokenizer in ``folder``, by default that of TOKENIZER_DIR.
 
@@ -25,10 +32,10 @@ class TokenEncoder:
     def __init__(self, folder: str | None = None, dtype: str = "<u4", special_as_text: bool = False):
         self.dtype = np.dtype(dtype)
         self._bpe = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER))
-        self._bpe.encode_special_tokens = True
         special = {} if special_as_text else {t.content: i for i, t in self._bpe.get_added_tokens_decoder().items()}
         self._special = {text: self._bytes([i]) for text, i in special.items()}
-        self._memo = PieceMemo(lambda piece: self._bytes(self._bpe.encode(piece, add_special_tokens=False).ids))
+        model, letters = self._bpe.model, byte_alphabet()
+        self._memo = PieceMemo(lambda piece: self._bytes([t.id for t in model.tokenize(piece.encode().decode("latin-1").translate(letters))]))
 
     def _bytes(self, ids: list[int]) -> bytes:
         return array(self.dtype.char, ids).tobytes()
@@ -59,6 +66,13 @@ class TokenEncoder:
                 return ids.join(map(self._with_special, text.split(mark)))
         return next(self._ordinary([text]))
 
+    def token_lengths(self) -> np.ndarray:
+        """For each id, the bytes that its token stands for."""
+        vocabulary = self._bpe.get_vocab()
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        return lengths
+
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its token closes a sentence or a line."""
         vocabulary = self._bpe.get_vocab()
