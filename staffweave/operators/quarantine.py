@@ -49,8 +49,9 @@ def split(
     key: Column,
     payload_cols: list[str],
     run_ts: Column,
+    keep: tuple[Column, ...] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """(valid rows without ``_errors``, quarantine records)."""
+    """(valid rows without ``_errors``, quarantine records with the columns ``keep`` behind them)."""
     checked = with_errors(df, rules)
     valid = checked.where(F.size("_errors") == 0).drop("_errors")
     bad = checked.where(F.size("_errors") > 0).select(
@@ -59,6 +60,7 @@ def split(
         key.cast("string").alias("clave"),
         F.array_join("_errors", "; ").alias("error"),
         F.to_json(F.struct(*[F.col(c) for c in payload_cols])).alias("payload"),
+        *keep,
     )
     return valid, bad
 

@@ -24,6 +24,13 @@ def area_rules(present: list[str]) -> list[Q.Rule]:
     return Q.not_null_rules(["id"]) + Q.length_rules(schemas.length_limits(schemas.AREAS), present)
 
 
+def validate_areas(units: DataFrame, run_ts: dt.datetime, keep: tuple[F.Column, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(units that load, with ``_arrival``, and quarantine records)."""
+    flat = flatten_areas(units.withColumn("_arrival", feeds.arrival_key(*feeds.STAFF_ORDER)), "_arrival")
+    cols = AREA_COLUMNS[:-2]
+    return Q.split(flat, area_rules(cols), "areas", F.col("id"), cols, run_time(run_ts), keep)
+
+
 def sync_areas(
     units: DataFrame, target: DataFrame | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS
 ) -> tuple[DataFrame, DataFrame]:
@@ -33,10 +40,8 @@ def sync_areas(
     arriving valid row per id wins.  ``_action`` tells inserts from updates.
     """
     ts = run_time(run_ts)
-    cols = schemas.names(schemas.AREAS)[:-2]
-    flat = flatten_areas(units.withColumn("_arrival", feeds.arrival_key(*feeds.STAFF_ORDER)), "_arrival")
-    valid, bad = Q.split(flat, area_rules(cols), "areas", F.col("id"), cols, ts)
-    batch = last_per_key(valid.select(*cols, "_arrival"), ["id"], "_arrival").drop("_arrival")
+    valid, bad = validate_areas(units, run_ts)
+    batch = last_per_key(valid.select(*AREA_COLUMNS[:-2], "_arrival"), ["id"], "_arrival").drop("_arrival")
     if target is None:
         target = units.sparkSession.createDataFrame([], schemas.struct_type(schemas.AREAS))
     merged = upsert_by_key(target, batch, ["id"], AREA_COLUMNS, ts)

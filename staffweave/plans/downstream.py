@@ -9,6 +9,8 @@ their ids swapped for downstream ones.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,3 +156,11 @@ def upsert_personnel(target: DataFrame, rows: DataFrame) -> DataFrame:
     """Upsert by rut into the downstream personnel table; rows there are never deleted."""
     keep = target.join(rows.select("rut"), "rut", "left_anti")
     return keep.unionByName(rows.select(*target.columns))
+
+
+def upsert_dated(target: DataFrame, rows: DataFrame, day: dt.date) -> DataFrame:
+    """``upsert_personnel`` that also keeps the dates of a rut's first and last publish."""
+    known = target.select("rut", "first_published")
+    today = F.lit(day)
+    dated = rows.join(known, "rut", "left").withColumns({"first_published": F.coalesce("first_published", today), "last_published": today})
+    return upsert_personnel(target, dated)

@@ -312,8 +312,8 @@ def loaded_per_extract(staff: DataFrame, areas: DataFrame, through: dt.date | No
     return last_loaded(stage_all(staff, areas, through))
 
 
-def quarantine_records(staged: DataFrame) -> DataFrame:
-    """The staged rows that break a column rule, with their values as sent."""
+def quarantine_records(staged: DataFrame, keep: tuple[F.Column, ...] = ()) -> DataFrame:
+    """The staged rows that break a column rule, with their values as sent and the columns ``keep``."""
     sent = [F.col(f"_raw_{c}").alias(c) if c in EMPLOYEE_DATE_FIELDS else F.col(c) for c in staged.columns if not c.startswith("_")]
     return staged.where(F.size("_errors") > 0).select(
         F.col("_run_ts").alias("timestamp"),
@@ -321,6 +321,7 @@ def quarantine_records(staged: DataFrame) -> DataFrame:
         F.col("id").cast("string").alias("clave"),
         F.array_join("_errors", "; ").alias("error"),
         F.to_json(F.struct(*sent)).alias("payload"),
+        *keep,
     )
 
 

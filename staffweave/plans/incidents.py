@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffweave import schemas
@@ -20,6 +20,7 @@ from staffweave.functions.times import run_time
 from staffweave.operators import quarantine as Q
 from staffweave.operators.dominance import later_contained_max
 from staffweave.operators.flatten import normalize_incidents
+from staffweave.operators.intervals import overlapping
 from staffweave.operators.ordering import global_rank
 from staffweave.operators.windows import last_per_key
 from staffweave.sources import feeds
@@ -98,10 +99,10 @@ def incident_rules() -> list[Q.Rule]:
     return Q.not_null_rules(["id"]) + Q.length_rules(schemas.length_limits(schemas.INCIDENTS), INCIDENT_COLUMNS)
 
 
-def consolidate(
-    absences: DataFrame, employee_ids: DataFrame, run_ts: dt.datetime
+def loadable(
+    absences: DataFrame, employee_ids: DataFrame, run_ts: dt.datetime, keep: tuple[F.Column, ...] = ()
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(consolidated incidents with ``_arrival``, quarantine records, skipped rows, known rows).
+    """(rows that load, quarantine records, skipped rows, known rows), all with ``_arrival``.
 
     The normalised rows, flagged known or not, are checkpointed once: the load,
     the skipped rows and the counters all read them.
@@ -109,17 +110,50 @@ def consolidate(
     flagged = mark_known(normalized(absences), employee_ids).checkpoint(eager=True)
     known = flagged.where("known").drop("known")
     skipped = flagged.where(~F.col("known")).drop("known")
-    valid, bad = Q.split(
-        known,
-        incident_rules(),
-        "incidents",
-        F.col("id"),
-        [c for c in known.columns if not c.startswith("_")],
-        run_time(run_ts),
-    )
+    payload = [c for c in known.columns if not c.startswith("_")]
+    valid, bad = Q.split(known, incident_rules(), "incidents", F.col("id"), payload, run_time(run_ts), keep)
+    return valid, bad, skipped, known
+
+
+def consolidate(
+    absences: DataFrame, employee_ids: DataFrame, run_ts: dt.datetime
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(consolidated incidents with ``_arrival``, quarantine records, skipped rows, known rows)."""
+    valid, bad, skipped, known = loadable(absences, employee_ids, run_ts)
     return supersede(valid), bad, skipped, known
 
 
+def supersession_log(rows: DataFrame) -> DataFrame:
+    """Which row replaced each superseded version of an incident, and when.
+
+    ``rows`` are all rows that load, with ``_arrival``.  A version stands until the next row of its id
+    arrives.  It is superseded by the first row of another incident of the employee that arrives
+    meanwhile and lies within its interval.  ``returned`` tells that its id arrived again later.
+    A row that was delivered twice counts once.
+    """
+    key = ["feed", "extracted_at", "page", "position"]
+    values = ["id", "employee_id", "start_date", "end_date"]
+    next_arrival = F.lead("_arrival").over(Window.partitionBy("id").orderBy("_arrival"))
+    dated = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+    versions = rows.dropDuplicates(key).select(*key, *values, "_arrival", next_arrival.alias("_until")).where(dated)
+    later = versions.select("employee_id", *[F.col(c).alias(f"_by_{c}") for c in ("id", "start_date", "end_date", "_arrival")])
+    # Sent intervals may end before they begin, so they are searched by their earlier and later date.
+    span = lambda a, b: (F.least(a, b), F.greatest(a, b))
+    inside = (
+        "_by_id <> id AND _by__arrival > _arrival AND (_until IS NULL OR _by__arrival < _until) "
+        "AND start_date <= _by_start_date AND end_date >= _by_end_date"
+    )
+    pairs = overlapping(versions, later, "employee_id", span("start_date", "end_date"), span("_by_start_date", "_by_end_date"), inside)
+    first = pairs.groupBy(*key, *values, "_until").agg(F.min(F.struct("_by__arrival", "_by_id")).alias("_by"))
+    return first.select(
+        *key,
+        *values,
+        F.col("_by._by_id").alias("superseded_by"),
+        F.col("_by._by__arrival.extracted_at").alias("superseded_at"),
+        F.col("_until").isNotNull().alias("returned"),
+    )
+
+
 def incident_table(consolidated: DataFrame) -> DataFrame:
     return consolidated.select(*INCIDENT_COLUMNS)
 

@@ -332,9 +332,8 @@ def boss_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contract_alert_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, prior: DataFrame | None = None) -> DataFrame:
-    """The contract_alerts table refreshed from the employees table, on top of ``prior`` or the stored alerts."""
+    """The contract_alerts table refreshed from the employees table, on top of ``prior`` (none by default)."""
     wh = _wh(spark, folder)
-    prior = wh.store.read("contract_alerts") if prior is None else prior
     kept, removed = loads.refresh_contract_alerts(wh.employees_synced(), prior, as_of)
     wh.record("contract_alert_refresh", orphans_removed=removed.count())
     return wh.publish("contract_alerts", kept.select(*loads.ALERT_COLUMNS))
@@ -379,8 +378,8 @@ def remap_personnel_keys(spark: SparkSession, folder: str) -> DataFrame:
     return ok.select("employee_id", "rut", "area_id", "subarea_id", "empresa_id", "activo", "mapped")
 
 
-def personnel_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """The downstream personnel table after publishing by rut (it starts empty)."""
+def personnel_publish(spark: SparkSession, folder: str, target: DataFrame | None = None) -> DataFrame:
+    """The downstream personnel table after publishing by rut into ``target`` (empty by default)."""
     wh = _wh(spark, folder)
     dims = wh.feed("downstream_dims")
     keys, created = ds.assign_surrogate_keys(ds.distinct_org_dimension(wh.areas()), dims)
@@ -388,8 +387,7 @@ def personnel_publish(spark: SparkSession, folder: str) -> DataFrame:
     ok, skipped = ds.remap_personnel_keys(ds.personnel_extract(wh.employees_synced(), wh.areas()), keys)
     wh.record("personnel_publish", skipped_unmapped=skipped.count())
     rows = ds.personnel_rows(ok)
-    target = wh.store.read("personal", rows.schema) if wh.store.exists("personal") else spark.createDataFrame([], rows.schema)
-    return wh.publish("personal", ds.upsert_personnel(target, rows))
+    return wh.publish("personal", rows if target is None else ds.upsert_personnel(target, rows))
 
 
 # -- payroll -----------------------------------------------------------------------

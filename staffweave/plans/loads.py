@@ -57,12 +57,12 @@ def vacation_rules() -> list[Q.Rule]:
 
 
 def validate_vacations(
-    raw: DataFrame, run_ts: dt.datetime, keep: tuple[str, ...] = ()
+    raw: DataFrame, run_ts: dt.datetime, keep: tuple[str, ...] = (), keep_bad: tuple[F.Column, ...] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """(typed valid rows with ``_arrival``, quarantine records)."""
+    """(typed valid rows with ``_arrival``, quarantine records), with further columns of the source rows."""
     ts = run_time(run_ts)
     payload = [c for c in VACATION_RAW.fieldNames() if c in raw.columns]
-    valid, bad = Q.split(raw, vacation_rules(), "vacations", F.col("id"), payload, ts)
+    valid, bad = Q.split(raw, vacation_rules(), "vacations", F.col("id"), payload, ts, keep_bad)
     typed = valid.select(
         *keep,
         "id",
@@ -358,6 +358,22 @@ def refresh_contract_alerts(
     return kept, removed
 
 
+def due_notices(alerts: DataFrame, as_of: dt.date) -> DataFrame:
+    """The alerts with the notice that each is due after the refresh of ``as_of``, which then counts as sent.
+
+    ``notice`` is 1 for an alert refreshed on that date without a notice so far, 2 for one with only
+    the first, and null otherwise.
+    """
+    refreshed = F.col("updated_at") == run_time(midnight(as_of))
+    notice = F.when(refreshed & ~F.col("first_alert_sent"), 1).when(refreshed & ~F.col("second_alert_sent"), 2)
+    return alerts.withColumn("notice", notice).withColumns(
+        {
+            "first_alert_sent": F.col("first_alert_sent") | F.coalesce(F.col("notice") == 1, F.lit(False)),
+            "second_alert_sent": F.col("second_alert_sent") | F.coalesce(F.col("notice") == 2, F.lit(False)),
+        }
+    )
+
+
 def purge_orphan_alerts(alerts: DataFrame, employees: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(alerts whose employee exists in any status, alerts removed as orphans)."""
     ids = employees.select(F.col("id").alias("_eid")).distinct()

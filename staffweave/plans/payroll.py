@@ -11,8 +11,10 @@ not match the requested month are quarantined with their items.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffweave import schemas
@@ -210,3 +212,42 @@ def payroll_concept_totals(stored: DataFrame, employees: DataFrame, areas: DataF
         F.count_distinct("employee_id").cast("long").alias("employees"),
         F.sum("amount").cast("double").alias("amount"),
     )
+
+
+def payslip_revisions(headers: DataFrame) -> DataFrame:
+    """What each fetch of a month added, removed or changed against the fetch before it.
+
+    Every payslip of a fetch is sent to its own fetch and to the next one, where both sides meet in
+    one aggregation.  There is one fetch per requested month and day, so the list of fetches is small.
+    Of a payslip that repeats within a fetch, the highest record id counts.
+    """
+    fetch = ["fetch_period", "extracted_at"]
+    order = Window.partitionBy("fetch_period").orderBy("extracted_at")
+    fetches = headers.select(*fetch).distinct().select(
+        *fetch, F.lag("extracted_at").over(order).isNotNull().alias("_has_earlier"), F.lead("extracted_at").over(order).alias("_next")
+    )
+    measures = [stored for _, stored in schemas.MEASURES]
+    flat = flatten_settlements(headers.where("liquidacion_id IS NOT NULL"), *fetch)
+    sent = flat.groupBy(*fetch, "liquidacion_id").agg(F.max_by(F.struct(*measures), "record_id").alias("_sent"))
+    sides = F.array(
+        F.struct(F.when(F.col("_has_earlier"), F.col("extracted_at")).alias("at"), F.lit("after").alias("side")),
+        F.struct(F.col("_next").alias("at"), F.lit("before").alias("side")),
+    )
+    met = (
+        sent.join(fetches, fetch)
+        .select("fetch_period", "liquidacion_id", "_sent", F.explode(sides).alias("_to"))
+        .where("_to.at IS NOT NULL")
+        .groupBy("fetch_period", F.col("_to.at").alias("fetched_at"), "liquidacion_id")
+        .agg(*[F.max(F.when(F.col("_to.side") == side, F.col("_sent"))).alias(side) for side in ("before", "after")])
+    )
+    differing = reduce(add, [(~F.col(f"before.{m}").eqNullSafe(F.col(f"after.{m}"))).cast("int") for m in measures])
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").when(differing > 0, "changed")
+    return met.withColumn("change", change).where("change IS NOT NULL").select(
+        "fetch_period",
+        "fetched_at",
+        "liquidacion_id",
+        "change",
+        F.when(F.col("change") == "changed", differing).alias("changed_measures"),
+        F.col("before.liquido_a_pagar").alias("net_before"),
+        F.col("after.liquido_a_pagar").alias("net_after"),
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staffweave.functions import cleanse as C
 from staffweave.functions.times import run_time
+from staffweave.operators.intervals import overlapping
 from staffweave.operators.windows import is_active_loose, prefer_active_then_highest
 
 DEFAULT_AS_OF = dt.date(2026, 12, 22)
@@ -420,3 +421,61 @@ def contacts_by_id_list(employees: DataFrame, ruts: DataFrame) -> DataFrame:
     return employees.join(wanted, employees["rut"] == wanted["_r"], "left_semi").select(
         F.col("id").alias("employee_id"), "rut", "full_name", "email", "personal_email"
     )
+
+
+def vacation_leave_conflicts(vacations: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Each approved vacation with each approved leave of the employee that shares a day with it."""
+    approved = F.expr(f"lower({C.strip_sql('status')}) = 'aprobada'")
+    v = vacations.where(approved).select("employee_id", F.col("id").alias("vacation_id"), F.col("start_date").alias("_vs"), F.col("end_date").alias("_ve"))
+    i = incidents.where(approved).select(
+        "employee_id", F.col("id").alias("incident_id"), "type_permission", F.col("start_date").alias("_is"), F.col("end_date").alias("_ie")
+    )
+    pairs = overlapping(v, i, "employee_id", (F.col("_vs"), F.col("_ve")), (F.col("_is"), F.col("_ie")))
+    return pairs.withColumns({"overlap_start": F.greatest("_vs", "_is"), "overlap_end": F.least("_ve", "_ie")}).select(
+        "vacation_id",
+        "incident_id",
+        "employee_id",
+        "type_permission",
+        "overlap_start",
+        "overlap_end",
+        C.inclusive_days("overlap_start", "overlap_end").cast("int").alias("days"),
+    )
+
+
+def staff_turnover_monthly(employees: DataFrame, areas: DataFrame, as_of: dt.date = DEFAULT_AS_OF, start: dt.date = KPI_START) -> DataFrame:
+    """Headcount at the start and end of each month per company, with hires, leavers and turnover.
+
+    Each hire is two events, an entry and an exit.  They are counted per month, those before ``start``
+    in one month of their own, and headcount is the running sum; no row is made per employee and month.
+    """
+    first, last = start.replace(day=1), as_of.replace(day=1)
+    company = areas.select(F.col("id").alias("area_id"), F.col("first_level_id").alias("empresa_id"))
+    hired = employees.where("active_since IS NOT NULL AND (active_until IS NULL OR active_until >= active_since)")
+    earlier = F.lit(first - dt.timedelta(days=1)).cast("date")
+    month = lambda c: F.when(F.col(c) < F.lit(first), earlier).otherwise(F.trunc(c, "month"))
+    events = F.array(
+        F.struct(month("active_since").alias("mes"), F.lit(1).alias("hires"), F.lit(0).alias("leavers")),
+        F.struct(month("active_until").alias("mes"), F.lit(0).alias("hires"), F.lit(1).alias("leavers")),
+    )
+    counted = (
+        hired.join(company, "area_id", "left")
+        .select("empresa_id", F.explode(events).alias("_e"))
+        .where(F.col("_e.mes") <= F.lit(last))
+        .groupBy("empresa_id", F.col("_e.mes").alias("mes"))
+        .agg(F.sum("_e.hires").alias("hires"), F.sum("_e.leavers").alias("leavers"))
+        .checkpoint()
+    )
+    months = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH")))
+    nothing = counted.select("empresa_id").distinct().select("empresa_id", months.alias("mes"), F.lit(0).alias("hires"), F.lit(0).alias("leavers"))
+    per_month = counted.unionByName(nothing).groupBy("empresa_id", "mes").agg(F.sum("hires").alias("hires"), F.sum("leavers").alias("leavers"))
+    before = Window.partitionBy("empresa_id").orderBy("mes").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.coalesce(F.sum(F.col("hires") - F.col("leavers")).over(before), F.lit(0))
+    return (
+        per_month.withColumn("opening", opening)
+        .withColumn("closing", F.expr("opening + hires - leavers"))
+        .where((F.col("mes") >= F.lit(first)) & (F.col("opening") + F.col("hires") > 0))
+        .select(
+            "mes", "empresa_id", "opening", "hires", "leavers", "closing",
+            round_pct(F.col("leavers") * 2, F.col("opening") + F.col("closing")).alias("turnover_pct"),
+        )
+    )

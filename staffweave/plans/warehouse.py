@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from staffweave import schemas, session
 from staffweave.plans import areas as area_plan
 from staffweave.plans import employees as emp
+from staffweave.plans import history
 from staffweave.plans import incidents as inc
 from staffweave.sources import feeds
 from staffweave.sources.store import TableStore
@@ -109,6 +110,15 @@ class Warehouse:
 
         return self._cached("employees_synced", build).select(*emp.EMP_COLUMNS)
 
+    def staff_days(self) -> list[dt.date]:
+        """The dates of all staff extracts in order."""
+        return [row["snapshot"] for row in emp.extract_runs(self.feed("staff_records")).orderBy("snapshot").collect()]
+
+    def employee_versions(self) -> DataFrame:
+        """Every version of every employee row with the extracts it held for, without soft deletes."""
+        build = lambda: history.employee_versions(emp.loaded_per_extract(self.feed("staff_records"), self.areas()))
+        return self._cached("employee_versions", build)
+
     def employees_through(self, day) -> DataFrame:
         """employee_sync over the extracts up to ``day``."""
         name = f"employees_synced_{day.isoformat()}"

@@ -141,6 +141,23 @@ class TableStore:
         """Add rows to a table that only grows, as new files beside the old ones."""
         df.write.mode("append").parquet(f"{self.root}/{name}")
 
+    def append_once(self, name: str, df: DataFrame, batch: str) -> None:
+        """Add the rows of a named batch, unless that batch is in the table already.
+
+        The rows go to a folder of their own that counts only once the commit log names it, so
+        neither a rerun nor a stop between the two writes can add them twice.
+        """
+        if any(tag == batch for _, tag in self.history(name)):
+            return
+        self.write(name, df, batch)
+
+    def read_batches(self, name: str, schema: T.StructType) -> DataFrame:
+        """The rows of all batches of a table filled by ``append_once``."""
+        paths = [path for _, _, path in self._history(name)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
         """All rows ever appended to ``name``."""
         return self.read_partitioned(name, schema)
