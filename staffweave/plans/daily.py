@@ -38,7 +38,7 @@ def daily_hr_run(spark: SparkSession, wh: Warehouse, as_of: dt.date = dt.date(20
         return store.read(f"daily_{name}", None) if store.exists(f"daily_{name}") else None
 
     vac, vac_bad = loads.sync_vacations(wh.feed("vacation_records"), last_run("vacations"), as_of, run_ts)
-    wh.quarantine(vac_bad)
+    wh.quarantine(vac_bad, f"vacations {as_of}")
     keep("vacations", "vacations", vac.drop("_action"))
     incidents = keep("incidents", "consolidado_incidencias", wh.incidents())
     alerts, _ = loads.refresh_contract_alerts(employees, last_run("contract_alerts"), as_of)

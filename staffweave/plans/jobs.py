@@ -279,7 +279,7 @@ def vacation_sync(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> D
     """The vacations table loaded from the open vacation requests."""
     wh = _wh(spark, folder)
     merged, bad = loads.sync_vacations(wh.feed("vacation_records"), as_of=as_of)
-    wh.quarantine(bad)
+    wh.quarantine(bad, f"vacations {as_of}")
     return wh.publish("vacations", merged.drop("_action"))
 
 
@@ -289,7 +289,7 @@ def recruiting_sync(spark: SparkSession, folder: str, run_ts: dt.datetime = RUN_
     merged, bad = loads.sync_selection_processes(wh.feed("hiring_requests"), run_ts=run_ts)
     if merged is None:
         return wh.store.read("selection_processes")
-    wh.quarantine(bad)
+    wh.quarantine(bad, f"selection processes {run_ts}")
     return wh.publish("selection_processes", merged.drop("_action"))
 
 
@@ -413,7 +413,7 @@ def payslip_month_load(
         year, month = pay.previous_month(AS_OF)
     period = pay.period_text(year, month)
     headers = wh.feed("payslip_records").where(F.col("fetch_period") == period)
-    table = pay.load_newest_fetches(wh.store, headers, wh.feed("payslip_lines"), run_ts)
+    table = pay.load_newest_fetches(wh.store, headers, wh.feed("payslip_lines"), run_ts, again=True)
     return pay.headers_of(table.where(F.col("fetch_period") == period)).drop("record_id")
 
 

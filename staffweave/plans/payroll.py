@@ -23,6 +23,15 @@ from staffweave.operators import quarantine as Q
 from staffweave.operators.flatten import ITEM_COLUMNS, explode_settlement_items, flatten_settlements
 
 HEADER_COLUMNS = ["record_id"] + schemas.names(schemas.SETTLEMENTS)
+#: Header, item and fetch rows of the payslip table, side by side.
+STORED_ROWS = (
+    "kind string, fetch_period string, extracted_at timestamp, record_id bigint, liquidacion_id bigint, employee_id bigint, "
+    "rut string, periodo string, anio int, mes int, pay_period date, "
+    + "".join(f"{stored} double, " for _, stored in schemas.MEASURES)
+    + "cerrada boolean, raw_payload string, created_at timestamp_ntz, line_no int, item_type string, income_type string, "
+    "subtype string, name string, amount double, taxable boolean, imponible double, anticipo double, credit_type string, "
+    "institution string, description string, code string, item_code string, quarantined bigint"
+)
 DEFAULT_AS_OF = dt.date(2026, 12, 22)
 
 
@@ -121,23 +130,23 @@ def replace_months(store, stored: DataFrame) -> None:
     store.replace_partitions("payslips", stored, ["fetch_period"])
 
 
-def load_newest_fetches(store, headers: DataFrame, lines: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def load_newest_fetches(store, headers: DataFrame, lines: DataFrame, run_ts: dt.datetime, again: bool = False) -> DataFrame:
     """Bring the payslip table up to the newest fetch of every month in ``headers``; returns the table.
 
-    Months whose newest fetch is in force already are not read again.  Headers of
+    Months whose newest fetch is in force already are only loaded once more with ``again``.  Headers of
     another period and their items go to the quarantine.
     """
-    schema = month_rows(headers.limit(0), lines.limit(0), run_ts)[0].schema
-    held = store.read_partitioned("payslips", schema).where("kind = 'fetch'").select("fetch_period", F.col("extracted_at").alias("_held"))
+    held = store.read_partitioned("payslips", STORED_ROWS).where("kind = 'fetch'").select("fetch_period", F.col("extracted_at").alias("_held"))
     newest = headers.groupBy("fetch_period").agg(F.max("extracted_at").alias("_newest"))
-    due = newest.join(held, "fetch_period", "left").where("_held is null or _newest > _held").select("fetch_period")
-    periods = [row["fetch_period"] for row in due.collect()]  # bounded by the calendar
+    due = newest.join(held, "fetch_period", "left").where(F.lit(again) | F.expr("_held is null or _newest > _held"))
+    due = sorted((row["fetch_period"], str(row["_newest"])) for row in due.select("fetch_period", "_newest").collect())  # bounded by the calendar
+    periods = [period for period, _ in due]
     if periods:
         fetch = newest_fetches(headers.where(F.col("fetch_period").isin(periods)))
         stored, bad, bad_items = month_rows(fetch, lines, run_ts)
-        store.append("quarantine", bad.unionByName(bad_items))
+        store.append_once("quarantine", bad.unionByName(bad_items), f"payslips {due}")
         replace_months(store, stored)
-    return store.read_partitioned("payslips", schema)
+    return store.read_partitioned("payslips", STORED_ROWS)
 
 
 def month_calendar(spark, start: dt.date, end: dt.date) -> DataFrame:

@@ -60,10 +60,9 @@ class Warehouse:
         """Replace ``table`` as a whole with ``df`` (a new committed version) and return it."""
         return self.store.write(table, df, tag)
 
-    def quarantine(self, records: DataFrame) -> None:
-        """Append quarantine records (time, entity, key, error, payload)."""
-        if not records.isEmpty():
-            self.store.append("quarantine", records.select(*schemas.names(schemas.QUARANTINE)))
+    def quarantine(self, records: DataFrame, load: str) -> None:
+        """Add a load's quarantine records (time, entity, key, error, payload), once per landed data."""
+        self.store.append_once("quarantine", records.select(*schemas.names(schemas.QUARANTINE)), f"{load}:{self.landed}")
 
     def record(self, job: str, **counts: int) -> dict[str, int]:
         """Keep a job's counters (rows skipped, superseded, ...) in the ``job_counts`` table."""
@@ -76,7 +75,7 @@ class Warehouse:
     def areas(self) -> DataFrame:
         def build():
             merged, bad = area_plan.sync_areas(self.feed("org_units"))
-            self.quarantine(bad)
+            self.quarantine(bad, "areas")
             return merged
 
         if not self._is_current("areas"):
@@ -104,7 +103,7 @@ class Warehouse:
         def build():
             staff = self.feed("staff_records")
             staged = emp.stage_all(staff, self.areas()).checkpoint(eager=True)
-            self.quarantine(emp.quarantine_records(staged))
+            self.quarantine(emp.quarantine_records(staged), "employees")
             self.store.write("employee_load_audit", emp.audit_of(staff, staged))
             return emp.table_after(emp.last_loaded(staged))
 
@@ -145,7 +144,7 @@ class Warehouse:
             # Soft deletes mark employees but keep their rows, so both employee tables know the same ids.
             staff = self.employees() if self.store.exists("employees") else self.employees_synced()
             table, bad, skipped, known = inc.consolidate(self.feed("absence_records"), staff.select("id"), DEFAULT_RUN_TS)
-            self.quarantine(bad)
+            self.quarantine(bad, "incidents")
             table = self.store.write("incidents_consolidated", table, self.landed)
             self.record(
                 "incident_sync",

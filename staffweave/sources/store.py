@@ -158,10 +158,6 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
-        """All rows ever appended to ``name``."""
-        return self.read_partitioned(name, schema)
-
     # -- partitioned facts ------------------------------------------------
     def partitioned_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -175,7 +171,7 @@ class TableStore:
             .parquet(self.partitioned_path(name))
         )
 
-    def read_partitioned(self, name: str, schema: T.StructType) -> DataFrame:
+    def read_partitioned(self, name: str, schema: T.StructType | str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(self.partitioned_path(name))
         except Exception as exc:

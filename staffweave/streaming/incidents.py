@@ -50,8 +50,7 @@ def incident_batch(spark: SparkSession, store: TableStore, employee_ids: DataFra
         )
         prior = store.read(STATE, None) if store.exists(STATE) else None
         survivors = inc.supersede(valid, prior)
-        if not bad.isEmpty():
-            store.append("quarantine", bad)
+        store.append_once("quarantine", bad, f"incidents {newest}")
         store.write(STATE, survivors, newest)
 
     return apply

@@ -48,7 +48,7 @@ def payslip_batch(spark: SparkSession, store: TableStore, lines: DataFrame, root
         if newest.isEmpty():
             return
         stored, bad, bad_items = pay.month_rows(newest, lines, run_ts)
-        store.append("quarantine", bad.unionByName(bad_items))
+        store.append_once("quarantine", bad.unionByName(bad_items), f"payslips {last}")
         stored = store.write("payslip_batch", stored)
         pay.replace_months(store, stored)
         counts = stored.groupBy("fetch_period").agg(

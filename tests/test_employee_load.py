@@ -51,7 +51,7 @@ def test_every_staff_row_is_accounted_for(spark, data_root):
     loaded = wh.employees_synced()
     audit = wh.store.read("employee_load_audit", None).collect()
     assert sum(r.received for r in audit) == staff.count()
-    held = wh.store.read_appended("quarantine", schemas.struct_type(schemas.QUARANTINE)).where("entidad = 'employees'")
+    held = wh.store.read_batches("quarantine", schemas.struct_type(schemas.QUARANTINE)).where("entidad = 'employees'")
     assert held.count() == sum(r.quarantined for r in audit) > 0
     assert sum(r.inserted for r in audit) == loaded.count()
     wh.employees_synced()

@@ -64,9 +64,9 @@ def test_a_fetch_of_another_month_empties_the_month(spark, data_root):
     january = [("2026-01", "header", 1), ("2026-01", "item", 1)]
     assert kinds(first) == january + [("2026-02", "header", 2), ("2026-02", "item", 2)]
     assert kinds([*first, (3, "2026-01", "2026-02", day[1])]) == january
-    held = store.read_appended("quarantine", schemas.struct_type(schemas.QUARANTINE))
+    held = store.read_batches("quarantine", schemas.struct_type(schemas.QUARANTINE))
     assert sorted((r.entidad, r.clave) for r in held.collect()) == [("settlement_items", "3"), ("settlements", "3")]
-    report = pay.backfill_report(store.read_partitioned("payslips", pay.month_rows(like.limit(0), lines, run_ts)[0].schema), pay.month_calendar(spark, dt.date(2026, 1, 9), dt.date(2026, 3, 9)))
+    report = pay.backfill_report(store.read_partitioned("payslips", pay.STORED_ROWS), pay.month_calendar(spark, dt.date(2026, 1, 9), dt.date(2026, 3, 9)))
     assert sorted(map(tuple, report.collect())) == [(2026, 1, "ok", 1, 1, 0), (2026, 2, "error", 0, 0, 1), (2026, 3, "empty", 0, 0, 0)]
 
 
@@ -76,3 +76,10 @@ def test_each_backfill_obeys_its_range(spark, data_root):
     longer = jobs.payslip_backfill(spark, folder, dt.date(2026, 7, 1), dt.date(2026, 10, 1)).collect()
     assert sorted((r.anio, r.mes) for r in short) == [(2026, 9), (2026, 10)]
     assert sorted((r.mes, r.status) for r in longer) == [(m, "ok") for m in (7, 8, 9, 10)]
+
+
+def test_loading_a_month_again_stamps_the_new_run(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    runs = [dt.datetime(2026, 12, 22), dt.datetime(2026, 12, 23)]
+    loaded = [{r.created_at for r in jobs.payslip_month_load(spark, folder, run_ts=run).collect()} for run in runs]
+    assert loaded == [{runs[0]}, {runs[1]}]
