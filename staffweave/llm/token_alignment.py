@@ -38,6 +38,8 @@ from staffweave.llm.tokens import TokenEncoder
 PIECES = "piece_bpe_32k.model"
 #: Characters aligned together; a longer text is a block of its own.
 BLOCK = 4_000_000
+#: Tokens whose cuts are searched together, so that bisection stays within the processor's cache.
+SEARCHED = 100_000
 #: In place of the id of a piece that doesn't give its text back.
 _UNFAITHFUL = 0xFFFFFFFF
 
@@ -109,6 +111,12 @@ def shared_ends(ends_a: np.ndarray, ends_b: np.ndarray, low: np.ndarray, high: n
     return np.sort(np.concatenate(found)) if found else np.empty(0, np.int64)
 
 
+def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The different values of two ascending arrays, ascending."""
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    return both[np.append(True, both[1:] != both[:-1])[: len(both)]]
+
+
 @dataclass
 class Block:
     """The aligned tokens of some texts, one text after the other.
@@ -144,9 +152,17 @@ class Aligner:
         tokens_a, tokens_b = np.cumsum([0, *map(len, a)]), np.cumsum([0, *map(len, b)])
         ids_a, ids_b = np.concatenate([none, *a]).astype(np.int64), np.concatenate([none, *b]).astype(np.int64)
         ends_a, ends_b = np.cumsum(self._lengths_a[ids_a]), np.cumsum(self._b.lengths[ids_b])
-        last = tokens_a[1:][np.diff(tokens_a) > 0] - 1  # texts end in both
-        cuts = np.union1d(shared_ends(ends_a, ends_b, np.append(0, last[:-1] + 1)[: len(last)], last), last)
-        overlaps = np.union1d(ends_a, ends_b)
+        has = np.diff(tokens_a) > 0
+        first, last, last_b = tokens_a[:-1][has], tokens_a[1:][has] - 1, tokens_b[1:][has] - 1
+        cuts, begin = [last], 0  # texts end in both
+        while begin < len(last):
+            end = max(begin + 1, int(np.searchsorted(last, first[begin] + SEARCHED)))
+            at, at_b = first[begin], last_b[begin - 1] + 1 if begin else 0
+            own = shared_ends(ends_a[at : last[end - 1] + 1], ends_b[at_b : last_b[end - 1] + 1], first[begin:end] - at, last[begin:end] - at)
+            cuts.append(own + at)
+            begin = end
+        cuts = np.sort(np.concatenate(cuts))
+        overlaps = merged(ends_a, ends_b)
         links = np.stack([np.searchsorted(ends_a, overlaps), np.searchsorted(ends_b, overlaps)], axis=1)
         return Block(ids_a, ids_b, tokens_a, tokens_b, cuts + 1, np.searchsorted(ends_b, ends_a[cuts]) + 1, links)
 
@@ -271,7 +287,7 @@ def link_statistics(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     holders = stage(holders.withColumn("id_a", F.expr("pair div 65536")), "pairs")
     most = holders.groupBy("id_a").agg(F.max("holders").alias("most"))
     rated = holders.join(most, "id_a").select("pair", "holders", (F.col("holders") == F.col("most")).alias("is_best"))
-    sums = postings.join(rated, "pair").groupBy("block").applyInArrow(_sum_by_place, "block long, place long, n_best long, count_sum long")
+    sums = postings.join(rated.hint("merge"), "pair").groupBy("block").applyInArrow(_sum_by_place, "block long, place long, n_best long, count_sum long")
     return (
         found.where("pair is null")
         .join(sums, ["block", "place"], "left")
