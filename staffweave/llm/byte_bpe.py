@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
 
@@ -27,6 +28,8 @@ from staffweave.llm.word_scan import pieces
 RANKS = "byte_bpe_50k.tiktoken"
 #: Different pieces that a worker remembers, and the longest of them.
 REMEMBERED, LONGEST = 600_000, 64
+#: Texts encoded at once.
+ROWS = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -65,13 +68,13 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class PieceMemo(dict):
     """Encoded pieces as bytes, filled by ``encode`` when a piece is met for the first time."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, remembered: int = REMEMBERED):
         super().__init__()
-        self._encode = encode
+        self._encode, self._remembered = encode, remembered
 
     def __missing__(self, piece: str) -> bytes:
         ids = self._encode(piece)
-        if len(piece) <= LONGEST and len(self) < REMEMBERED:
+        if len(piece) <= LONGEST and len(self) < self._remembered:
             self[piece] = ids
         return ids
 
@@ -81,7 +84,7 @@ class ByteBpe:
 
     def __init__(self, path: str):
         ranks = read_ranks(path)
-        self._memo = PieceMemo(lambda piece: array("I", merge_pairs(piece.encode(), ranks)).tobytes())
+        self._memo = PieceMemo(lambda piece: array("I", merge_pairs(piece.encode(), ranks)).tobytes(), REMEMBERED // 2)
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             tokens[i] = token
@@ -114,20 +117,26 @@ def _path(tokenizer_dir: str | None) -> str:
 
 
 def encode_texts(docs: DataFrame, text: str = "text", tokens: str = "tokens", tokenizer_dir: str | None = None) -> DataFrame:
-    """Add the struct ``tokens``: ``ids`` (32-bit) and ``ends`` (64-bit), both little-endian bytes.
+    """Add the struct ``tokens``: ``ids`` and ``ends``, both as little-endian 32-bit numbers.
 
     ``ends`` are the byte offsets in the UTF-8 text at which the tokens end.
     """
+    kept = [c for c in docs.columns if c != tokens]
+    source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias("_text to encode"))
     kind = T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("ends", T.BinaryType())])
+    schema = T.StructType([*source.schema.fields[:-1], T.StructField(tokens, kind)])
 
-    @F.arrow_udf(kind)
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(_path(tokenizer_dir))
-        ids = list(bpe.encode([t or "" for t in texts.to_pylist()]))
-        ends = [bpe.ends(i).astype("<i8").tobytes() for i in ids]
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(ends, pa.binary())], ["ids", "ends"])
-
-    return docs.withColumn(tokens, encode.asNondeterministic()(F.col(f"`{text}`").cast("string")))
+        for batch in batches:
+            for begin in range(0, batch.num_rows, ROWS):
+                part = batch.slice(begin, ROWS)
+                ids = list(bpe.encode([t or "" for t in part.columns[-1].to_pylist()]))
+                ends = [bpe.ends(i).astype("<u4").tobytes() for i in ids]
+                found = pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(ends, pa.binary())], ["ids", "ends"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], found], schema.names)
+
+    return source.mapInArrow(encode, schema)
 
 
 def decoded(ids: str, tokenizer_dir: str | None = None):

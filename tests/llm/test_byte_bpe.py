@@ -47,7 +47,7 @@ def test_ids_and_round_trip_equal_the_public_library(spark, public):
         ids = np.frombuffer(row["tokens"]["ids"], "<u4").tolist()
         assert ids == public.encode_ordinary(text)
         assert bytes(row["back"]) == text.encode() and row["ids"] == "kept"
-        ends = np.frombuffer(row["tokens"]["ends"], "<i8")
+        ends = np.frombuffer(row["tokens"]["ends"], "<u4")
         assert ends.tolist() == np.cumsum([len(public.decode_single_token_bytes(i)) for i in ids]).tolist()
     assert byte_bpe.encode_texts(docs.limit(0)).count() == 0
 

@@ -78,3 +78,18 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
         assert table.columns == columns
     assert {r["doc_id"] for r in table.collect()} == {0, 1}
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 1}
+
+
+def test_pipeline_keeps_one_document_of_each_group_of_copies(spark, tmp_path):
+    rng = random.Random(17)
+    make = lambda: " ".join("".join(rng.choice("aeioubcdfg") for _ in range(6)) for _ in range(15))
+    first, second = [make() for _ in range(12)], [make() for _ in range(12)]
+    near = [*first[:5], f"{first[5]} changed", *first[6:]]
+    texts = ["\n".join(lines) for lines in (first, near, first, second, second, first[:6] + second[:6])]
+    docs = [(i, t, "en", "s", len(t)) for i, t in enumerate(texts)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, "an item that no document holds")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    table = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, function in corpus_pipeline.STAGES[:-1]:
+        table = function(spark, table, str(tmp_path))
+    assert {r["doc_id"]: r["text"] for r in table.collect()} == {0: texts[0], 3: texts[3]}
