@@ -137,8 +137,9 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return build_ledger(docs).select(
         "doc_id",
-        *[f"ledger.{name}" for name in MEASURES],
-        "ledger.failed_rules",
+        *[f"ledger.{name}" for name in MEASURES[:5]],
         (~passes("base")).alias("base_failed"),
         passes().alias("kept"),
+        *[f"ledger.{name}" for name in MEASURES[5:]],
+        "ledger.failed_rules",
     )
