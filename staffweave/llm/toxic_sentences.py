@@ -2,11 +2,15 @@
 
 A document is a bag of sentences.  Each sentence gets the probability of being toxic from its
 words, and the document is toxic unless all of its sentences are clean (noisy-or):
-``1 - prod(1 - p)``.  The weights are fitted so that this agrees with the labels, which leaves the
-blame with the sentences that tell toxic documents from clean ones.
+``1 - (1 - leak) * prod(1 - p)``.  The weights are fitted so that this agrees with the labels, which
+leaves the blame with the sentences that tell toxic documents from clean ones.
+
+Length alone is no evidence.  Sentences without a telling word don't enter the product; ``leak``, one
+probability for each document, stands for toxicity that no word tells.  Sentences that are rather
+clean than toxic can't add up either: the worst of them stands in for ``leak`` if it is higher.
 
 Features are words and their first letters, kept where a likelihood-ratio test ties them to the
-label.  The fit uses at most ``SAMPLE`` labelled documents of either kind, chosen by a hash of their
+label; the ``MAX_FEATURES`` that are most in excess among toxic documents are tested.  The fit uses at most ``SAMPLE`` labelled documents of either kind, chosen by a hash of their
 key; only their counts per feature and the few kept features of each sentence leave the executors.
 Every document is then scored as a whole.
 
@@ -66,8 +70,9 @@ def evidence(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
 
 @dataclass
 class SentenceModel:
-    """A sentence's log-odds: ``bias`` plus the weights of its words' features."""
+    """Log-odds: ``leak`` of a document without evidence, ``bias`` plus its words' weights of a sentence."""
 
+    leak: float
     bias: float
     weights: dict[str, float]
 
@@ -77,18 +82,18 @@ class SentenceModel:
 
     def score(self, text: str, words: dict[str, float]) -> tuple[float, list[tuple[str, float]]]:
         """The document's score and its sentences that are rather toxic than not."""
-        clean, offending = 1.0, []
-        quiet = 1 / (1 + np.exp(self.bias))
-        for sentence in sentences(text) or [""]:
+        slight, clean, offending = 1 / (1 + np.exp(-self.leak)), 1.0, []
+        for sentence in sentences(text):
             weight = sum(map(words.__getitem__, sentence.split()))
             if not weight:
-                clean *= quiet
                 continue
             toxic = 1 / (1 + np.exp(-self.bias - weight))
-            clean *= 1 - toxic
-            if toxic >= 0.5:
+            if toxic < 0.5:
+                slight = max(slight, toxic)
+            else:
+                clean *= 1 - toxic
                 offending.append((sentence.strip(), float(toxic)))
-        return float(1 - clean), offending
+        return float(1 - clean * (1 - slight)), offending
 
 
 class _WordWeights(dict):
@@ -103,31 +108,35 @@ class _WordWeights(dict):
         return weight
 
 
-def fit(bags: list[tuple[int, int, list[list[int]]]], n_features: int, steps: int = 400, penalty: float = 1e-4) -> tuple[float, np.ndarray]:
-    """Bias and weights under which noisy-or scores agree best with the labels.
+def fit(bags: list[tuple[int, list[list[int]]]], n_features: int, steps: int = 400, penalty: float = 1e-4) -> tuple[float, float, np.ndarray]:
+    """Leak, bias and weights under which noisy-or scores agree best with the labels.
 
-    A bag is a document's label, its number of sentences, and the features of those that have any.
+    A bag is a document's label and the features of those sentences that have any.
     """
-    labels = np.array([label for label, _, _ in bags], float)
-    told = [(document, features) for document, (_, _, found) in enumerate(bags) for features in found]
+    labels = np.array([label for label, _ in bags], float)
+    told = [(document, features) for document, (_, found) in enumerate(bags) for features in found]
     document = np.array([d for d, _ in told], int)
-    quiet = np.array([n - len(found) for _, n, found in bags], float)
     sentence = np.repeat(np.arange(len(told)), [len(f) for _, f in told])
     feature = np.array([f for _, found in told for f in found], int)
-    value = np.concatenate([[-6.0], np.full(n_features, 0.5)])
+    value = np.concatenate([[-4.0, -4.0], np.full(n_features, 0.5)])
     mean, square = np.zeros_like(value), np.zeros_like(value)
     for step in range(1, steps + 1):
-        odds = value[0] + np.bincount(sentence, value[1:][feature], len(told))
+        odds = value[1] + np.bincount(sentence, value[2:][feature], len(told))
         toxic, idle = 1 / (1 + np.exp(-odds)), 1 / (1 + np.exp(-value[0]))
-        log_clean = np.bincount(document, np.log1p(-np.minimum(toxic, 1 - 1e-12)), len(bags)) + quiet * np.log1p(-idle)
+        # As in scoring, sentences that are rather clean count only where they are their document's worst.
+        worst = np.zeros(len(bags))
+        np.maximum.at(worst, document, toxic)
+        toxic = np.where((toxic >= 0.5) | (toxic == worst[document]), toxic, 0.0)
+        log_clean = np.bincount(document, np.log1p(-np.minimum(toxic, 1 - 1e-12)), len(bags)) + np.log1p(-idle)
         score = np.maximum(-np.expm1(log_clean), 1e-12)
         # Raising a sentence's log-odds by d changes its document's loss by p * (1 - label / score) * d.
         pull = (1 - labels / score) / len(labels)
         by_sentence = pull[document] * toxic
-        slope = np.concatenate([[by_sentence.sum() + (pull * quiet).sum() * idle], np.bincount(feature, by_sentence[sentence], n_features) + penalty * value[1:]])
+        by_feature = np.bincount(feature, by_sentence[sentence], n_features) + penalty * value[2:]
+        slope = np.concatenate([[pull.sum() * idle, by_sentence.sum()], by_feature])
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         value -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-9)
-    return float(value[0]), value[1:]
+    return float(value[0]), float(value[1]), value[2:]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +160,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     if len(sizes) < 2:
         share = min(max(sizes.get(1, 0) / max(1, sum(sizes.values())), 1e-6), 1 - 1e-6)
         bags.unpersist()
-        return SentenceModel(float(np.log(share / (1 - share))), {})
+        return SentenceModel(float(np.log(share / (1 - share))), 0.0, {})
     counts = (
         bags.mapInArrow(_count_features, "feature string, toxic long, clean long")
         .groupBy("feature")
@@ -168,16 +177,16 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         for batch in batches:
             rows = []
             for words, y in zip(batch.column(0), batch.column(1)):
-                parts = sentences(words.as_py() or "") or [""]
+                parts = sentences(words.as_py() or "")
                 found = [sorted({numbers[f] for word in part.split() for f in word_features(word) if f in numbers}) for part in parts]
-                rows.append({"label": y.as_py(), "n": len(parts), "found": [f for f in found if f]})
-            kind = pa.schema([("label", pa.int32()), ("n", pa.int64()), ("found", pa.list_(pa.list_(pa.int32())))])
+                rows.append({"label": y.as_py(), "found": [f for f in found if f]})
+            kind = pa.schema([("label", pa.int32()), ("found", pa.list_(pa.list_(pa.int32())))])
             yield pa.RecordBatch.from_pylist(rows, kind)
 
-    rows = bags.mapInArrow(featured, "label int, n long, found array<array<int>>").collect()
+    rows = bags.mapInArrow(featured, "label int, found array<array<int>>").collect()
     bags.unpersist()
-    bias, weights = fit([tuple(row) for row in rows], len(names))
-    return SentenceModel(bias, dict(zip(names, weights.tolist())))
+    leak, bias, weights = fit([tuple(row) for row in rows], len(names))
+    return SentenceModel(leak, bias, dict(zip(names, weights.tolist())))
 
 
 def with_toxicity(docs: DataFrame, model: SentenceModel, text: str = "text", toxicity: str = "toxicity") -> DataFrame:

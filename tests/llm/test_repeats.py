@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staffweave.llm import benchmark_leaks, components, line_chunks, near_duplicates, repeated_strings
 
@@ -117,30 +118,42 @@ def test_repeated_line_runs_stay_once(spark):
     assert found[3]["row"] == "row 3"
 
 
-def without_repeated_pairs(texts):
-    """What is left of each text when both lines of every pair seen before are taken out."""
+def without_repeated_runs(texts, min_words):
+    """What is left of each text without runs of pairs seen before, if they have enough words."""
     seen, left = set(), []
     for text in texts:
-        lines, gone = text.split("\n"), set()
+        lines, runs = text.split("\n"), []
         for i, pair in enumerate(zip(lines, lines[1:])):
-            if pair in seen and "".join(pair).strip():
-                gone |= {i, i + 1}
+            if pair in seen:
+                if runs and runs[-1][-1] == i:
+                    runs[-1].append(i + 1)
+                else:
+                    runs.append([i, i + 1])
             seen.add(pair)
+        gone = {i for run in runs if len(" ".join(lines[i] for i in run).split()) >= min_words for i in run}
         left.append(("\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)))
     return left
 
 
-def test_short_passages_are_removed_whole(spark):
+@pytest.mark.parametrize("min_words", [1, 10])
+def test_repeated_lines_equal_a_plain_search(spark, min_words):
     rng = random.Random(14)
-    passages = [[f"passage {p} line {i}" for i in range(rng.choice([2, 2, 3, 5]))] for p in range(20)]
+    passages = [[f"passage {p} line {i}" for i in range(rng.choice([2, 2, 3, 5, 30]))] for p in range(20)]
     texts = []
     for d in range(60):
         parts = [[f"own {d} {i}"] * rng.choice([1, 1, 1, 4]) + rng.choice(passages) + [""] * rng.randint(0, 2) for i in range(3)]
         texts.append("\n".join(sum(parts, [])))
-    found = line_chunks.remove_repeated_chunks(docs_of(spark, texts)).orderBy("doc_id").collect()
-    assert [(r["text"], r["removed_lines"]) for r in found] == without_repeated_pairs(texts)
+    found = line_chunks.remove_repeated_chunks(docs_of(spark, texts), min_words=min_words).orderBy("doc_id").collect()
+    assert [(r["text"], r["removed_lines"]) for r in found] == without_repeated_runs(texts, min_words)
     left = "\n".join(r["text"] for r in found).split("\n")
-    assert all(left.count(line) == 1 for passage in passages for line in passage if any(line in t.split("\n") for t in texts))
+    long = [line for passage in passages if 4 * len(passage) >= min_words for line in passage]
+    assert all(left.count(line) == 1 for line in long if any(line in t.split("\n") for t in texts))
+
+
+def test_common_pairs_of_lines_stay(spark):
+    texts = [f"Contents\n\nA text of its own, number {i}\n}}\n}}" for i in range(5)]
+    found = line_chunks.remove_repeated_chunks(docs_of(spark, texts).withColumn("removed_lines", F.lit("kept"))).collect()
+    assert {(r["text"], r["removed_lines"]) for r in found} == {(text, "kept") for text in texts}
 
 
 def test_repeated_rows_count_as_one_document(spark):

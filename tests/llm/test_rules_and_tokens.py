@@ -150,6 +150,9 @@ def test_toxicity_is_learnt_and_located(spark):
     tested = [r for r in scored if zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0]
     assert sum((r["toxicity"]["score"] >= 0.5) == bool(r["toxic"]) for r in tested) >= 0.97 * len(tested)
     assert all("vexo" in s["sentence"] for r in tested if r["toxic"] for s in r["toxicity"]["offending"])
+    clean = ". ".join(r["text"] for r in scored if not r["toxic"]) + ". "
+    texts = [clean * (1 + 20_000 // clean.count(".")), (rows[1][1] + ". ") * 5000]
+    assert all(r["toxicity"]["score"] < 0.5 for r in toxic_sentences.with_toxicity(docs_of(spark, texts), model).collect())
 
 
 def test_toxicity_without_labels_or_text(spark):
