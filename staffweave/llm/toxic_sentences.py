@@ -123,10 +123,6 @@ def fit(bags: list[tuple[int, list[list[int]]]], n_features: int, steps: int = 4
     for step in range(1, steps + 1):
         odds = value[1] + np.bincount(sentence, value[2:][feature], len(told))
         toxic, idle = 1 / (1 + np.exp(-odds)), 1 / (1 + np.exp(-value[0]))
-        # As in scoring, sentences that are rather clean count only where they are their document's worst.
-        worst = np.zeros(len(bags))
-        np.maximum.at(worst, document, toxic)
-        toxic = np.where((toxic >= 0.5) | (toxic == worst[document]), toxic, 0.0)
         log_clean = np.bincount(document, np.log1p(-np.minimum(toxic, 1 - 1e-12)), len(bags)) + np.log1p(-idle)
         score = np.maximum(-np.expm1(log_clean), 1e-12)
         # Raising a sentence's log-odds by d changes its document's loss by p * (1 - label / score) * d.
