@@ -1,9 +1,10 @@
 """Remove every string of ``LENGTH`` bytes that an earlier document holds, wherever it begins.
 
-Strings are compared by suffix sorting, but only those that can be equal ever meet:
+A text that is an exact copy goes whole: only the copy with the smallest key is searched.  Strings
+are compared by suffix sorting, but only those that can be equal ever meet:
 
 1.  Each string is filed under the smallest hash among its pieces of ``PIECE`` bytes.  Equal strings
-    have the same smallest piece at the same place, so files that one document fills are dropped.
+    have the same smallest piece at the same place, so files that one text fills are dropped.
 2.  For the others, the bytes around each smallest piece are cut out, lined up at that piece.  Such
     lines meet in collections that hold all lines of a piece.
 3.  A collection is sorted column by column from the right.  Each round puts one symbol in front of
@@ -78,44 +79,54 @@ def _file_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for one, text in zip(batch.column(0), batch.column(1)):
             raw = text.as_buffer()
             if raw is not None and raw.size >= LENGTH:
-                pieces, begins, counts = smallest_pieces(piece_hashes(np.frombuffer(raw, np.uint8)))
-                found.append((pieces.view(np.int64), begins * 64 + counts))
+                pieces = np.unique(smallest_pieces(piece_hashes(np.frombuffer(raw, np.uint8)))[0])
+                found.append(pieces.view(np.int64))
                 ids.append(np.full(len(pieces), one.as_py(), np.int64))
         if ids:
-            columns = [np.concatenate([f[0] for f in found]), np.concatenate(ids), np.concatenate([f[1] for f in found])]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["piece", "id", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(ids))], ["piece", "hash"])
 
 
-def _shared_by_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_by_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, ranges in groups(batches):
         begins, ends = np.array(ranges).T
-        ids = table.column("id").to_numpy()
+        ids = table.column("hash").to_numpy()
         shared = np.repeat(ids[begins] != ids[ends - 1], ends - begins)
-        yield from table.filter(pa.array(shared)).select(["id", "piece", "place"]).combine_chunks().to_batches()
+        yield from table.filter(pa.array(shared)).select(["hash", "piece"]).combine_chunks().to_batches()
+
+
+def _meant_bytes(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Which bytes of each line belong to its ``n`` strings from ``first`` on: only they are moved."""
+    column = np.arange(LINE)
+    return (column >= first[:, None]) & (column < (first + n)[:, None] + LENGTH - 1)
 
 
 def _cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes around each shared piece; ``first`` and ``n`` tell which strings are meant."""
     for batch in batches:
-        for one, text, pieces, places in zip(*batch.columns):
+        for one, text, shared in zip(*batch.columns):
             raw = np.frombuffer(text.as_buffer(), np.uint8)
+            if len(raw) < LENGTH:  # another row with the same key
+                continue
             hashes = piece_hashes(raw)
-            wanted = pieces.values.to_numpy().view(np.uint64)
-            begins, counts = np.divmod(places.values.to_numpy(), 64)
+            wanted, begins, counts = smallest_pieces(hashes)
+            known = np.isin(wanted, shared.values.to_numpy().view(np.uint64))
+            wanted, begins, counts = wanted[known], begins[known], counts[known]
             padded = np.concatenate([np.zeros(PLACES - 1, np.uint8), raw, np.zeros(LENGTH, np.uint8)])
             while len(begins):
                 around = hashes[np.minimum(begins[:, None] + np.arange(PLACES), len(hashes) - 1)]
                 offset = np.argmax(around == wanted[:, None], axis=1)
                 n = np.minimum(counts, offset + 1)
-                lines = padded[(begins + offset)[:, None] + np.arange(LINE)]
+                first = PLACES - 1 - offset
+                lines = padded[(begins + offset)[:, None] + np.arange(LINE)][_meant_bytes(first, n)]
+                ends = np.concatenate([[0], np.cumsum(n + LENGTH - 1)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(wanted.view(np.int64)),
                         pa.array(np.full(len(begins), one.as_py(), np.int64)),
                         pa.array(begins),
-                        pa.array((PLACES - 1 - offset).astype(np.int32)),
+                        pa.array(first.astype(np.int32)),
                         pa.array(n.astype(np.int32)),
-                        pa.Array.from_buffers(pa.binary(LINE), len(begins), [None, pa.py_buffer(lines.tobytes())]).cast(pa.binary()),
+                        pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(ends), pa.py_buffer(lines)]),
                     ],
                     ["piece", "id", "begin", "first", "n", "line"],
                 )
@@ -165,8 +176,10 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         kept = None
         for at in range(0, table.num_rows, COLLECTION):
             part = table.slice(at, COLLECTION)
-            lines = np.frombuffer(b"".join(part.column("line").to_pylist()), np.uint8).reshape(-1, LINE)
-            rows = [lines, *(part.column(c).to_numpy() for c in ("id", "first", "n", "begin"))]
+            rows = [part.column(c).to_numpy() for c in ("id", "first", "n", "begin")]
+            lines = np.zeros((part.num_rows, LINE), np.uint8)
+            lines[_meant_bytes(rows[1], rows[2])] = np.frombuffer(b"".join(part.column("line").to_pylist()), np.uint8)
+            rows = [lines, *rows]
             if kept is not None:
                 rows = [np.concatenate(pair) for pair in zip(kept, rows)]
             lines, ids, first, n, begin = rows
@@ -210,21 +223,26 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     """Per document ``key`` and ``left``: its bytes before and removed, the removed spans, and what is left."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").cast("binary").alias("text"))
-    filed = texts.where("id is not null").mapInArrow(_file_strings, "piece long, id long, place long")
+    long = texts.where(f"id is not null and octet_length(text) >= {LENGTH}").withColumn("hash", F.xxhash64("text"))
+    digests = stage(long.select("id", "hash", F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").cast("long").alias("n")), "text-digests")
+    owners = stage(digests.groupBy("digest").agg(F.min("id").alias("owner"), F.first("hash").alias("hash")), "text-owners")
+    copies = digests.join(owners.select("digest", "owner"), "digest").where("id != owner").select("id", F.lit(0).cast("long").alias("low"), F.col("n").alias("high"))
+    filed = long.select("hash", "text").mapInArrow(_file_strings, "piece long, hash long")
     shared = stage(
-        filed.repartition(partitions, "piece").sortWithinPartitions("piece", "id").mapInArrow(_shared_by_documents, "id long, piece long, place long"),
+        filed.repartition(partitions, "piece").sortWithinPartitions("piece", "hash").mapInArrow(_shared_by_texts, "hash long, piece long"),
         "shared-pieces",
     )
-    by_document = shared.groupBy("id").agg(F.collect_list(F.struct("piece", "place")).alias("found"))
+    by_text = shared.groupBy("hash").agg(F.collect_set("piece").alias("pieces"))
+    by_document = by_text.join(owners.select("hash", F.col("owner").alias("id")), "hash").select("id", "pieces")
     lines = (
         texts.join(by_document.hint("merge"), "id")
-        .select("id", "text", "found.piece", "found.place")
+        .select("id", "text", "pieces")
         .mapInArrow(_cut_lines, "piece long, id long, begin long, first int, n int, line binary")
     )
     spans = stage(
         lines.repartition(partitions, "piece").sortWithinPartitions("piece", "id").mapInArrow(_find_repeats, "id long, low long, high long"), "repeated-spans"
     )
-    spans = spans.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    spans = spans.unionByName(copies).groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     return texts.join(spans.hint("merge"), "id", "left").select(
         F.col("id").alias(key), _take_out.asNondeterministic()("text", F.col("spans.low"), F.col("spans.high")).alias("left")
     )
