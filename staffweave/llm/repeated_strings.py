@@ -6,7 +6,7 @@ are compared by suffix sorting, but only those that can be equal ever meet:
 1.  Each string is filed under the smallest hash among its pieces of ``PIECE`` bytes.  Equal strings
     have the same smallest piece at the same place, so files that one text fills are dropped.
 2.  For the others, the bytes around each smallest piece are cut out, lined up at that piece.  Such
-    lines meet in collections that hold all lines of a piece.
+    lines meet in collections, sorted by piece and document.
 3.  A collection is sorted column by column from the right.  Each round puts one symbol in front of
     every line: the symbols, read in the order of the suffixes sorted so far, are that column of the
     collection's Burrows-Wheeler transform, and sorting them stably gives the next order.  The
@@ -14,8 +14,8 @@ are compared by suffix sorting, but only those that can be equal ever meet:
     bytes hold the same string, and the smallest document among them keeps it.
 4.  The strings found are merged into spans and taken out of the texts.
 
-Collections are read from sorted shuffle files and dropped when done.  Of a piece that very many
-documents share, only lines that brought new strings are kept for the documents after them.
+Collections have a fixed size: they are read from sorted shuffle files and dropped when done.  Of a
+piece that goes on in the next one, only lines that brought new strings are kept.
 
 Texts are UTF-8 bytes; null texts count as empty.  Strings repeated within one document stay, as do
 those of rows that share a key.  Rows without a key are neither searched nor changed.  Without
@@ -34,7 +34,6 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from staffweave import session
-from staffweave.llm.shingles import groups
 from staffweave.llm.staging import stage
 
 LENGTH = 50
@@ -44,7 +43,7 @@ PLACES = LENGTH - PIECE + 1
 #: Bytes around a piece that all its strings lie in.
 LINE = PLACES - 1 + LENGTH
 #: Lines that are sorted at once.
-COLLECTION = 200_000
+COLLECTION = 50_000
 
 _FACTORS = ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F), (4, 0x165667B19E3779F9), (8, 0xD6E8FEB86659FD93))
 
@@ -74,12 +73,13 @@ def smallest_pieces(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _file_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filed = set()  # texts of this partition, so that copies go into the shuffle once
     for batch in batches:
         found, ids = [], []
         for one, text in zip(batch.column(0), batch.column(1)):
-            raw = text.as_buffer()
-            if raw is not None and raw.size >= LENGTH:
-                pieces = np.unique(smallest_pieces(piece_hashes(np.frombuffer(raw, np.uint8)))[0])
+            if one.as_py() not in filed:
+                filed.add(one.as_py())
+                pieces = np.unique(smallest_pieces(piece_hashes(np.frombuffer(text.as_buffer(), np.uint8)))[0])
                 found.append(pieces.view(np.int64))
                 ids.append(np.full(len(pieces), one.as_py(), np.int64))
         if ids:
@@ -87,11 +87,21 @@ def _file_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _shared_by_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table, ranges in groups(batches):
-        begins, ends = np.array(ranges).T
-        ids = table.column("hash").to_numpy()
-        shared = np.repeat(ids[begins] != ids[ends - 1], ends - begins)
-        yield from table.filter(pa.array(shared)).select(["hash", "piece"]).combine_chunks().to_batches()
+    """The sorted rows whose piece has a neighbour from another text; one row waits for the next batch."""
+    last, known = (np.empty(0, np.int64), np.empty(0, np.int64)), False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        pieces, hashes = (np.concatenate([old, column.to_numpy()]) for old, column in zip(last, batch.columns))
+        fresh = np.append(True, (pieces[1:] != pieces[:-1]) | (hashes[1:] != hashes[:-1]))
+        pieces, hashes = pieces[fresh], hashes[fresh]
+        same = pieces[1:] == pieces[:-1]
+        shared = np.append(known, same) | np.append(same, False)
+        last, known = (pieces[-1:], hashes[-1:]), shared[-1]
+        shared[-1] = False
+        yield pa.RecordBatch.from_arrays([pa.array(hashes[shared]), pa.array(pieces[shared])], ["hash", "piece"])
+    if known:
+        yield pa.RecordBatch.from_arrays([pa.array(last[1]), pa.array(last[0])], ["hash", "piece"])
 
 
 def _meant_bytes(first: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -170,31 +180,44 @@ def earliest_holders(lines: np.ndarray, ids: np.ndarray, first: np.ndarray, n: n
     return earliest
 
 
+def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in tables of about ``COLLECTION`` lines, wherever a piece ends."""
+    waiting, n = [], 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, COLLECTION):
+            waiting.append(batch.slice(at, COLLECTION))
+            n += waiting[-1].num_rows
+            if n >= COLLECTION:
+                yield pa.Table.from_batches(waiting)
+                waiting, n = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     places = np.arange(PLACES)[:, None]
-    for table, _ in groups(batches):
-        kept = None
-        for at in range(0, table.num_rows, COLLECTION):
-            part = table.slice(at, COLLECTION)
-            rows = [part.column(c).to_numpy() for c in ("id", "first", "n", "begin")]
-            lines = np.zeros((part.num_rows, LINE), np.uint8)
-            lines[_meant_bytes(rows[1], rows[2])] = np.frombuffer(b"".join(part.column("line").to_pylist()), np.uint8)
-            rows = [lines, *rows]
-            if kept is not None:
-                rows = [np.concatenate(pair) for pair in zip(kept, rows)]
-            lines, ids, first, n, begin = rows
-            earliest = earliest_holders(lines, ids, first, n)
-            meant = (first <= places) & (places < first + n)
-            new = np.arange(len(ids)) >= (0 if kept is None else len(kept[1]))
-            repeated = meant & (earliest < ids) & new
-            # Neighbouring strings make one span.
-            edges = np.diff(np.pad(repeated, ((1, 1), (0, 0))).astype(np.int8), axis=0).T
-            line, start = np.nonzero(edges == 1)
-            _, stop = np.nonzero(edges == -1)
-            low = begin[line] + start - first[line]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[line]), pa.array(low), pa.array(low + stop - start - 1 + LENGTH)], ["id", "low", "high"])
-            fresh = (meant & (earliest == ids)).any(axis=0)
-            kept = [column[fresh] for column in rows]
+    kept = None
+    for part in _collections(batches):
+        rows = [part.column(c).to_numpy() for c in ("id", "first", "n", "begin", "piece")]
+        lines = np.zeros((part.num_rows, LINE), np.uint8)
+        lines[_meant_bytes(rows[1], rows[2])] = np.frombuffer(b"".join(part.column("line").to_pylist()), np.uint8)
+        rows = [lines, *rows]
+        if kept is not None:
+            rows = [np.concatenate(pair) for pair in zip(kept, rows)]
+        lines, ids, first, n, begin, piece = rows
+        earliest = earliest_holders(lines, ids, first, n)
+        meant = (first <= places) & (places < first + n)
+        new = np.arange(len(ids)) >= (0 if kept is None else len(kept[1]))
+        repeated = meant & (earliest < ids) & new
+        # Neighbouring strings make one span.
+        edges = np.diff(np.pad(repeated, ((1, 1), (0, 0))).astype(np.int8), axis=0).T
+        line, start = np.nonzero(edges == 1)
+        _, stop = np.nonzero(edges == -1)
+        low = begin[line] + start - first[line]
+        yield pa.RecordBatch.from_arrays([pa.array(ids[line]), pa.array(low), pa.array(low + stop - start - 1 + LENGTH)], ["id", "low", "high"])
+        # The next collection may go on with the last piece: it needs the lines that brought new strings.
+        fresh = (meant & (earliest == ids)).any(axis=0) & (piece == piece[-1])
+        kept = [column[fresh] for column in rows]
 
 
 _LEFT = T.StructType(
