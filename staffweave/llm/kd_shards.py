@@ -9,7 +9,7 @@ side combined aggregation each), so what reaches Spark's driver depends on the n
 and never on the number of documents.  Below each dimension's value lies a hash of the row, so a
 value that a third of all rows share can be cut anywhere.
 
-Null metadata sorts first, a null text has no bytes, repeated rows are separate rows, and an
+Null metadata sorts first, NaN counts as the least number, a null text has no bytes, repeated rows are separate rows, and an
 empty table gives an empty result.  Columns of the input other than the named ones are ignored.
 """
 
@@ -19,9 +19,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staffweave import session
 from staffweave.llm.staging import stage
+from staffweave.operators.ordering import global_rank
 
 ROW_OVERHEAD = 16
 BINS = 1024
@@ -45,14 +47,32 @@ class Node:
     right: Node | None = None
 
 
-def _ordered_long(column: str, kind: str) -> Column:
-    """A 31-bit number that sorts like the column's values (strings: by their first four bytes)."""
-    if kind == "string":
-        head = F.rpad(F.hex(F.substring(F.col(column), 1, 4).cast("binary")), 8, "0")
-        value = F.shiftright(F.conv(F.substring(head, 1, 8), 16, 10).cast("long"), 1)
-    else:
-        value = F.least(F.greatest(F.col(column).cast("double"), F.lit(0.0)), F.lit(2.0**31 - 1)).cast("long")
-    return F.coalesce(value, F.lit(0).cast("long"))
+def _with_coordinates(docs: DataFrame, dimensions: tuple[str, ...], key: str) -> DataFrame:
+    """Add a coordinate ``_d0``, ``_d1``, ... for each dimension: 31 bits for its value, 31 for the row.
+
+    Numbers are scaled to the range that they span, other values are first replaced by their rank
+    among the distinct ones.
+    """
+    kinds = {field.name: field.dataType for field in docs.schema}
+    values = {}
+    for i, name in enumerate(dimensions):
+        values[f"_v{i}"] = F.col(name).cast("double")
+        if not isinstance(kinds[name], T.NumericType):
+            distinct = docs.select(F.col(name).alias(f"_k{i}")).where(f"_k{i} is not null").distinct()
+            ranks = stage(global_rank(distinct, [f"_k{i}"], f"_r{i}"), "kd-ranks")
+            docs = docs.join(ranks, F.col(name) == F.col(f"_k{i}"), "left").drop(f"_k{i}")
+            values[f"_v{i}"] = F.col(f"_r{i}").cast("double")
+    rows = stage(docs.withColumns(values).drop(*[f"_r{i}" for i in range(len(dimensions))]), "kd-values")
+    finite = lambda v: F.when(F.abs(v) < float("inf"), F.col(v))
+    ends = rows.agg(*[f(finite(v)) for v in values for f in (F.min, F.max)]).first()
+    tie = F.shiftright(F.xxhash64(F.col(key), F.monotonically_increasing_id()), 32).bitwiseAND(F.lit(0x7FFFFFFF))
+    coordinates = {}
+    for i, v in enumerate(values):
+        low, high = ends[2 * i] or 0.0, ends[2 * i + 1] or 0.0
+        inside = F.least(F.greatest(F.nanvl(v, F.lit(low)), F.lit(low)), F.lit(high))
+        place = (inside / 2 - low / 2) / ((high / 2 - low / 2) or 1.0) * (2**31 - 2) + 1
+        coordinates[f"_d{i}"] = F.shiftleft(F.when(F.col(v).isNull(), 0).otherwise(place).cast("long"), 31) + tie
+    return stage(rows.select("*", *[c.alias(name) for name, c in coordinates.items()]).drop(*values), "kd-rows")
 
 
 def _choose(node: Node, value: Column | str, pick) -> Column:
@@ -117,10 +137,8 @@ def assign_shards(docs: DataFrame, shards: int, dimensions: tuple[str, ...], siz
     ``docs`` should be a stored table: it is read once for every level of the tree.
     ``size`` names a positive long column, ``dimensions`` the metadata, ``key`` the order of slots.
     """
-    kinds = dict(docs.dtypes)
-    tie = F.shiftright(F.xxhash64(F.col(key), F.monotonically_increasing_id()), 32).bitwiseAND(F.lit(0x7FFFFFFF))
-    names = {f"_d{i}": F.shiftleft(_ordered_long(name, kinds[name]), 31) + tie for i, name in enumerate(dimensions)}
-    rows = stage(docs.select("*", *[value.alias(name) for name, value in names.items()]), "kd-rows")
+    rows = _with_coordinates(docs, dimensions, key)
+    names = [f"_d{i}" for i in range(len(dimensions))]
     spans = rows.agg(F.sum(size), *[f(name) for name in names for f in (F.min, F.max)]).first()
     root = Node(0, shards, total=spans[0] or 0)
     widths = {name: max(1, spans[2 + 2 * i] - spans[1 + 2 * i]) for i, name in enumerate(names)} if spans[0] else {}

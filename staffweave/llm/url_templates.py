@@ -7,7 +7,8 @@ pages its host has.  Branches below the same parent whose labels don't tell them
 A branch is then blocked if its share of good labels, drawn towards that of its host and of all
 hosts, is below ``MIN_PURITY``.
 
-Segments beyond ``DEPTH`` count as one.  Counts are combined before they are shuffled, and what the
+The tree grows for as long as some branch has ``MIN_LITERAL`` pages; below smaller branches all further
+segments are wildcards.  A round reads only the pages that go on.  Counts are combined before they are shuffled, and what the
 pages are joined with is stored first, so that a host with a third of all pages can be split.
 
 Null URLs and those without ``://`` have an empty host and path.  Repeated rows are judged each
@@ -30,7 +31,6 @@ RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-DEPTH = 4
 LITERAL_SHARE = 0.02
 MIN_LITERAL = 10
 ENOUGH_LABELS = 10
@@ -67,29 +67,34 @@ def _shrunk(good: str, labelled: str, towards: Column) -> Column:
 
 def path_templates(urls: DataFrame) -> DataFrame:
     """Add ``template`` to rows with ``host``, ``path`` and a label ``good`` that is 1, 0 or null."""
-    segments = F.expr(
-        "transform(sequence(1, least(size(parts), {0})), i -> "
-        "if(i = {0}, array_join(slice(parts, i, size(parts)), '/'), parts[i - 1]))".format(DEPTH)
-    )
-    split = urls.select("*", F.explode(F.array(F.split(F.expr("substring(path, 2)"), "/", -1))).alias("parts")).withColumn("segments", segments)
-    pages = stage(split.drop("parts").withColumn("template", F.lit("")), "url-segments")
+    split = F.split(F.expr("substring(coalesce(path, ''), 2)"), "/", -1)
+    pages = stage(urls.withColumns({"_segments": split, "template": F.lit("")}), "url-segments")
     branch = ["host", "template"]
-    for level in range(DEPTH):
-        pages = pages.withColumn("name", F.get("segments", F.lit(level)))
+    ended, level = [], 0
+    while True:
+        pages = pages.withColumn("_name", F.get("_segments", F.lit(level)))
         counts = [F.count(F.lit(1)).alias("n"), F.count("good").alias("labelled")]
-        names = stage(pages.where("name is not null").groupBy(*branch, "name").agg(*counts), "url-names")
+        names = stage(pages.groupBy(*branch, "_name").agg(*counts), "url-names")
         parents = stage(names.groupBy(*branch).agg(F.sum("n").alias("total")), "url-parents")
+        if (parents.agg(F.max("total")).first()[0] or 0) < MIN_LITERAL:
+            break
         literal = stage(
             names.where(f"n >= {MIN_LITERAL}")
             .join(parents, branch)
             .where(f"n >= {LITERAL_SHARE} * total or labelled >= {ENOUGH_LABELS} or n >= {ENOUGH_PAGES}")
-            .select(*branch, "name", F.col("name").alias("literal")),
+            .select(*branch, "_name", F.col("_name").alias("_literal")),
             "url-literals",
         )
-        segment = F.concat(F.lit("/" if level else ""), F.coalesce("literal", F.lit("*")))
-        longer = F.when(F.col("name").isNull(), F.col("template")).otherwise(F.concat("template", segment))
-        pages = stage(pages.join(literal, [*branch, "name"], "left").withColumn("template", longer).drop("name", "literal"), "url-templates")
-    return pages.drop("segments")
+        longer = F.concat("template", F.lit("/" if level else ""), F.coalesce("_literal", F.lit("*")))
+        pages = stage(pages.join(literal, [*branch, "_name"], "left").withColumn("template", longer).drop("_name", "_literal"), "url-templates")
+        level += 1
+        ended.append(pages.where(F.size("_segments") <= level))
+        pages = pages.where(F.size("_segments") > level)
+    wildcards = F.expr(f"repeat('/*', size(_segments) - {level})")
+    templates = pages.drop("_name").withColumn("template", F.concat("template", wildcards if level else F.substring(wildcards, 2, 2**31 - 1)))
+    for part in ended:
+        templates = templates.unionByName(part)
+    return templates.drop("_segments")
 
 
 def judge_templates(pages: DataFrame) -> DataFrame:

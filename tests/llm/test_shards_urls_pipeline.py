@@ -29,6 +29,23 @@ def test_few_or_no_rows_are_sharded(spark):
     assert kd_shards.assign_shards(docs.limit(0), 5, ("source",), "size", "doc_id").count() == 0
 
 
+def test_values_with_a_common_prefix_stay_apart(spark):
+    rows = [(i, f"collection-{i % 8}", float(i % 4 - 2) * 1e12, 16) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, score double, size long")
+    for dimension, groups in (("source", 8), ("score", 4)):
+        placed = kd_shards.assign_shards(docs, groups, (dimension,), "size", "doc_id")
+        assert set(placed.columns) == {*docs.columns, "shard", "slot"}
+        # A cut may miss its place by a few rows, so nearly all rows of a value share a shard.
+        largest = placed.groupBy(dimension, "shard").count().groupBy(dimension).agg(F.max("count").alias("n"))
+        assert min(r["n"] for r in largest.collect()) >= 0.97 * 1600 / groups
+
+
+def test_odd_numbers_are_sharded(spark):
+    rows = [(i, value, 16) for i, value in enumerate([None, float("nan"), float("inf"), -float("inf"), 1.7e308, -1.7e308, 0.0] * 9)]
+    placed = kd_shards.assign_shards(spark.createDataFrame(rows, "doc_id long, score double, size long"), 3, ("score",), "size", "doc_id")
+    assert sorted(r["count"] for r in placed.groupBy("shard").count().collect()) == [21, 21, 21]
+
+
 def test_hosts_paths_and_longest_rules(spark):
     urls = {
         "https://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/"),
@@ -62,6 +79,16 @@ def test_a_small_section_of_a_large_host_is_judged_by_itself(spark):
     assert found["s2/ads/*"] == "allow" and len(found) == 104
 
 
+def test_a_bad_section_deep_in_the_tree_is_blocked(spark):
+    rows = [("h", f"/a/b/c/d/{part}/{i}/{i}", int(part != "bad"), "n") for part in ("bad", "fine") for i in range(40)] + [("g", "/x/" * 300, None, None), ("g", None, 1, None)]
+    urls = spark.createDataFrame(rows, "host string, path string, good int, name string")
+    pages = url_templates.path_templates(urls)
+    assert set(pages.columns) == {*urls.columns, "template"} and pages.count() == len(rows)
+    found = {r["template"]: r["verdict"] for r in url_templates.judge_templates(pages).collect()}
+    assert found["a/b/c/d/bad/*/*"] == "block" and found["a/b/c/d/fine/*/*"] == "allow" and len(found) == 4
+    assert url_templates.path_templates(urls.limit(0)).count() == 0
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rng = random.Random(13)
     make = lambda n: " ".join("".join(rng.choice("aeioubcdfg") for _ in range(6)) for _ in range(n))
