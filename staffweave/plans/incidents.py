@@ -111,7 +111,7 @@ def loadable(
     known = flagged.where("known").drop("known")
     skipped = flagged.where(~F.col("known")).drop("known")
     payload = [c for c in known.columns if not c.startswith("_")]
-    valid, bad = Q.split(known, incident_rules(), "incidents", F.col("id"), payload, run_time(run_ts), keep)
+    valid, bad = Q.split(known, incident_rules(), "consolidado_incidencias", F.col("id"), payload, run_time(run_ts), keep)
     return valid, bad, skipped, known
 
 

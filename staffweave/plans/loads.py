@@ -1,5 +1,4 @@
-"""Loads of vacations, recruiting processes, job history and contract alerts,
-and the replay of quarantined rows."""
+"""Loads of vacations, recruiting processes, job history and contract alerts."""
 
 from __future__ import annotations
 
@@ -94,57 +93,6 @@ def sync_vacations(
     return merged, bad
 
 
-# -- quarantine replay -------------------------------------------------------
-
-REPLAYABLE = {"vacations": (VACATION_RAW, "id")}
-
-
-def replay_quarantine(
-    quarantine: DataFrame,
-    entity: str,
-    table: DataFrame,
-    run_ts: dt.datetime,
-    limit: int | None = None,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Retry the newest quarantined batch of ``entity``.
-
-    Returns (entity table with recovered rows upserted, remaining quarantine,
-    one-row counts of retried, recovered and failed).  Only the batch with the
-    greatest timestamp is retried, optionally only its first ``limit`` rows by
-    key; failed and unattempted rows stay quarantined.  A row is told from others of
-    its id by its payload.
-    """
-    if entity not in REPLAYABLE:
-        raise ValueError(f"no replay rule for entity {entity}")
-    raw_schema, _ = REPLAYABLE[entity]
-    mine = quarantine.where(F.col("entidad") == entity)
-    newest = mine.agg(F.max("timestamp").alias("_ts"))
-    batch = mine.join(newest, mine["timestamp"] == newest["_ts"], "left_semi")
-    if limit is not None:
-        batch = batch.orderBy(F.col("clave").cast("long"), "clave").limit(limit)
-    parsed = batch.withColumn("_row", F.from_json("payload", raw_schema)).select("timestamp", "entidad", "clave", "error", "payload", "_row.*")
-    typed, _ = validate_vacations(parsed, run_ts, keep=("timestamp", "clave", "payload"))
-    recovered = typed.select(
-        F.col("timestamp").alias("_rt"), F.col("clave").alias("_rk"), F.col("payload").alias("_rp"), F.lit(True).alias("_recovered")
-    ).distinct()
-    batch_rows = last_per_key(typed, ["id"], "_arrival").drop("_arrival", "timestamp", "clave", "payload")
-    merged = upsert_by_key(
-        table, batch_rows.select(*VACATION_COLUMNS[:-2]), ["id"], VACATION_COLUMNS, run_time(run_ts)
-    ).drop("_action")
-    hit = (
-        (quarantine["entidad"] == F.lit(entity))
-        & (quarantine["timestamp"] == recovered["_rt"])
-        & (quarantine["clave"] == recovered["_rk"])
-        & (quarantine["payload"] == recovered["_rp"])
-    )
-    remaining = quarantine.join(recovered, hit, "left_anti")
-    tried = batch.join(recovered, (batch["timestamp"] == recovered["_rt"]) & (batch["clave"] == recovered["_rk"]) & (batch["payload"] == recovered["_rp"]), "left")
-    counts = tried.agg(
-        F.count(F.lit(1)).alias("retried"), F.count_if(F.coalesce("_recovered", F.lit(False))).alias("recovered")
-    ).select(F.lit(entity).alias("entity"), "retried", "recovered", (F.col("retried") - F.col("recovered")).alias("failed"))
-    return merged, remaining, counts
-
-
 # -- recruiting ----------------------------------------------------------------
 
 SELECTION_COLUMNS = schemas.names(schemas.SELECTION_PROCESSES)

@@ -2,6 +2,8 @@
 
 A parked row keeps everything its feed sent, arrival columns included, so a recovery applies the
 entity's own rules in arrival order and ends with the table of a load that was never interrupted.
+
+Rows that broke a rule can be replayed once a newer batch holds them corrected.
 """
 
 from __future__ import annotations
@@ -14,6 +16,10 @@ from pyspark.sql import types as T
 
 from staffweave import schemas
 from staffweave.functions.times import run_time
+from staffweave.operators import quarantine as Q
+from staffweave.operators.flatten import flatten_areas
+from staffweave.operators.merge import upsert_by_key
+from staffweave.operators.windows import last_per_key
 from staffweave.plans import areas as area_plan
 from staffweave.plans import incidents as inc
 from staffweave.plans import loads
@@ -114,3 +120,73 @@ def recover_all(wh, store, as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
     store.write("consolidado_incidencias", inc.incident_table(store.read("incidents_consolidated", None)))
     store.write("quarantine", left)
     return wh.spark.createDataFrame(rows, "entity string, retried bigint, recovered bigint, failed bigint, skipped bigint, table_rows bigint")
+
+
+# -- replay of corrected rows ------------------------------------------------------------
+
+
+def _upsert_newest(table: DataFrame, valid: DataFrame, columns: list[str], run_ts: dt.datetime) -> DataFrame:
+    newest = last_per_key(valid.select(*columns[:-2], "_arrival"), ["id"], "_arrival").drop("_arrival")
+    return upsert_by_key(table, newest, ["id"], columns, run_time(run_ts)).drop("_action")
+
+
+def _valid_areas(rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    flat = flatten_areas(rows.withColumn("_arrival", feeds.arrival_key(*feeds.STAFF_ORDER)), "_arrival", "_row")
+    return Q.with_errors(flat, area_plan.area_rules(area_plan.AREA_COLUMNS[:-2])).where("size(_errors) = 0")
+
+
+def _valid_vacations(rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    return loads.validate_vacations(rows, run_ts, keep=("_row",))[0]
+
+
+def _valid_incidents(rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    ordered = rows.withColumn("_feed_rank", feeds.feed_rank()).withColumn("_arrival", feeds.arrival_key(*feeds.ABSENCE_ORDER))
+    return Q.with_errors(ordered, inc.incident_rules()).where("size(_errors) = 0")
+
+
+#: Per entity: the rows that keep its rules, and its table with them.
+REPLAYS = {
+    "areas": (_valid_areas, lambda table, valid, run_ts: _upsert_newest(table, valid, area_plan.AREA_COLUMNS, run_ts)),
+    "vacations": (_valid_vacations, lambda table, valid, run_ts: _upsert_newest(table, valid, loads.VACATION_COLUMNS, run_ts)),
+    "consolidado_incidencias": (_valid_incidents, lambda table, valid, run_ts: inc.supersede(valid, table)),
+}
+
+
+def _payload_schema(entity: str, table: DataFrame) -> T.StructType:
+    if entity == "vacations":
+        return loads.VACATION_RAW
+    sent = T.StructType([f for f in table.schema if not f.name.startswith("_")])
+    if entity == "areas":
+        sent.add("extracted_at", "timestamp").add("page", "integer").add("position", "integer")
+    return sent
+
+
+def replay_quarantine(
+    quarantine: DataFrame, entity: str, table: DataFrame, run_ts: dt.datetime, limit: int | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Retry the newest quarantined batch of ``entity``: areas, vacations or consolidado_incidencias.
+
+    Returns (entity table with recovered rows, remaining quarantine, one row with the numbers of
+    retried, recovered and failed rows).  Only the batch with the greatest timestamp is retried, or its
+    first ``limit`` rows in arrival order; all other rows and those that fail stay quarantined.
+    The table of incidents is the consolidated one with its arrival columns.
+    """
+    if entity not in REPLAYS:
+        raise ValueError(f"no replay rule for entity {entity}")
+    check, merge = REPLAYS[entity]
+    newest = quarantine.where(F.col("entidad") == entity).agg(F.max("timestamp")).first()[0]
+    in_batch = F.coalesce((F.col("entidad") == entity) & (F.col("timestamp") == run_time(newest)), F.lit(False))
+    sent = F.from_json("payload", _payload_schema(entity, table))
+    batch = quarantine.where(in_batch).withColumns({"_sent": sent, "_row": F.monotonically_increasing_id()}).checkpoint()
+    tried = batch
+    if limit is not None:
+        tried = batch.orderBy(*[f"_sent.{c}" for c in ARRIVAL], F.col("clave").try_cast("long"), "_row").limit(limit)
+    valid = check(tried.select("_row", "_sent.*"), run_ts).checkpoint()
+    recovered = valid.select("_row", F.lit(True).alias("_recovered"))
+    stay = batch.join(recovered, "_row", "left_anti").select(*quarantine.columns)
+    counts = tried.join(recovered, "_row", "left").agg(F.count(F.lit(1)).alias("retried"), F.count("_recovered").alias("recovered"))
+    return (
+        merge(table, valid, run_ts),
+        quarantine.where(~in_batch).unionByName(stay),
+        counts.select(F.lit(entity).alias("entity"), "retried", "recovered", (F.col("retried") - F.col("recovered")).alias("failed")),
+    )

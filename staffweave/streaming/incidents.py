@@ -43,7 +43,7 @@ def incident_batch(spark: SparkSession, store: TableStore, employee_ids: DataFra
         valid, bad = Q.split(
             known,
             inc.incident_rules(),
-            "incidents",
+            "consolidado_incidencias",
             F.col("id"),
             [c for c in known.columns if not c.startswith("_")],
             run_time(run_ts),
