@@ -4,7 +4,8 @@ Two intervals overlap when the later of their first days lies in the other one.
 for points in intervals.  An interval of fewer than ``2 ** level`` days touches at most two blocks of
 that length; a point looks into its own block at each level that occurs.  Rows meet only within a
 block, which spreads a key with very many rows over time, and a stray date far in the future costs
-one more level instead of a row per day.
+one more level instead of a row per day.  Spark's size estimate does not count the blocks a row
+becomes, so the join asks for a merge join: a broadcast would gather them all in one process.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ def _points_in_spans(points: DataFrame, spans: DataFrame, key: str, condition: s
     blocks = "explode(array_distinct(array(shiftright(_first, _level), shiftright(_last, _level))))"
     points = points.withColumn("_level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
     found = points.withColumn("_block", F.expr("shiftright(_at, _level)")).join(
-        spans.withColumn("_block", F.expr(blocks)), [key, "_level", "_block"]
+        spans.withColumn("_block", F.expr(blocks)).hint("merge"), [key, "_level", "_block"]
     )
     return found.where(f"_at BETWEEN _first AND _last AND ({condition})")
 
