@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from staffweave.operators.dominance import later_contained_max
+from staffweave.operators.intervals import overlapping
 from staffweave.plans import incidents as inc
 
 
@@ -79,3 +80,14 @@ def test_dominance_against_pairs(spark):
     for q in rows:
         inside = [p.w for p in rows if p.k == q.k and p.s >= q.s and p.e <= q.e]
         assert got[q.w] == (max(inside) if inside else None)
+
+
+def test_blocks_are_never_gathered_for_a_broadcast(spark):
+    day = dt.date(2024, 1, 1)
+    rows = spark.createDataFrame([(1, day, day, 1)], "k bigint, s date, e date, w bigint")
+    other = rows.select("k", F.col("s").alias("s2"), F.col("e").alias("e2"))
+    contained = later_contained_max(rows, rows.withColumn("q", F.col("w")), "k", "s", "e", "w", "q")
+    common = overlapping(rows, other, "k", (F.col("s"), F.col("e")), (F.col("s2"), F.col("e2")))
+    for found in (contained, common):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
