@@ -17,7 +17,7 @@ from operator import add
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffweave import schemas
+from staffweave import schemas, session
 from staffweave.functions.times import run_time
 from staffweave.operators import quarantine as Q
 from staffweave.operators.flatten import ITEM_COLUMNS, explode_settlement_items, flatten_settlements
@@ -46,10 +46,13 @@ def period_text(year: int, month: int) -> str:
 
 
 def newest_fetches(headers: DataFrame, periods: DataFrame | None = None) -> DataFrame:
-    """Header rows of each requested month's newest fetch (optionally only ``periods``)."""
+    """Header rows of each requested month's newest fetch (optionally only ``periods``).
+
+    There is one newest fetch per month, so their list is broadcast and the headers stay where they are.
+    """
     h = headers if periods is None else headers.join(periods, "fetch_period", "left_semi")
     newest = h.groupBy("fetch_period").agg(F.max("extracted_at").alias("_newest"))
-    return h.join(newest, (h["fetch_period"] == newest["fetch_period"]) & (h["extracted_at"] == newest["_newest"]), "left_semi")
+    return h.join(F.broadcast(newest), (h["fetch_period"] == newest["fetch_period"]) & (h["extracted_at"] == newest["_newest"]), "left_semi")
 
 
 def wrong_period_rule() -> Q.Rule:
@@ -61,7 +64,7 @@ def split_wrong_period(checked: DataFrame, run_ts: dt.datetime) -> tuple[DataFra
     """(headers whose period is the requested month, quarantine records for the rest).
 
     ``checked`` carries ``_errors`` from the period rule.  The flattened headers
-    feed both the header rows and the item join, so they are checkpointed to the
+    feed both the header rows and the item join, so they are stored in the
     shared folder once instead of being parsed again for each use.
     """
     payload = ["record_id", "fetch_period", "liquidacion_id", "employee_id", "rut", "anio", "mes", "raw_payload"]
@@ -77,6 +80,13 @@ def split_wrong_period(checked: DataFrame, run_ts: dt.datetime) -> tuple[DataFra
     return good, bad
 
 
+def _stored_once(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written as compressed columns to the shared folder and read back, for use by several writes."""
+    path = session.new_workspace(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def month_rows(
     headers: DataFrame, lines: DataFrame, run_ts: dt.datetime
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -86,17 +96,20 @@ def month_rows(
     carry their header's requested month, period and employee.  Each fetched
     month also has one row of kind 'fetch' with the fetch's time and the number
     of headers it lost to quarantine, so that a month is replaced even by a fetch
-    without a single valid header.
+    without a single valid header.  Headers meet their items in one join, whose result
+    is stored: the valid items go to the table, the others to the quarantine.
     """
     flat = flatten_settlements(headers, "fetch_period", "extracted_at")
-    checked = Q.with_errors(flat, [wrong_period_rule()]).checkpoint(eager=True)
+    checked = _stored_once(Q.with_errors(flat, [wrong_period_rule()]), "payslip-headers")
     good, bad = split_wrong_period(checked, run_ts)
     ts = run_time(run_ts)
     head = good.select(
         F.lit("header").alias("kind"), *[F.col(c) for c in good.columns], ts.alias("created_at")
     )
-    items = explode_settlement_items(good.select("record_id", "liquidacion_id", "employee_id", "rut", "fetch_period", "anio", "mes"), lines, ("fetch_period", "anio", "mes"))
-    item_rows = items.select(F.lit("item").alias("kind"), *[F.col(c) for c in items.columns], ts.alias("created_at"))
+    carry = ("fetch_period", "anio", "mes")
+    owners = checked.select("record_id", "liquidacion_id", "employee_id", "rut", *carry, (F.size("_errors") == 0).alias("_valid"))
+    items = _stored_once(explode_settlement_items(owners, lines, (*carry, "_valid")), "payslip-items")
+    item_rows = items.where("_valid").select(F.lit("item").alias("kind"), *ITEM_COLUMNS, *carry, ts.alias("created_at"))
     fetches = checked.groupBy("fetch_period").agg(
         F.lit("fetch").alias("kind"),
         F.max("extracted_at").alias("extracted_at"),
@@ -104,15 +117,12 @@ def month_rows(
         F.first(ts).alias("created_at"),
     )
     stored = head.unionByName(item_rows, allowMissingColumns=True).unionByName(fetches, allowMissingColumns=True)
-    wrong = explode_settlement_items(
-        headers.join(bad.select(F.col("clave").cast("long").alias("record_id")), "record_id", "left_semi"), lines
-    )
-    bad_items = wrong.select(
+    bad_items = items.where("NOT _valid").select(
         ts.alias("timestamp"),
         F.lit("settlement_items").alias("entidad"),
         F.col("record_id").cast("string").alias("clave"),
         F.lit("header is quarantined").alias("error"),
-        F.to_json(F.struct(*wrong.columns)).alias("payload"),
+        F.to_json(F.struct(*ITEM_COLUMNS)).alias("payload"),
     )
     return stored, bad, bad_items
 

@@ -75,7 +75,7 @@ def run_report(headers: DataFrame, lines: DataFrame, requests: DataFrame) -> Dat
     run = ["run_date", "fetch_period"]
     asked = requested(headers, requests)
     newest = asked.groupBy(*run).agg(F.max("extracted_at").alias("extracted_at"))
-    flat = flatten_settlements(asked.join(newest, [*run, "extracted_at"], "left_semi"), *run)
+    flat = flatten_settlements(asked.join(F.broadcast(newest), [*run, "extracted_at"], "left_semi"), *run)
     checked = Q.with_errors(flat, [pay.wrong_period_rule()]).withColumn("_ok", F.size("_errors") == 0)
     items = lines.groupBy("record_id").agg(F.count(F.lit(1)).alias("_items"))
     paid = F.col("_ok") & F.col("employee_id").isNotNull()

@@ -83,3 +83,16 @@ def test_loading_a_month_again_stamps_the_new_run(spark, data_root):
     runs = [dt.datetime(2026, 12, 22), dt.datetime(2026, 12, 23)]
     loaded = [{r.created_at for r in jobs.payslip_month_load(spark, folder, run_ts=run).collect()} for run in runs]
     assert loaded == [{runs[0]}, {runs[1]}]
+
+
+def test_headers_meet_their_items_once(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    like, lines = feeds.read(spark, folder, "payslip_records"), feeds.read(spark, folder, "payslip_lines")
+    items = spark.createDataFrame([tuple({"record_id": r, "line_no": 1, "amount": "7"}.get(f.name) for f in lines.schema.fields) for r in (1, 2, 3)], lines.schema)
+    day = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    headers = fetch(spark, like, [(1, "2026-01", "2026-01", day), (2, "2026-01", "2026-02", day)])
+    stored, bad, bad_items = pay.month_rows(headers, items, dt.datetime(2026, 12, 22))
+    assert [(r.record_id, r.fetch_period, r.amount) for r in stored.where("kind = 'item'").collect()] == [(1, "2026-01", 7.0)]
+    assert [r.clave for r in bad.collect()] == [r.clave for r in bad_items.collect()] == ["2"]
+    for rows in (stored, bad_items):
+        assert "Join" not in rows._jdf.queryExecution().executedPlan().toString()
