@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -91,3 +92,13 @@ def test_blocks_are_never_gathered_for_a_broadcast(spark):
     for found in (contained, common):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_equal_intervals_become_one_row_before_they_are_cut_into_blocks(spark):
+    day = dt.date(2024, 1, 1)
+    rows = spark.createDataFrame([(1, day, day, w) for w in range(3)], "k bigint, s date, e date, w bigint")
+    found = later_contained_max(rows, rows.withColumn("q", F.col("w")), "k", "s", "e", "w", "q")
+    assert sorted(found.collect()) == [(0, 2), (1, 2), (2, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    cut = re.findall(r"Generate explode.*\n(?:.*Project.*\n)*(.*)", plan)
+    assert cut and all("Aggregate" in below for below in cut)
