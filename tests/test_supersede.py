@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staffweave.operators.dominance import later_contained_max
 from staffweave.operators.intervals import overlapping
+from staffweave.operators.windows import prioritize_active
 from staffweave.plans import incidents as inc
 
 
@@ -102,3 +103,10 @@ def test_equal_intervals_become_one_row_before_they_are_cut_into_blocks(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     cut = re.findall(r"Generate explode.*\n(?:.*Project.*\n)*(.*)", plan)
     assert cut and all("Aggregate" in below for below in cut)
+
+
+def test_people_are_never_gathered_for_a_broadcast(spark):
+    staff = spark.createDataFrame([(1, 1, "activo"), (1, 2, "inactivo"), (2, 1, "baja")], "person bigint, n bigint, status string")
+    kept = prioritize_active(staff, ["person"], "n")
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(kept.collect()) == [(1, 1, "activo"), (2, 1, "inactivo")]
