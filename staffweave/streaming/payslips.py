@@ -45,22 +45,17 @@ def payslip_batch(spark: SparkSession, store: TableStore, lines: DataFrame, root
             newest = newest.join(held, newest["fetch_period"] == held["_p"], "left").where(
                 F.col("_held").isNull() | (F.col("extracted_at") > F.col("_held"))
             ).drop("_p", "_held")
-        if newest.isEmpty():
+        periods = [row["fetch_period"] for row in newest.select("fetch_period").distinct().collect()]  # bounded by the calendar
+        if not periods:
             return
         stored, bad, bad_items = pay.month_rows(newest, lines, run_ts)
         store.append_once("quarantine", bad.unionByName(bad_items), f"payslips {last}")
-        stored = store.write("payslip_batch", stored)
         pay.replace_months(store, stored)
-        counts = stored.groupBy("fetch_period").agg(
+        replaced = store.read_partitioned("payslips", pay.STORED_ROWS).where(F.col("fetch_period").isin(periods))
+        update = replaced.groupBy("fetch_period").agg(
             F.count_if(F.col("kind") == "header").alias("headers"),
             F.count_if(F.col("kind") == "item").alias("items"),
-        )
-        fetched = newest.groupBy("fetch_period").agg(F.max("extracted_at").alias("fetched_at"))
-        update = fetched.join(counts, "fetch_period", "left").select(
-            "fetch_period",
-            F.coalesce("headers", F.lit(0)).cast("long").alias("headers"),
-            F.coalesce("items", F.lit(0)).cast("long").alias("items"),
-            "fetched_at",
+            F.max(F.when(F.col("kind") == "fetch", F.col("extracted_at"))).alias("fetched_at"),
         )
         if state is None:
             merged = update

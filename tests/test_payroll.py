@@ -12,6 +12,7 @@ from staffweave.plans import payroll as pay
 from staffweave.session import new_workspace
 from staffweave.sources import feeds
 from staffweave.sources.store import TableStore
+from staffweave.streaming.payslips import run_payslip_stream
 
 
 def test_month_replace_is_isolated_and_quarantines_wrong_periods(spark, data_root):
@@ -96,3 +97,15 @@ def test_headers_meet_their_items_once(spark, data_root):
     assert [r.clave for r in bad.collect()] == [r.clave for r in bad_items.collect()] == ["2"]
     for rows in (stored, bad_items):
         assert "Join" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_streamed_months_are_written_once_and_counted_in_the_table(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    like, lines = feeds.read(spark, folder, "payslip_records"), feeds.read(spark, folder, "payslip_lines")
+    items = spark.createDataFrame([tuple({"record_id": r, "line_no": 1, "amount": "7"}.get(f.name) for f in lines.schema.fields) for r in (1, 2)], lines.schema)
+    day = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    headers = fetch(spark, like, [(1, "2026-01", "2026-01", day), (2, "2026-01", "2026-02", day)])
+    root = new_workspace(spark, "test-pay-stream")
+    state = run_payslip_stream(spark, headers, items, root)
+    assert sorted((r.anio, r.mes, r.headers, r.items) for r in state.collect()) == [(2026, 1, 1, 1), (2026, 2, 0, 0)]
+    assert not TableStore(spark, f"{root}/store").exists("payslip_batch")
