@@ -38,6 +38,7 @@ people = lambda spark: spark.sql(EMPLOYEES)
 leaves = lambda spark: spark.sql(INCIDENTS)
 CASES = {
     "employee load audit": (audit, None, 1),
+    "absenteeism report": (lambda s, _: rep.absenteeism_report(people(s), leaves(s)), None, 3),
 }
 
 
