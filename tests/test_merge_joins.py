@@ -39,6 +39,8 @@ leaves = lambda spark: spark.sql(INCIDENTS)
 CASES = {
     "employee load audit": (audit, None, 1),
     "absenteeism report": (lambda s, _: rep.absenteeism_report(people(s), leaves(s)), None, 3),
+    "absent employees": (lambda s, _: emp.absent_employees(people(s), people(s).where("id < 3")), None, 1),
+    "managers": (lambda s, _: loads.boss_chain(people(s)), None, 3),
 }
 
 
