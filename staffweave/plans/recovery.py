@@ -53,7 +53,7 @@ def _recover(
     rows = parked.withColumn("_sent", F.from_json("payload", sent, _TIMES)).checkpoint()
     table, bad, skipped = merge(rows.select("_sent.*"))
     errors = bad.select(F.struct(*arrival).alias("_key"), F.col("error").alias("_error")).checkpoint()
-    stay = rows.withColumn("_key", F.struct(*[F.col(f"_sent.{c}") for c in arrival])).join(errors.distinct(), "_key")
+    stay = rows.withColumn("_key", F.struct(*[F.col(f"_sent.{c}") for c in arrival])).join(errors.distinct().hint("merge"), "_key")
     retried, failed = rows.count(), errors.count()
     counts = {"retried": retried, "recovered": retried - failed - skipped, "failed": failed, "skipped": skipped}
     return table, stay.withColumn("error", F.col("_error")).select(*QUARANTINE_COLUMNS), counts

@@ -42,6 +42,7 @@ CASES = {
     "absent employees": (lambda s, _: emp.absent_employees(people(s), people(s).where("id < 3")), None, 1),
     "managers": (lambda s, _: loads.boss_chain(people(s)), None, 3),
     "incident listing": (lambda s, _: rep.incident_listing(leaves(s), people(s)), None, 2),
+    "recovered rows": (recovered, None, 2),
 }
 
 
