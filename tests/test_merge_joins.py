@@ -43,6 +43,7 @@ CASES = {
     "managers": (lambda s, _: loads.boss_chain(people(s)), None, 3),
     "incident listing": (lambda s, _: rep.incident_listing(leaves(s), people(s)), None, 2),
     "recovered rows": (recovered, None, 2),
+    "monthly absences": (staffed, "month", 2),
 }
 
 
