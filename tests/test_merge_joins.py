@@ -44,6 +44,7 @@ CASES = {
     "incident listing": (lambda s, _: rep.incident_listing(leaves(s), people(s)), None, 2),
     "recovered rows": (recovered, None, 2),
     "monthly absences": (staffed, "month", 2),
+    "weekly absences": (staffed, "week", 2),
 }
 
 
