@@ -45,6 +45,7 @@ CASES = {
     "recovered rows": (recovered, None, 2),
     "monthly absences": (staffed, "month", 2),
     "weekly absences": (staffed, "week", 2),
+    "parental leaves": (lambda s, _: rep.parental_leave_current(leaves(s), people(s)), None, 2),
 }
 
 
