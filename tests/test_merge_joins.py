@@ -46,6 +46,7 @@ CASES = {
     "monthly absences": (staffed, "month", 2),
     "weekly absences": (staffed, "week", 2),
     "parental leaves": (lambda s, _: rep.parental_leave_current(leaves(s), people(s)), None, 2),
+    "postnatal returns": (lambda s, _: rep.postnatal_returns(leaves(s), people(s)), None, 2),
 }
 
 
