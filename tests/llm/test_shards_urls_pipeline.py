@@ -120,3 +120,12 @@ def test_pipeline_keeps_one_document_of_each_group_of_copies(spark, tmp_path):
     for _, function in corpus_pipeline.STAGES[:-1]:
         table = function(spark, table, str(tmp_path))
     assert {r["doc_id"]: r["text"] for r in table.collect()} == {0: texts[0], 3: texts[3]}
+
+
+def test_near_duplicates_are_searched_in_stored_texts(spark, tmp_path, monkeypatch):
+    docs = spark.range(3).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 80), i -> string(i * (id + 7))), ' ') AS text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    searched, search = [], corpus_pipeline.near_duplicates
+    monkeypatch.setattr(corpus_pipeline, "near_duplicates", lambda texts: search(searched.append(texts) or texts))
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path)).count() == 3
+    assert "Python" not in searched[0]._jdf.queryExecution().executedPlan().toString()
