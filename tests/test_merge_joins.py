@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staffweave.operators.flatten import explode_settlement_items
 from staffweave.plans import employees as emp
 from staffweave.plans import loads, recovery
 from staffweave.plans import reports as rep
@@ -34,6 +35,13 @@ def staffed(spark, grain):
     return rep.in_staffed_period(spark.sql(period), spark.sql(interval))
 
 
+def payslip_items(spark, _):
+    headers = spark.sql("SELECT id AS record_id, id AS liquidacion_id, id AS employee_id, string(id) AS rut FROM range(3)")
+    texts = ("type", "income_type", "subtype", "name", "amount", "taxable", "imponible", "anticipo", "credit_type", "institution", "description", "code", "item_code")
+    lines = spark.range(4).select(F.col("id").alias("record_id"), F.lit(1).alias("line_no"), *[F.lit("1").alias(c) for c in texts])
+    return explode_settlement_items(headers, lines)
+
+
 people = lambda spark: spark.sql(EMPLOYEES)
 leaves = lambda spark: spark.sql(INCIDENTS)
 CASES = {
@@ -47,7 +55,10 @@ CASES = {
     "weekly absences": (staffed, "week", 2),
     "parental leaves": (lambda s, _: rep.parental_leave_current(leaves(s), people(s)), None, 2),
     "postnatal returns": (lambda s, _: rep.postnatal_returns(leaves(s), people(s)), None, 2),
+    "payslip items": (payslip_items, None, 3),
 }
+#: Queries that also join lists without people, and how the joins with people are told from those.
+PEOPLE_KEYS = {"employee load audit": "[id#"}
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -55,7 +66,7 @@ def test_no_broadcast_of_people(spark, case):
     build, grain, rows = CASES[case]
     found = build(spark, grain)
     joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
-    if case == "employee load audit":
-        joins = [line for line in joins if "[id#" in line]
+    if case in PEOPLE_KEYS:
+        joins = [line for line in joins if PEOPLE_KEYS[case] in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
     assert found.count() == rows
