@@ -187,14 +187,17 @@ def exact_sum(c: str) -> F.Column:
 
 
 def employee_costs(headers: DataFrame, employees: DataFrame, areas: DataFrame) -> DataFrame:
-    """Gross and net pay per employee and month, with area and cost centre."""
+    """Gross and net pay per employee and month, with area and cost centre.
+
+    Employees are merged, not broadcast, as both sides have rows for each of them.
+    """
     h = headers.where(F.col("employee_id").isNotNull() & F.col("anio").isNotNull() & F.col("mes").isNotNull())
     per = h.groupBy("employee_id", "anio", "mes").agg(
         F.count(F.lit(1)).alias("payslips"), exact_sum("ingreso_bruto").alias("ingreso_bruto"), exact_sum("ingreso_neto").alias("ingreso_neto")
     )
     e = employees.select(F.col("id").alias("_eid"), F.col("area_id").alias("_earea"), F.col("cost_center").alias("_ecc"))
     a = areas.select(F.col("id").alias("_aid"), F.col("name").alias("area_name"))
-    j = per.join(e, per["employee_id"] == e["_eid"], "left").join(a, F.col("_earea") == a["_aid"], "left")
+    j = per.join(e.hint("merge"), per["employee_id"] == e["_eid"], "left").join(a, F.col("_earea") == a["_aid"], "left")
     return j.select(
         "employee_id",
         "anio",

@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from staffweave.operators.flatten import explode_settlement_items
 from staffweave.plans import employees as emp
-from staffweave.plans import loads, recovery
+from staffweave.plans import loads, payroll, recovery
 from staffweave.plans import reports as rep
+from staffweave.schemas import MEASURES
 
 EMPLOYEES = """SELECT id, id AS person_id, string(id) AS rut, string(id + 1) AS rut_boss, 'activo' AS status, 'Ana Soto' AS full_name,
     'Ana' AS first_name, 'a@b.test' AS email, date'2024-01-01' AS active_since FROM range(1, 4)"""
@@ -42,6 +43,16 @@ def payslip_items(spark, _):
     return explode_settlement_items(headers, lines)
 
 
+def paid(spark):
+    measures = ", ".join(f"1D AS {stored}" for _, stored in MEASURES)
+    return spark.sql(f"SELECT 'header' AS kind, id AS employee_id, 2026 AS anio, 1 AS mes, {measures}, '' AS item_type, 0D AS amount FROM range(1, 4)")
+
+
+def employee_costs(spark, _):
+    staff = spark.sql("SELECT id, 7L AS area_id, 'C1' AS cost_center FROM range(1, 3)")
+    return payroll.employee_costs(paid(spark), staff, spark.sql("SELECT 7L AS id, 'Bodega' AS name"))
+
+
 people = lambda spark: spark.sql(EMPLOYEES)
 leaves = lambda spark: spark.sql(INCIDENTS)
 CASES = {
@@ -56,9 +67,10 @@ CASES = {
     "parental leaves": (lambda s, _: rep.parental_leave_current(leaves(s), people(s)), None, 2),
     "postnatal returns": (lambda s, _: rep.postnatal_returns(leaves(s), people(s)), None, 2),
     "payslip items": (payslip_items, None, 3),
+    "employee costs": (employee_costs, None, 3),
 }
 #: Queries that also join lists without people, and how the joins with people are told from those.
-PEOPLE_KEYS = {"employee load audit": "[id#"}
+PEOPLE_KEYS = {"employee load audit": "[id#", "employee costs": "[employee_id#"}
 
 
 @pytest.mark.parametrize("case", CASES)
