@@ -171,6 +171,7 @@ def labour_cost_by_area(stored: DataFrame, jobs: DataFrame, areas: DataFrame) ->
 
     ``jobs`` has ``employee_id``, ``job_id``, ``area_id`` and ``start_date``.  The job is the last one
     started by then, so leavers keep theirs.  Employees without a job in a known area share the null area.
+    Pay and jobs are merged, not broadcast, as both have rows for each employee.
     """
     costs = stored.where("kind IN ('header', 'item') AND employee_id IS NOT NULL").groupBy(*MONTH).agg(
         or_zero(exact(of_headers("ingreso_bruto"))).alias("_gross"), or_zero(exact(of_items("aporte"))).alias("_aportes")
@@ -179,13 +180,13 @@ def labour_cost_by_area(stored: DataFrame, jobs: DataFrame, areas: DataFrame) ->
     month_end = F.expr("last_day(make_date(anio, mes, 1))")
     held = (
         costs.select(*MONTH)
-        .join(started, "employee_id")
+        .join(started.hint("merge"), "employee_id")
         .where(F.col("start_date") <= month_end)
         .groupBy(*MONTH)
         .agg(F.max_by("area_id", F.struct("start_date", "job_id")).alias("_area"))
     )
     known = areas.select(F.col("id").alias("area_id"), F.col("name").alias("area_name"))
-    placed = costs.join(held, list(MONTH), "left").join(known, F.col("_area") == F.col("area_id"), "left")
+    placed = costs.join(held.hint("merge"), list(MONTH), "left").join(known, F.col("_area") == F.col("area_id"), "left")
     return placed.groupBy("anio", "mes", "area_id").agg(
         F.max("area_name").alias("area_name"),
         F.count(F.lit(1)).alias("employees"),

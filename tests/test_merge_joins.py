@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from staffweave.operators.flatten import explode_settlement_items
 from staffweave.plans import employees as emp
-from staffweave.plans import loads, payroll, recovery
+from staffweave.plans import loads, payroll, payroll_runs, recovery
 from staffweave.plans import reports as rep
 from staffweave.schemas import MEASURES
 
@@ -53,6 +53,11 @@ def employee_costs(spark, _):
     return payroll.employee_costs(paid(spark), staff, spark.sql("SELECT 7L AS id, 'Bodega' AS name"))
 
 
+def labour_cost(spark, _):
+    jobs = spark.sql("SELECT id AS employee_id, id AS job_id, 7L AS area_id, date'2020-01-01' AS start_date FROM range(1, 3)")
+    return payroll_runs.labour_cost_by_area(paid(spark), jobs, spark.sql("SELECT 7L AS id, 'Bodega' AS name"))
+
+
 people = lambda spark: spark.sql(EMPLOYEES)
 leaves = lambda spark: spark.sql(INCIDENTS)
 CASES = {
@@ -68,9 +73,10 @@ CASES = {
     "postnatal returns": (lambda s, _: rep.postnatal_returns(leaves(s), people(s)), None, 2),
     "payslip items": (payslip_items, None, 3),
     "employee costs": (employee_costs, None, 3),
+    "labour cost by area": (labour_cost, None, 2),
 }
 #: Queries that also join lists without people, and how the joins with people are told from those.
-PEOPLE_KEYS = {"employee load audit": "[id#", "employee costs": "[employee_id#"}
+PEOPLE_KEYS = {"employee load audit": "[id#", "employee costs": "[employee_id#", "labour cost by area": "[employee_id#"}
 
 
 @pytest.mark.parametrize("case", CASES)
